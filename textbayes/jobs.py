@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import corpus, evaluation, holdout, reference_sql, training
+from textbayes.plans import corpus, evaluation, holdout, reference_sql, saved_results, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +62,15 @@ JOBS: dict[str, Job] = {
     "accuracy_by_region": evaluation.accuracy_by_region,
     "accuracy_by_month": evaluation.accuracy_by_month,
     "evaluate_holdout": evaluation.evaluate_holdout,
+    "scan_key_values": saved_results.scan_key_values,
+    "token_label_key": saved_results.token_label_key,
+    "import_model_text": saved_results.import_model_text,
+    "saved_model_summary": saved_results.saved_model_summary,
+    "predict_with_saved_model": saved_results.predict_with_saved_model,
+    "update_model_counts": saved_results.update_model_counts,
+    "evaluate_saved_predictions": saved_results.evaluate_saved_predictions,
+    "prediction_agreement": saved_results.prediction_agreement,
+    "predict_new_documents": saved_results.predict_new_documents,
 }
 
 

@@ -329,3 +329,143 @@ SELECT (SELECT count(*) FROM test)::BIGINT AS n_test, (SELECT count(*) FROM pred
        {_ratio('tp', 'tp + fp')} AS precision, {_ratio('tp', 'tp + fn')} AS recall,
        {_ratio('2 * tp', '2 * tp + fp + fn')} AS f1
 FROM cells"""
+
+_RESULT_LINES = r"""WITH
+cleaned AS (
+  SELECT file_path, regexp_replace(line, '\r\z', '') AS line,
+         CASE WHEN strpos(file_path, '/result/') > 0
+              THEN substr(file_path, 1, strpos(file_path, '/result/') - 1) ELSE file_path END AS run,
+         string_split(file_path, '/')[-2] AS output
+  FROM result_lines
+),
+lines AS (
+  SELECT file_path, run, output, line,
+         CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS key,
+         CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END AS value,
+         len(string_split(line, chr(9))) - 1 AS n_tabs
+  FROM cleaned
+)"""
+
+SCAN_KEY_VALUES_SQL = _RESULT_LINES + """
+SELECT file_path, output, key, value,
+       CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS count
+FROM lines"""
+
+TOKEN_LABEL_KEY_SQL = _RESULT_LINES + """,
+class_keys AS (SELECT run, list(DISTINCT key) AS keys FROM lines WHERE output = 'country_count' GROUP BY run),
+token_lines AS (
+  SELECT l.run, l.key, string_split(l.key, '_') AS parts, c.keys
+  FROM lines l LEFT JOIN class_keys c USING (run)
+  WHERE l.output = 'word_country_count' AND l.n_tabs >= 1
+)
+SELECT run, key,
+       CASE WHEN len(parts) > 1 THEN array_to_string(parts[:len(parts) - 1], '_') END AS token,
+       parts[len(parts)] AS label,
+       coalesce(len(list_filter(range(2, len(parts)),
+                lambda s: list_contains(keys, array_to_string(parts[s:], '_')))) > 0, false) AS ambiguous
+FROM token_lines"""
+
+_IMPORTED = _RESULT_LINES + """,
+class_rows AS (
+  SELECT DISTINCT run, key AS label, TRY_CAST(value AS BIGINT) AS n_docs FROM lines
+  WHERE output = 'country_count' AND n_tabs = 1 AND regexp_full_match(value, '[0-9]+')
+    AND TRY_CAST(value AS BIGINT) IS NOT NULL
+),
+imported_classes AS (
+  SELECT * FROM class_rows
+  WHERE (run, label) IN (SELECT (run, label) FROM class_rows GROUP BY run, label HAVING count(*) = 1)
+),
+class_lists AS (SELECT run, list(label) AS labels FROM imported_classes GROUP BY run),
+token_lines AS (
+  SELECT DISTINCT run, line, key, n_tabs,
+         CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS n
+  FROM lines WHERE output = 'word_country_count'
+),
+versions AS (
+  SELECT run, key, count(DISTINCT n) AS v FROM token_lines WHERE n_tabs = 1 AND n IS NOT NULL GROUP BY run, key
+),
+parsed AS (
+  SELECT t.run, t.key, t.n, t.n_tabs, versions.v, string_split(t.key, '_') AS parts,
+         list_min(list_filter(range(2, len(string_split(t.key, '_')) + 1),
+                  lambda s: list_contains(cl.labels, array_to_string(string_split(t.key, '_')[s:], '_')))) AS start
+  FROM token_lines t LEFT JOIN versions USING (run, key) LEFT JOIN class_lists cl USING (run)
+),
+imported_tokens AS (
+  SELECT run, array_to_string(parts[start:], '_') AS label, array_to_string(parts[:start - 1], '_') AS token, n
+  FROM parsed WHERE n_tabs = 1 AND n IS NOT NULL AND coalesce(v, 0) <= 1 AND start IS NOT NULL
+)"""
+
+IMPORT_MODEL_TEXT_SQL = _IMPORTED + "\nSELECT run, label, token, n FROM imported_tokens"
+
+SAVED_MODEL_SUMMARY_SQL = _IMPORTED + """,
+per_class AS (SELECT run, label, sum(n) AS n_tokens, count(*) AS n_distinct FROM imported_tokens GROUP BY ALL),
+vocab AS (SELECT run, count(DISTINCT token) AS v FROM imported_tokens GROUP BY run)
+SELECT c.run, c.label, c.n_docs, coalesce(p.n_tokens, 0)::BIGINT AS n_tokens,
+       coalesce(p.n_distinct, 0)::BIGINT AS n_distinct, coalesce(v.v, 0)::BIGINT AS vocab_size
+FROM imported_classes c LEFT JOIN per_class p USING (run, label) LEFT JOIN vocab v USING (run)"""
+
+_SAVED_PREDICTIONS = """,
+saved_preds AS (
+  SELECT run, key AS uri, value AS prediction,
+         url_decode(replace(string_split(key, '/')[-2], '+', '%2B')) AS label,
+         url_decode(replace(string_split(key, '/')[-2], '+', '%2B')) || '/'
+           || url_decode(replace(string_split(key, '/')[-1], '+', '%2B')) AS doc_key
+  FROM lines WHERE output = 'country_predict' AND n_tabs >= 1
+)"""
+
+EVALUATE_SAVED_PREDICTIONS_SQL = _RESULT_LINES + _SAVED_PREDICTIONS + f""",
+cells AS (SELECT run, {_confusion(_POSITIVE, False)} FROM saved_preds GROUP BY run)
+SELECT run, tp, fn, tn, fp, {_ratio('tp', 'tp + fp')} AS precision, {_ratio('tp', 'tp + fn')} AS recall,
+       {_ratio('2 * tp', '2 * tp + fp + fn')} AS f1
+FROM cells"""
+
+_HOLDOUT_TAIL = HOLDOUT[len("WITH"):]
+
+PREDICTION_AGREEMENT_SQL = _RESULT_LINES + _SAVED_PREDICTIONS + "," + _HOLDOUT_TAIL + """,
+new_preds AS (
+  SELECT url_decode(replace(string_split(doc_id, '/')[-2], '+', '%2B')) || '/'
+           || url_decode(replace(string_split(doc_id, '/')[-1], '+', '%2B')) AS doc_key,
+         prediction AS new_prediction
+  FROM preds
+),
+old AS (SELECT DISTINCT run, doc_key, prediction AS saved_prediction FROM saved_preds)
+SELECT run, doc_key, saved_prediction, new_prediction, saved_prediction = new_prediction AS agree
+FROM old JOIN new_preds USING (doc_key)"""
+
+PREDICT_NEW_DOCUMENTS_SQL = _RESULT_LINES + _SAVED_PREDICTIONS + "," + _HOLDOUT_TAIL + """
+SELECT doc_id, prediction FROM preds
+WHERE url_decode(replace(string_split(doc_id, '/')[-2], '+', '%2B')) || '/'
+        || url_decode(replace(string_split(doc_id, '/')[-1], '+', '%2B'))
+      NOT IN (SELECT doc_key FROM saved_preds)"""
+
+UPDATE_MODEL_COUNTS_SQL = _IMPORTED + "," + _documents_ctes() + "," + _model_ctes() + """,
+saved_sum AS (SELECT label, token, sum(n) AS n FROM imported_tokens GROUP BY label, token)
+SELECT label, token, (coalesce(s.n, 0) + coalesce(c.n, 0))::BIGINT AS n
+FROM saved_sum s FULL OUTER JOIN counts c USING (label, token)"""
+
+PREDICT_WITH_SAVED_MODEL_SQL = _IMPORTED + "," + _documents_ctes() + """,
+sm_classes AS (
+  SELECT c.run, c.label, c.n_docs, coalesce(t.n_tokens, 0) AS n_tokens, v.v,
+         sum(c.n_docs) OVER (PARTITION BY c.run) AS total
+  FROM imported_classes c
+  LEFT JOIN (SELECT run, label, sum(n) AS n_tokens FROM imported_tokens GROUP BY ALL) t USING (run, label)
+  LEFT JOIN (SELECT run, count(DISTINCT token) AS v FROM imported_tokens GROUP BY run) v USING (run)
+),
+sm_model AS (
+  SELECT run, label, ln(n_docs / total) AS log_prior, -ln(n_tokens + v) AS log_unseen, n_tokens + v AS den
+  FROM sm_classes
+),
+sm_lik AS (
+  SELECT t.run, t.label, t.token, ln((t.n + 1) / m.den) AS log_lik
+  FROM imported_tokens t JOIN sm_model m USING (run, label)
+),
+t_occ AS (SELECT doc_id, unnest(tokens) AS token FROM test),
+sm_scores AS (
+  SELECT m.run, o.doc_id, m.label, m.log_prior + sum(coalesce(l.log_lik, m.log_unseen)) AS score
+  FROM t_occ o CROSS JOIN sm_model m
+  LEFT JOIN sm_lik l ON l.run = m.run AND l.label = m.label AND l.token = o.token
+  GROUP BY m.run, o.doc_id, m.label, m.log_prior
+)
+SELECT run, doc_id, label AS prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY run, doc_id ORDER BY score DESC, label) AS r FROM sm_scores
+) WHERE r = 1"""
