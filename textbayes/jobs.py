@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import corpus, evaluation, holdout, reference_sql, saved_results, training
+from textbayes.plans import corpus, evaluation, holdout, saved_results, training
+from textbayes.plans import reference_sql as statements
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,10 +79,8 @@ def reference_sql() -> dict[str, str]:
     """The DuckDB statement of every job that has one, by job name."""
     found = {}
     for name in JOBS:
-        sql = getattr(reference_sql_module, f"{name.upper()}_SQL", None)
+        sql = getattr(statements, f"{name.upper()}_SQL", None)
         if sql is not None:
             found[name] = sql
     return found
 
-
-reference_sql_module = reference_sql
