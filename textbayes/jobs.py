@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import corpus, evaluation, holdout, saved_results, training
+from textbayes.plans import batch, corpus, evaluation, exports, holdout, saved_results, training
 from textbayes.plans import reference_sql as statements
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -72,6 +72,12 @@ JOBS: dict[str, Job] = {
     "evaluate_saved_predictions": saved_results.evaluate_saved_predictions,
     "prediction_agreement": saved_results.prediction_agreement,
     "predict_new_documents": saved_results.predict_new_documents,
+    "write_key_values": exports.write_key_values,
+    "export_model_text": exports.export_model_text,
+    "export_predictions_text": exports.export_predictions_text,
+    "merge_by_class": exports.merge_by_class,
+    "scan_class_files": exports.scan_class_files,
+    "batch_runs": batch.batch_runs,
 }
 
 

@@ -210,3 +210,36 @@ def fit_complements(docs: DataFrame, group: str, n_groups: int) -> NaiveBayesMod
     vocab = stats.vocabulary_size_of_counts(counts, [group])
     classes = build_classes(class_stats, vocab, [group])
     return NaiveBayesModel(classes, build_tokens(counts, classes, [group]), (group,))
+
+
+def fit_from_groups(docs: DataFrame, group: str, membership: DataFrame, key: str) -> NaiveBayesModel:
+    """One model per ``key`` value, trained on the union (with repeats) of the groups it lists.
+
+    ``docs`` carry a ``group`` column (for example their directory);
+    ``membership`` has rows ``(key, group, weight)``: a model trains on every
+    document of each listed group ``weight`` times.  Counts are additive, so the
+    corpus is counted once per group and each model sums its groups' counts —
+    documents are never copied per model.
+    """
+    labelled = docs.where(F.col("label").isNotNull()).select(
+        group, "label", F.array_compact(F.coalesce("tokens", F.array().cast("array<string>"))).alias("tokens")
+    )
+    members = membership.select(key, group, "weight")
+    per_group_counts = stats.token_class_counts(labelled, [group])
+    counts = (
+        per_group_counts.join(members, group)
+        .groupBy(key, "label", "token")
+        .agg(F.sum(F.col("n") * F.col("weight")).alias("n"))
+    )
+    per_group_stats = stats.class_document_stats(labelled, [group])
+    class_stats = (
+        per_group_stats.join(members, group)
+        .groupBy(key, "label")
+        .agg(
+            F.sum(F.col("n_docs") * F.col("weight")).alias("n_docs"),
+            F.sum(F.col("n_tokens") * F.col("weight")).alias("n_tokens"),
+        )
+    )
+    vocab = stats.vocabulary_size_of_counts(counts, [key])
+    classes = build_classes(class_stats, vocab, [key])
+    return NaiveBayesModel(classes, build_tokens(counts, classes, [key]), (key,))

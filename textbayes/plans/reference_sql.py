@@ -469,3 +469,83 @@ sm_scores AS (
 SELECT run, doc_id, label AS prediction FROM (
   SELECT *, row_number() OVER (PARTITION BY run, doc_id ORDER BY score DESC, label) AS r FROM sm_scores
 ) WHERE r = 1"""
+
+WRITE_KEY_VALUES_SQL = MODEL + r"""
+SELECT token || '_' || label || chr(9) || n::VARCHAR AS line FROM counts
+WHERE NOT regexp_matches(label, '[\t\r\n_]') AND NOT regexp_matches(token, '[\t\r\n]')"""
+
+EXPORT_PREDICTIONS_TEXT_SQL = HOLDOUT + r"""
+SELECT doc_id || chr(9) || prediction AS line FROM preds
+WHERE NOT regexp_matches(doc_id, '[\t\r\n]') AND NOT regexp_matches(prediction, '[\t\r\n]')"""
+
+MERGE_BY_CLASS_SQL = DOCUMENTS + """
+SELECT label, doc_id, pos::INTEGER AS pos, token
+FROM (SELECT label, doc_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM train)"""
+
+SCAN_CLASS_FILES_SQL = DOCUMENTS + "\nSELECT label, unnest(tokens) AS token FROM train"
+
+BATCH_RUNS_SQL = DOCUMENTS + r""",
+req AS (SELECT DISTINCT * FROM run_requests),
+docs_dir AS (SELECT *, regexp_extract(doc_id, '^(.*)/[^/]*$', 1) AS dir FROM documents),
+listed AS (SELECT run_id, unnest(list_distinct(list_concat(train_dirs, test_dirs))) AS dir FROM req),
+empty AS (
+  SELECT run_id, count(*) FILTER (WHERE dir NOT IN (SELECT dir FROM docs_dir)) AS n_empty FROM listed GROUP BY run_id
+),
+claimed AS (
+  SELECT run_id, row_number() OVER (PARTITION BY output_dir ORDER BY submitted_at, run_id) > 1 AS claimed FROM req
+),
+status AS (
+  SELECT r.run_id, CASE WHEN coalesce(e.n_empty, 0) > 0 OR c.claimed THEN 'failed' ELSE 'done' END AS status
+  FROM req r LEFT JOIN empty e USING (run_id) JOIN claimed c USING (run_id)
+),
+done AS (SELECT r.* FROM req r JOIN status s USING (run_id) WHERE s.status = 'done'),
+tr AS (
+  SELECT d.run_id, x.doc_id, x.label, x.tokens
+  FROM (SELECT run_id, unnest(train_dirs) AS dir FROM done) d JOIN docs_dir x USING (dir)
+),
+te AS (
+  SELECT d.run_id, x.doc_id, x.label, x.tokens
+  FROM (SELECT DISTINCT run_id, unnest(test_dirs) AS dir FROM done) d JOIN docs_dir x USING (dir)
+),
+b_occ AS (SELECT run_id, label, unnest(tokens) AS token FROM tr),
+b_counts AS (SELECT run_id, label, token, count(*) AS n FROM b_occ GROUP BY run_id, label, token),
+b_vocab AS (SELECT run_id, count(DISTINCT token) AS v FROM b_occ GROUP BY run_id),
+b_cls AS (SELECT run_id, label, count(*) AS n_docs, sum(len(tokens)) AS n_tokens FROM tr GROUP BY run_id, label),
+b_model AS (
+  SELECT run_id, label, ln(n_docs / sum(n_docs) OVER (PARTITION BY run_id)) AS log_prior,
+         -ln(n_tokens + v) AS log_unseen, n_tokens + v AS den
+  FROM b_cls JOIN b_vocab USING (run_id)
+),
+b_lik AS (
+  SELECT c.run_id, c.label, c.token, ln((c.n + 1) / m.den) AS log_lik FROM b_counts c JOIN b_model m USING (run_id, label)
+),
+t_occ AS (SELECT run_id, doc_id, unnest(tokens) AS token FROM te),
+b_scores AS (
+  SELECT o.run_id, o.doc_id, m.label, m.log_prior + sum(coalesce(l.log_lik, m.log_unseen)) AS score
+  FROM t_occ o JOIN b_model m ON m.run_id = o.run_id
+  LEFT JOIN b_lik l ON l.run_id = o.run_id AND l.label = m.label AND l.token = o.token
+  GROUP BY o.run_id, o.doc_id, m.label, m.log_prior
+),
+b_best AS (
+  SELECT run_id, doc_id, label AS prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, doc_id ORDER BY score DESC, label) AS r FROM b_scores
+  ) WHERE r = 1
+),
+b_preds AS (SELECT te.run_id, te.label, b.prediction FROM te JOIN b_best b USING (run_id, doc_id)),
+quality AS (
+  SELECT p.run_id, d.positive_label,
+         count(*) FILTER (WHERE p.label = p.prediction) / count(*) AS accuracy,
+         count(*) FILTER (WHERE p.label = d.positive_label AND p.prediction = d.positive_label) AS tp,
+         count(*) FILTER (WHERE p.label <> d.positive_label AND p.prediction = d.positive_label) AS fp,
+         count(*) FILTER (WHERE p.label = d.positive_label AND p.prediction <> d.positive_label) AS fn
+  FROM b_preds p JOIN done d USING (run_id) GROUP BY p.run_id, d.positive_label
+),
+n_train AS (SELECT run_id, count(*) AS n FROM tr GROUP BY run_id),
+n_test AS (SELECT run_id, count(*) AS n FROM te GROUP BY run_id)
+SELECT s.run_id, s.status,
+       CASE WHEN s.status = 'done' THEN coalesce(a.n, 0) END::BIGINT AS n_train,
+       CASE WHEN s.status = 'done' THEN coalesce(b.n, 0) END::BIGINT AS n_test,
+       CASE WHEN s.status = 'done' THEN q.accuracy END AS accuracy,
+       CASE WHEN s.status = 'done' AND q.positive_label IS NOT NULL AND 2 * q.tp + q.fp + q.fn > 0
+            THEN 2 * q.tp / (2 * q.tp + q.fp + q.fn) END AS f1
+FROM status s LEFT JOIN n_train a USING (run_id) LEFT JOIN n_test b USING (run_id) LEFT JOIN quality q USING (run_id)"""
