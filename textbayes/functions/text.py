@@ -39,3 +39,23 @@ def truncate_at_blank(tokens: Column | str) -> Column:
 def has_line_break(text: Column) -> Column:
     """True when the text holds a tab, CR or LF, which the key/value text layout cannot carry."""
     return text.rlike("[\t\r\n]")
+
+
+def token_rows(docs, *keep: str, tokens: str = "tokens", distinct: bool = False):
+    """One row per token occurrence: ``keep`` columns and ``token``.
+
+    Written as ``explode_outer`` plus a filter on the produced token, so that no
+    predicate on the token list is inferred and pushed ahead of an earlier
+    repartition: splitting text into tokens then runs after the rows are spread.
+    """
+    source = F.array_distinct(tokens) if distinct else F.col(tokens)
+    return docs.select(*keep, F.explode_outer(source).alias("token")).where(F.col("token").isNotNull())
+
+
+def positioned_token_rows(docs, *keep: str, tokens: str = "tokens"):
+    """As :func:`token_rows`, with ``pos``: the token's 1-based position in its document."""
+    return (
+        docs.select(*keep, F.posexplode_outer(tokens).alias("pos", "token"))
+        .where(F.col("token").isNotNull())
+        .withColumn("pos", (F.col("pos") + 1).cast("int"))
+    )

@@ -99,28 +99,61 @@ class NaiveBayesModel:
         return NaiveBayesModel.load(self.classes.sparkSession, path, self.by)
 
     def checkpointed(self) -> NaiveBayesModel:
-        """Materialise both tables in the session's checkpoint folder."""
+        """Materialise both tables in the session's checkpoint folder.
+
+        The token table is hash-partitioned by (keys, token) over the session's
+        shuffle width first; the checkpoint keeps that partitioning, so joins of
+        documents' tokens with the model shuffle only the document side.
+        """
         from textbayes.session import ensure_checkpoint_dir
 
         ensure_checkpoint_dir(self.classes.sparkSession)
-        return NaiveBayesModel(self.classes.checkpoint(), self.tokens.checkpoint(), self.by)
+        tokens = by_token(self.tokens, self.by).checkpoint()
+        return NaiveBayesModel(self.classes.checkpoint(), tokens, self.by)
+
+
+def by_token(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Hash-partition a token-keyed table by (by..., token) over the session's shuffle width."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(width, *by, "token")
+
+
+def _labelled(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return docs.where(F.col("label").isNotNull()).select(
+        *keys, "label", F.array_compact(F.coalesce("tokens", F.array().cast("array<string>"))).alias("tokens")
+    )
 
 
-def fit(docs: DataFrame, by: Sequence[str] = ()) -> NaiveBayesModel:
+def fit(docs: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> NaiveBayesModel:
     """Train on ``(by..., label, tokens)`` documents; rows with a NULL label are skipped.
 
-    Two aggregations read the documents: per-(class, token) counts and per-class
-    document and token totals (token totals come from array sizes, so only the
-    first aggregation explodes tokens).  V is derived from the token counts.
+    Tokens are exploded and counted once, per (class, token).  T(c) and V are
+    derived from those counts and D(c) from a count of documents that never
+    splits text, so a materialised model tokenises its corpus a single time.
+    With ``materialize`` the counts and both model tables are checkpointed.
     """
     keys = list(by)
-    labelled = docs.where(F.col("label").isNotNull()).select(
-        *keys, "label", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens")
-    )
-    labelled = labelled.select(*keys, "label", F.array_compact("tokens").alias("tokens"))
+    labelled = _labelled(docs, keys)
     counts = stats.token_class_counts(labelled, keys)
+    if materialize:
+        counts = by_token(counts, keys).checkpoint()
+    doc_counts = docs.where(F.col("label").isNotNull()).groupBy(*keys, "label").agg(
+        F.count(F.lit(1)).alias("n_docs")
+    )
+    model = model_from_counts(counts, doc_counts, keys)
+    return model.checkpointed() if materialize else model
+
+
+def model_from_counts(counts: DataFrame, doc_counts: DataFrame, by: Sequence[str] = ()) -> NaiveBayesModel:
+    """The model of exact token counts ``(by..., label, token, n)`` and document counts
+    ``(by..., label, n_docs)`` of the same corpus; a class without tokens has T(c) = 0."""
+    keys = list(by)
+    totals = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n_tokens"))
+    class_stats = doc_counts.join(totals, [*keys, "label"], "left").select(
+        *keys, "label", "n_docs", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")
+    )
     vocab = stats.vocabulary_size_of_counts(counts, keys)
-    classes = build_classes(stats.class_document_stats(labelled, keys), vocab, keys)
+    classes = build_classes(class_stats, vocab, keys)
     return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
 
 
@@ -135,13 +168,7 @@ def from_counts(
     """
     keys = list(by)
     counts = token_counts.join(class_docs.select(*keys, "label"), [*keys, "label"], "left_semi")
-    totals = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n_tokens"))
-    class_stats = class_docs.join(totals, [*keys, "label"], "left").select(
-        *keys, "label", "n_docs", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")
-    )
-    vocab = stats.vocabulary_size_of_counts(counts, keys)
-    classes = build_classes(class_stats, vocab, keys)
-    return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
+    return model_from_counts(counts, class_docs.select(*keys, "label", "n_docs"), keys)
 
 
 def log_priors(model: NaiveBayesModel) -> DataFrame:
@@ -161,7 +188,7 @@ def summary(model: NaiveBayesModel) -> DataFrame:
     return model.classes.select(*model.by, *CLASS_COLUMNS)
 
 
-def fit_complements(docs: DataFrame, group: str, n_groups: int) -> NaiveBayesModel:
+def fit_complements(docs: DataFrame, group: str, n_groups: int, materialize: bool = False) -> NaiveBayesModel:
     """One model per group value g in [0, n_groups), each trained on the documents outside g.
 
     The documents are read and their tokens counted once, per (group, class,
@@ -169,50 +196,35 @@ def fit_complements(docs: DataFrame, group: str, n_groups: int) -> NaiveBayesMod
     no document is copied k - 1 times.  Classes with no document outside g are
     not classes of g's model.
     """
-    labelled = docs.where(F.col("label").isNotNull()).select(
-        group, "label", F.array_compact(F.coalesce("tokens", F.array().cast("array<string>"))).alias("tokens")
-    )
+    labelled = _labelled(docs, [group])
     groups = F.sequence(F.lit(0), F.lit(n_groups - 1))
 
-    own_counts = stats.token_class_counts(labelled, [group])
-    pairs = own_counts.groupBy("label", "token").agg(
-        F.sum("n").alias("_all"),
-        F.map_from_entries(F.collect_list(F.struct(group, "n"))).alias("_own"),
-    )
-    counts = (
-        pairs.select("label", "token", "_all", "_own", F.explode(groups).alias(group))
-        .select(
-            group,
-            "label",
-            "token",
-            (F.col("_all") - F.coalesce(F.try_element_at("_own", F.col(group)), F.lit(0))).alias("n"),
+    def complement(per_group: DataFrame, keys: list[str], value: str) -> DataFrame:
+        totals = per_group.groupBy(*keys).agg(
+            F.sum(value).alias("_all"),
+            F.map_from_entries(F.collect_list(F.struct(group, value))).alias("_own"),
         )
-        .where(F.col("n") > 0)
-    )
-
-    own_stats = stats.class_document_stats(labelled, [group])
-    per_class = own_stats.groupBy("label").agg(
-        F.sum("n_docs").alias("_docs"),
-        F.sum("n_tokens").alias("_tokens"),
-        F.map_from_entries(F.collect_list(F.struct(group, F.struct("n_docs", "n_tokens")))).alias("_own"),
-    )
-    class_stats = (
-        per_class.select("label", "_docs", "_tokens", "_own", F.explode(groups).alias(group))
-        .withColumn("_mine", F.try_element_at("_own", F.col(group)))
-        .select(
-            group,
-            "label",
-            (F.col("_docs") - F.coalesce(F.col("_mine.n_docs"), F.lit(0))).alias("n_docs"),
-            (F.col("_tokens") - F.coalesce(F.col("_mine.n_tokens"), F.lit(0))).alias("n_tokens"),
+        return (
+            totals.select(*keys, "_all", "_own", F.explode(groups).alias(group))
+            .select(
+                group,
+                *keys,
+                (F.col("_all") - F.coalesce(F.try_element_at("_own", F.col(group)), F.lit(0))).alias(value),
+            )
+            .where(F.col(value) > 0)
         )
-        .where(F.col("n_docs") > 0)
-    )
-    vocab = stats.vocabulary_size_of_counts(counts, [group])
-    classes = build_classes(class_stats, vocab, [group])
-    return NaiveBayesModel(classes, build_tokens(counts, classes, [group]), (group,))
 
+    counts = complement(stats.token_class_counts(labelled, [group]), ["label", "token"], "n")
+    if materialize:
+        counts = by_token(counts, [group]).checkpoint()
+    own_docs = docs.where(F.col("label").isNotNull()).groupBy(group, "label").agg(F.count(F.lit(1)).alias("n_docs"))
+    model = model_from_counts(counts, complement(own_docs, ["label"], "n_docs"), [group])
+    return model.checkpointed() if materialize else model
 
-def fit_from_groups(docs: DataFrame, group: str, membership: DataFrame, key: str) -> NaiveBayesModel:
+
+def fit_from_groups(
+    docs: DataFrame, group: str, membership: DataFrame, key: str, materialize: bool = False
+) -> NaiveBayesModel:
     """One model per ``key`` value, trained on the union (with repeats) of the groups it lists.
 
     ``docs`` carry a ``group`` column (for example their directory);
@@ -221,25 +233,23 @@ def fit_from_groups(docs: DataFrame, group: str, membership: DataFrame, key: str
     corpus is counted once per group and each model sums its groups' counts —
     documents are never copied per model.
     """
-    labelled = docs.where(F.col("label").isNotNull()).select(
-        group, "label", F.array_compact(F.coalesce("tokens", F.array().cast("array<string>"))).alias("tokens")
-    )
+    labelled = _labelled(docs, [group])
     members = membership.select(key, group, "weight")
-    per_group_counts = stats.token_class_counts(labelled, [group])
     counts = (
-        per_group_counts.join(members, group)
+        stats.token_class_counts(labelled, [group])
+        .join(members, group)
         .groupBy(key, "label", "token")
         .agg(F.sum(F.col("n") * F.col("weight")).alias("n"))
     )
-    per_group_stats = stats.class_document_stats(labelled, [group])
-    class_stats = (
-        per_group_stats.join(members, group)
+    if materialize:
+        counts = by_token(counts, [key]).checkpoint()
+    doc_counts = (
+        docs.where(F.col("label").isNotNull())
+        .groupBy(group, "label")
+        .agg(F.count(F.lit(1)).alias("_docs"))
+        .join(members, group)
         .groupBy(key, "label")
-        .agg(
-            F.sum(F.col("n_docs") * F.col("weight")).alias("n_docs"),
-            F.sum(F.col("n_tokens") * F.col("weight")).alias("n_tokens"),
-        )
+        .agg(F.sum(F.col("_docs") * F.col("weight")).alias("n_docs"))
     )
-    vocab = stats.vocabulary_size_of_counts(counts, [key])
-    classes = build_classes(class_stats, vocab, [key])
-    return NaiveBayesModel(classes, build_tokens(counts, classes, [key]), (key,))
+    model = model_from_counts(counts, doc_counts, [key])
+    return model.checkpointed() if materialize else model

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.operators.model import NaiveBayesModel
+from textbayes.functions.text import positioned_token_rows, token_rows
 
 # Largest class table attached to every document by broadcast; larger ones are
 # joined without the hint and left to the planner.
@@ -48,7 +49,7 @@ def attach_classes(docs: DataFrame, model: NaiveBayesModel, shared: Sequence[str
 def token_frequencies(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys..., token, tf): each document's distinct tokens with their counts, combined map-side."""
     return (
-        docs.select(*keys, F.explode("tokens").alias("token"))
+        token_rows(docs, *keys)
         .groupBy(*keys, "token")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -137,9 +138,7 @@ def class_posteriors(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
 def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (token occurrence, class): the stored log likelihood, else the class's unseen value."""
     shared = _shared_keys(model, docs)
-    occurrences = docs.select(
-        *shared, "doc_id", F.posexplode("tokens").alias("pos", "token")
-    ).select(*shared, "doc_id", (F.col("pos") + 1).cast("int").alias("pos"), "token")
+    occurrences = positioned_token_rows(docs, *shared, "doc_id")
     paired = attach_classes(occurrences, model, shared).select(
         *model.by, "doc_id", "pos", "token", "label", "log_unseen"
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from textbayes.functions.text import token_rows
 
 
 def _keys(by: Sequence[str]) -> list[str]:
@@ -19,7 +20,7 @@ def _keys(by: Sequence[str]) -> list[str]:
 
 def token_occurrences(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence: (by..., label, token)."""
-    return docs.select(*_keys(by), "label", F.explode("tokens").alias("token"))
+    return token_rows(docs, *_keys(by), "label")
 
 
 def token_class_counts(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +57,7 @@ def total_doc_count(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def vocabulary(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct tokens over all classes."""
-    return docs.select(*_keys(by), F.explode("tokens").alias("token")).distinct()
+    return token_rows(docs, *_keys(by)).distinct()
 
 
 def vocabulary_size_of_counts(token_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +71,7 @@ def vocabulary_size(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def token_document_frequency(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per class, the number of documents holding each token at least once."""
-    per_doc = docs.select(*_keys(by), "doc_id", "label", F.explode(F.array_distinct("tokens")).alias("token"))
+    per_doc = token_rows(docs, *_keys(by), "doc_id", "label", distinct=True)
     return per_doc.groupBy(*_keys(by), "label", "token").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
@@ -131,7 +132,7 @@ def corpus_profile(docs_with_files: DataFrame) -> DataFrame:
         F.count_distinct("content_digest").alias("n_distinct_contents"),
     )
     distinct_tokens = (
-        per_doc.select("split", "label", F.explode("tokens").alias("token"))
+        token_rows(per_doc, "split", "label")
         .groupBy("split", "label")
         .agg(F.count_distinct("token").alias("n_distinct_tokens"))
     )
@@ -152,7 +153,7 @@ def corpus_profile(docs_with_files: DataFrame) -> DataFrame:
 
 def oov_token_counts(test_docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """Test tokens absent from the vocabulary, with occurrences and documents holding them."""
-    occurrences = test_docs.select("doc_id", F.explode("tokens").alias("token"))
+    occurrences = token_rows(test_docs, "doc_id")
     per_doc = occurrences.groupBy("token", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     unknown = per_doc.join(vocab.select("token"), "token", "left_anti")
     return unknown.groupBy("token").agg(
@@ -162,7 +163,7 @@ def oov_token_counts(test_docs: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def oov_rates(test_docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per test document: tokens, out-of-vocabulary occurrences and their share."""
-    occurrences = test_docs.select("doc_id", F.explode("tokens").alias("token"))
+    occurrences = token_rows(test_docs, "doc_id")
     per_doc_token = occurrences.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
     unknown = (
         per_doc_token.join(vocab.select("token"), "token", "left_anti")

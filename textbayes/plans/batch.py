@@ -68,7 +68,7 @@ def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, D
         .groupBy(KEY, "dir")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    model = nb.fit_from_groups(docs, "dir", train_members, KEY).checkpointed()
+    model = nb.fit_from_groups(docs, "dir", train_members, KEY, materialize=True)
 
     test_members = done.select(KEY, F.explode(F.array_distinct("test_dirs")).alias("dir"))
     test = test_members.join(docs, "dir").select(KEY, "doc_id", "label", "tokens")

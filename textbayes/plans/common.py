@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textbayes.operators.model import NaiveBayesModel, fit
-from textbayes.session import read_table
+from textbayes.session import read_table, spread
 from textbayes.sources.news_table import scan_documents, split_documents
 
 # Class scored as positive when a job is not told otherwise: the largest class of the corpus.
@@ -13,7 +13,7 @@ DEFAULT_POSITIVE = "VALM"
 
 
 def news_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "news_docs")
+    return spread(read_table(spark, tables_dir, "news_docs"))
 
 
 def documents(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -31,4 +31,4 @@ def test_docs(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
 def holdout_model(spark: SparkSession, tables_dir: str) -> NaiveBayesModel:
     """The model trained on the training split, materialised once in the checkpoint folder so that
     every later use (size checks, scoring, reports) reads the tables instead of retraining."""
-    return fit(train_docs(spark, tables_dir)).checkpointed()
+    return fit(train_docs(spark, tables_dir), materialize=True)

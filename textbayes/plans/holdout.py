@@ -122,7 +122,7 @@ def train_active_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train only on classes the catalog marks active, then classify every test document."""
     active = read_table(spark, tables_dir, "class_catalog").where(F.col("active")).select("label")
     training = train_docs(spark, tables_dir).join(active, "label", "left_semi")
-    model = nb.fit(training).checkpointed()
+    model = nb.fit(training, materialize=True)
     return labelled_predictions(model, test_docs(spark, tables_dir))
 
 
@@ -158,7 +158,7 @@ def cross_validate_k_fold(spark: SparkSession, tables_dir: str, folds: int = FOL
     totals minus its own fold; each model scores only its held-out fold.
     """
     held_out = train_docs(spark, tables_dir).withColumn("fold", fold_of_path("doc_id", folds))
-    model = nb.fit_complements(held_out, "fold", folds).checkpointed()
+    model = nb.fit_complements(held_out, "fold", folds, materialize=True)
     preds = scoring.predict(model, held_out)
     scored = held_out.select("fold", "doc_id", "label").join(preds, ["fold", "doc_id"])
     per_fold = accuracy(scored, by=["fold"]).withColumnRenamed("n_docs", "n_predicted")

@@ -149,7 +149,7 @@ def predict_new(news: DataFrame, result_lines: DataFrame, table: str) -> DataFra
 
     spark = news.sparkSession
     docs = scan_documents(news)
-    model = nb.fit(split_documents(docs, "train")).checkpointed()
+    model = nb.fit(split_documents(docs, "train"), materialize=True)
     covered = saved.saved_predictions(result_lines).select("doc_key").distinct()
     if path_exists(spark, table):
         covered = covered.unionByName(spark.read.parquet(table).select("doc_key")).distinct()

@@ -32,6 +32,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all task slots when its files give fewer splits than there are slots.
+
+    A table stored as one large row group is read by a single task; spreading
+    it once, before per-row work such as tokenising, lets every slot share that
+    work.  Tables that already arrive in enough splits are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     found = spark.conf.get("spark.checkpoint.dir", None)
