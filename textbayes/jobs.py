@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import batch, corpus, evaluation, exports, holdout, saved_results, training
+from textbayes.plans import batch, corpus, evaluation, exports, holdout, saved_results, streams, training
 from textbayes.plans import reference_sql as statements
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -78,6 +78,9 @@ JOBS: dict[str, Job] = {
     "merge_by_class": exports.merge_by_class,
     "scan_class_files": exports.scan_class_files,
     "batch_runs": batch.batch_runs,
+    "stream_ingest_documents": streams.stream_ingest_documents,
+    "stream_classify_arrivals": streams.stream_classify_arrivals,
+    "stream_hourly_class_counts": streams.stream_hourly_class_counts,
 }
 
 

@@ -549,3 +549,11 @@ SELECT s.run_id, s.status,
        CASE WHEN s.status = 'done' AND q.positive_label IS NOT NULL AND 2 * q.tp + q.fp + q.fn > 0
             THEN 2 * q.tp / (2 * q.tp + q.fp + q.fn) END AS f1
 FROM status s LEFT JOIN n_train a USING (run_id) LEFT JOIN n_test b USING (run_id) LEFT JOIN quality q USING (run_id)"""
+
+STREAM_INGEST_DOCUMENTS_SQL = INGEST_DOCUMENT_FILES_SQL
+STREAM_CLASSIFY_ARRIVALS_SQL = HOLDOUT + """
+SELECT p.doc_id, t.modified_at, p.prediction FROM preds p JOIN test t USING (doc_id)"""
+STREAM_HOURLY_CLASS_COUNTS_SQL = HOLDOUT + """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', t.modified_at))) AS window_start, p.prediction,
+       count(*)::BIGINT AS n_docs
+FROM preds p JOIN test t USING (doc_id) GROUP BY ALL"""
