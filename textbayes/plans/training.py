@@ -110,7 +110,7 @@ def train_and_save(docs: DataFrame, output_dir: str) -> nb.NaiveBayesModel:
     """
     spark = docs.sparkSession
     require_absent(spark, output_dir)
-    model = nb.fit(docs)
+    model = nb.fit(docs, materialize=True)
     model.save(output_dir)
     saved = nb.NaiveBayesModel.load(spark, output_dir)
     saved.tokens.select("token").distinct().write.mode("errorifexists").parquet(f"{output_dir}/vocabulary")
