@@ -1,0 +1,160 @@
+"""A replay of the original run's arithmetic, for comparing with its saved outputs bit for bit.
+
+The original pipeline differs from the model in :mod:`textbayes.operators.model` in four ways:
+
+* counts are 32-bit integers that wrap around, and so are T(c) + V and n + 1;
+* divisions and logarithms follow Java doubles: x / 0 is ±Infinity (0 / 0 is
+  NaN), ln 0 is -Infinity and the log of a negative number is NaN;
+* a class's token total is looked up by the text after the *last* '_' of a
+  ``token_LABEL`` key, so a label holding '_' finds no total (NaN here, where
+  the original job fails) or another class's;
+* the best class is the first, in Java ``HashMap`` iteration order of the
+  labels, whose score is strictly greater than all before it; NaN never wins
+  and a document whose every score is NaN or -Infinity gets no prediction.
+
+Test documents are cut at their first blank line, as the original reader stops there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from textbayes.functions.text import token_rows, truncate_at_blank
+from textbayes.operators import stats
+from textbayes.operators.scoring import MAX_BROADCAST_CLASSES
+
+_TWO_32 = 1 << 32
+_TWO_31 = 1 << 31
+INF = float("inf")
+NAN = float("nan")
+
+
+def java_int(value: Column) -> Column:
+    """The 32-bit two's-complement value of a 64-bit integer, as Java's int arithmetic wraps."""
+    return (F.pmod(value.cast("long") + _TWO_31, F.lit(_TWO_32)) - _TWO_31).cast("long")
+
+
+def java_divide(num: Column, den: Column) -> Column:
+    """num / den with Java double semantics for a zero divisor."""
+    n, d = num.cast("double"), den.cast("double")
+    return (
+        F.when(d != 0, n / d)
+        .when(F.isnan(n) | (n == 0), F.lit(NAN))
+        .when(n > 0, F.lit(INF))
+        .otherwise(F.lit(-INF))
+    )
+
+
+def java_log(x: Column) -> Column:
+    """Natural log with Java results for NaN, zero and negative arguments."""
+    return (
+        F.when(F.isnan(x), F.lit(NAN))
+        .when(x > 0, F.log(x))
+        .when(x == 0, F.lit(-INF))
+        .otherwise(F.lit(NAN))
+    )
+
+
+def java_string_hash(text: Column) -> Column:
+    """Java's ``String.hashCode`` (s[0]*31^(n-1) + ... + s[n-1], wrapping at 32 bits) as an
+    unsigned 32-bit value; characters are taken as their code points."""
+    chars = F.split(text, "")
+    codes = F.transform(chars, lambda c: F.ascii(c).cast("long"))
+    folded = F.aggregate(
+        codes, F.lit(0).cast("long"), lambda acc, c: F.pmod(acc * 31 + c, F.lit(_TWO_32))
+    )
+    return F.when(text == "", F.lit(0).cast("long")).otherwise(folded)
+
+
+def hash_map_capacity(n_entries: Column) -> Column:
+    """Table size of a Java HashMap holding ``n_entries`` keys: 16, doubled while over 3/4 full."""
+    needed = F.ceil(n_entries.cast("double") / 0.75)
+    power = F.greatest(F.lit(4), F.ceil(F.log2(F.greatest(needed, F.lit(1)))))
+    return F.pow(F.lit(2), power).cast("long")
+
+
+def hash_map_position(label: Column, capacity: Column) -> Column:
+    """(bucket, label): sorting by it gives a HashMap's iteration order when keys were inserted in
+    label order (the order of the sorted count file the map was filled from)."""
+    h = java_string_hash(label)
+    bucket = F.shiftright(h, 16).bitwiseXOR(h).bitwiseAND(capacity - 1)
+    return F.struct(bucket.alias("bucket"), label.alias("label"))
+
+
+def replay_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(classes, likelihoods) with the original arithmetic.
+
+    classes: label, log_prior, log_unseen, position; likelihoods: label, token,
+    log_lik for every observed pair.
+    """
+    counts = stats.token_class_counts(train).withColumn("n", java_int(F.col("n")))
+    totals = counts.groupBy("label").agg(java_int(F.sum("n")).alias("t"))
+    vocab = java_int(F.count_distinct("token"))
+    v = counts.agg(vocab.alias("v"))
+    docs = train.groupBy("label").agg(java_int(F.count(F.lit(1))).alias("d"))
+    n_docs = docs.agg(java_int(F.sum("d")).alias("n_all"), F.count(F.lit(1)).alias("n_classes"))
+    classes = (
+        docs.join(totals, "label", "left")
+        .crossJoin(v)
+        .crossJoin(n_docs)
+        .select(
+            "label",
+            java_log(java_divide(F.col("d"), F.col("n_all"))).alias("log_prior"),
+            java_log(java_divide(F.lit(1), java_int(F.coalesce("t", F.lit(0)) + F.col("v")))).alias("log_unseen"),
+            hash_map_position(F.col("label"), hash_map_capacity(F.col("n_classes"))).alias("position"),
+            F.coalesce("t", F.lit(0)).alias("t"),
+            "v",
+        )
+    )
+    # The total is looked up by the text after the key's last '_', which for a label holding '_'
+    # is only part of it.
+    looked_up = counts.withColumn("lookup", F.substring_index(F.concat_ws("_", "token", "label"), "_", -1))
+    lookup_totals = classes.select(F.col("label").alias("lookup"), F.col("t").alias("t_lookup"), F.col("v").alias("v_lookup"))
+    likelihoods = looked_up.join(lookup_totals, "lookup", "left").select(
+        "label",
+        "token",
+        F.when(
+            F.col("t_lookup").isNull(), F.lit(NAN)
+        ).otherwise(
+            java_log(java_divide(java_int(F.col("n") + 1), java_int(F.col("t_lookup") + F.col("v_lookup"))))
+        ).alias("log_lik"),
+    )
+    return classes, likelihoods
+
+
+def replay_predict(train: DataFrame, test: DataFrame) -> DataFrame:
+    """(doc_id, prediction) for every test document with a token before its first blank line."""
+    classes, likelihoods = replay_model(train)
+    cut = test.select("doc_id", truncate_at_blank("tokens").alias("tokens"))
+    lengths = cut.select("doc_id", F.size("tokens").alias("n_doc_tokens")).where(F.col("n_doc_tokens") > 0)
+    tf = token_rows(cut, "doc_id").groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf"))
+    seen = (
+        tf.join(likelihoods, "token")
+        .groupBy("doc_id", "label")
+        .agg(F.sum(F.col("tf") * F.col("log_lik")).alias("seen_sum"), F.sum("tf").alias("seen_n"))
+    )
+    unseen_n = F.col("n_doc_tokens") - F.coalesce("seen_n", F.lit(0))
+    small = classes.count() <= MAX_BROADCAST_CLASSES
+    scores = (
+        lengths.crossJoin(F.broadcast(classes) if small else classes)
+        .join(seen, ["doc_id", "label"], "left")
+        .select(
+            "doc_id",
+            "label",
+            "position",
+            (
+                F.coalesce("seen_sum", F.lit(0.0))
+                + F.when(unseen_n > 0, unseen_n * F.col("log_unseen")).otherwise(F.lit(0.0))
+                + F.col("log_prior")
+            ).alias("score"),
+        )
+    )
+    eligible = scores.where(~F.isnan("score") & (F.col("score") > F.lit(-INF)))
+    first_best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("position"))
+    best = (
+        eligible.withColumn("rank", F.row_number().over(first_best))
+        .where(F.col("rank") == 1)
+        .select("doc_id", F.col("label").alias("prediction"))
+    )
+    return lengths.select("doc_id").join(best, "doc_id", "left")

@@ -170,3 +170,10 @@ def cross_validate_k_fold(spark: SparkSession, tables_dir: str, folds: int = FOL
         F.coalesce("n_correct", F.lit(0)).alias("n_correct"),
         "accuracy",
     )
+
+
+def reference_exact_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hold-out run with the original pipeline's arithmetic, reader and tie order."""
+    from textbayes.operators.replay import replay_predict
+
+    return replay_predict(train_docs(spark, tables_dir), test_docs(spark, tables_dir))
