@@ -61,3 +61,27 @@ def ingest_document_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{folder}/quarantine",
         f"{folder}/report",
     )
+
+
+def overlap_with_training(docs_with_content: DataFrame) -> DataFrame:
+    """Test documents whose exact content also occurs among the training documents.
+
+    The training side is first reduced to one row per content digest (its copy
+    count and the sorted set of its labels), so a content copied many times
+    never produces pairs of files: each test document meets one row.
+    """
+    digest = F.sha2("content", 256)
+    training = (
+        docs_with_content.where(F.col("split") == "train")
+        .groupBy(digest.alias("digest"))
+        .agg(
+            F.count(F.lit(1)).alias("n_train_copies"),
+            F.array_sort(F.collect_set("label")).alias("train_labels"),
+        )
+    )
+    test = docs_with_content.where(F.col("split") == "test").select("doc_id", "label", digest.alias("digest"))
+    return test.join(training, "digest").select("doc_id", "label", "n_train_copies", "train_labels")
+
+
+def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overlap_with_training(documents(spark, tables_dir, "content"))

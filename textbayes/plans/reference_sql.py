@@ -557,3 +557,10 @@ STREAM_HOURLY_CLASS_COUNTS_SQL = HOLDOUT + """
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', t.modified_at))) AS window_start, p.prediction,
        count(*)::BIGINT AS n_docs
 FROM preds p JOIN test t USING (doc_id) GROUP BY ALL"""
+
+TRAIN_TEST_OVERLAP_SQL = DOCUMENTS + """,
+train_contents AS (
+  SELECT content, count(*)::BIGINT AS n_train_copies, list_sort(list(DISTINCT label)) AS train_labels
+  FROM train GROUP BY content
+)
+SELECT t.doc_id, t.label, c.n_train_copies, c.train_labels FROM test t JOIN train_contents c USING (content)"""
