@@ -25,6 +25,10 @@ from textbayes.functions.text import positioned_token_rows, token_rows
 # Largest class table attached to every document by broadcast; larger ones are
 # joined without the hint and left to the planner.
 MAX_BROADCAST_CLASSES = 200_000
+# Most frequent training tokens joined by broadcast rather than by a shuffle on
+# token, and the most model rows (hot tokens x classes) such a broadcast may carry.
+HOT_TOKENS = 1024
+MAX_BROADCAST_WEIGHTS = 2_000_000
 
 
 def _shared_keys(model: NaiveBayesModel, docs: DataFrame) -> list[str]:
@@ -32,7 +36,9 @@ def _shared_keys(model: NaiveBayesModel, docs: DataFrame) -> list[str]:
     return [k for k in model.by if k in docs.columns]
 
 
-def attach_classes(docs: DataFrame, model: NaiveBayesModel, shared: Sequence[str]) -> DataFrame:
+def attach_classes(
+    docs: DataFrame, model: NaiveBayesModel, shared: Sequence[str], n_classes: int | None = None
+) -> DataFrame:
     """Pair every document row with every class of its model.
 
     With shared keys this is an equi-join; otherwise every document meets every
@@ -41,7 +47,9 @@ def attach_classes(docs: DataFrame, model: NaiveBayesModel, shared: Sequence[str
     classes = model.classes
     if shared:
         return docs.join(classes, list(shared))
-    if classes.count() <= MAX_BROADCAST_CLASSES:
+    if n_classes is None:
+        n_classes = classes.count()
+    if n_classes <= MAX_BROADCAST_CLASSES:
         classes = F.broadcast(classes)
     return docs.crossJoin(classes)
 
@@ -55,22 +63,57 @@ def token_frequencies(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def hot_tokens(model: NaiveBayesModel, k: int = HOT_TOKENS) -> DataFrame:
+    """The k most frequent training tokens: a table of at most k rows."""
+    totals = model.tokens.groupBy("token").agg(F.sum("n").alias("_total"))
+    return totals.orderBy(F.desc("_total"), F.asc("token")).limit(k).select("token")
+
+
+def join_token_weights(
+    tf: DataFrame, weights: DataFrame, keys: list[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join of document token rows with model weights on ``keys`` (token included), inner or left.
+
+    Token frequencies are Zipf-like: a few tokens occur in most documents, so
+    hashing on token would send their rows to a handful of tasks.  The ``hot``
+    tokens (a table of bounded size) are therefore joined by broadcasting their
+    model rows, and only the remaining tokens go through the shuffle join, where
+    no key holds more rows than the least frequent hot token.
+    """
+    if hot is None:
+        return tf.join(weights, keys, how)
+    hot = F.broadcast(hot)
+    hot_weights = weights.join(hot, "token", "left_semi")
+    cold_weights = weights.join(hot, "token", "left_anti")
+    hot_part = tf.join(hot, "token", "left_semi").join(F.broadcast(hot_weights), keys, how)
+    cold_part = tf.join(hot, "token", "left_anti").join(cold_weights, keys, how)
+    return hot_part.unionByName(cold_part)
+
+
+def _hot_split(model: NaiveBayesModel, n_classes: int) -> DataFrame | None:
+    """Hot tokens for the split join, when their model rows are few enough to broadcast."""
+    if n_classes * HOT_TOKENS > MAX_BROADCAST_WEIGHTS:
+        return None
+    return hot_tokens(model).checkpoint()
+
+
 def document_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (model keys..., doc_id, class) for documents with at least one token."""
     shared = _shared_keys(model, docs)
     doc_keys = [*shared, "doc_id"]
     out_keys = [*model.by, "doc_id"]
+    n_classes = model.classes.count()
     tf = token_frequencies(docs, doc_keys)
     weights = model.tokens.select(*model.by, "label", "token", F.log1p("n").alias("w"))
     sparse = (
-        tf.join(weights, [*shared, "token"])
+        join_token_weights(tf, weights, [*shared, "token"], _hot_split(model, n_classes))
         .groupBy(*out_keys, "label")
         .agg(F.sum(F.col("tf") * F.col("w")).alias("sparse"))
     )
     lengths = docs.select(*doc_keys, F.size("tokens").alias("n_doc_tokens")).where(
         F.col("n_doc_tokens") > 0
     )
-    dense = attach_classes(lengths, model, shared).select(
+    dense = attach_classes(lengths, model, shared, n_classes).select(
         *out_keys,
         "label",
         (F.col("log_prior") + F.col("n_doc_tokens") * F.col("log_unseen")).alias("dense"),
@@ -139,11 +182,13 @@ def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (token occurrence, class): the stored log likelihood, else the class's unseen value."""
     shared = _shared_keys(model, docs)
     occurrences = positioned_token_rows(docs, *shared, "doc_id")
-    paired = attach_classes(occurrences, model, shared).select(
+    n_classes = model.classes.count()
+    paired = attach_classes(occurrences, model, shared, n_classes).select(
         *model.by, "doc_id", "pos", "token", "label", "log_unseen"
     )
     observed = model.tokens.select(*model.by, "label", "token", F.col("log_lik").alias("_observed"))
-    return paired.join(observed, [*model.by, "label", "token"], "left").select(
+    joined = join_token_weights(paired, observed, [*model.by, "label", "token"], _hot_split(model, n_classes), "left")
+    return joined.select(
         *model.by,
         "doc_id",
         "pos",
