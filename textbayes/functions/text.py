@@ -14,6 +14,25 @@ LINE_END = r"\r\n|\r|\n"
 BYTE_ORDER_MARK = "﻿"
 
 
+def unified_text(content: Column | str) -> Column:
+    """Content without one leading byte-order mark and with CRLF and CR turned into LF.
+
+    CRLF is replaced before lone CR, so each line end of any kind becomes exactly one LF.
+    """
+    col = F.col(content) if isinstance(content, str) else content
+    body = F.when(col.startswith(BYTE_ORDER_MARK), F.substring(col, 2, 2**31 - 1)).otherwise(col)
+    return F.replace(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
+def lines_from_parts(text: Column, parts: Column) -> Column:
+    """Tokens from unified text and its split at LF: a final line end adds no token, empty text gives []."""
+    return (
+        F.when(text == "", F.array().cast("array<string>"))
+        .when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1))
+        .otherwise(parts)
+    )
+
+
 def lines_of(content: Column | str) -> Column:
     """Split file content into its lines.
 
@@ -21,12 +40,8 @@ def lines_of(content: Column | str) -> Column:
     an empty file gives ``[]`` and a blank line gives the token ``''``.
     NULL content stays NULL.
     """
-    col = F.col(content) if isinstance(content, str) else content
-    body = F.regexp_replace(col, "^" + BYTE_ORDER_MARK, "")
-    without_last_end = F.regexp_replace(body, r"(\r\n|\r|\n)\z", "")
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(
-        F.split(without_last_end, LINE_END, -1)
-    )
+    text = unified_text(content)
+    return lines_from_parts(text, F.split(text, "\n", -1))
 
 
 def truncate_at_blank(tokens: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.functions.paths import SPLITS, is_helper_file, label_from_path, split_of_path
-from textbayes.functions.text import lines_of
+from textbayes.functions.text import lines_from_parts, lines_of, unified_text
 
 DOCUMENT_COLUMNS = ("doc_id", "split", "label", "tokens")
 
@@ -31,12 +31,16 @@ def scan_documents(news_docs: DataFrame, *extra: str) -> DataFrame:
 
     ``extra`` names further input columns to carry along (for example ``modified_at``).
     """
-    return news_docs.where(_is_document()).select(
+    # Two projections, so that the text is unified and split once per document.
+    split_text = news_docs.where(_is_document()).select(
         F.col("doc_path").alias("doc_id"),
         split_of_path("doc_path").alias("split"),
         label_from_path("doc_path").alias("label"),
-        lines_of("content").alias("tokens"),
+        unified_text("content").alias("_text"),
         *extra,
+    ).withColumn("_parts", F.split("_text", "\n", -1))
+    return split_text.select(
+        "doc_id", "split", "label", lines_from_parts(F.col("_text"), F.col("_parts")).alias("tokens"), *extra
     )
 
 
