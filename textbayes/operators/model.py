@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from textbayes.operators import stats
 
+# Largest class table (rows over all model keys) broadcast into the join that builds a token table.
+MAX_BROADCAST_CLASS_ROWS = 200_000
+
 CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "log_prior", "log_unseen", "vocab_size", "total_docs")
 TOKEN_COLUMNS = ("label", "token", "n", "log_lik")
 
@@ -140,13 +143,19 @@ def fit(docs: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> N
     doc_counts = docs.where(F.col("label").isNotNull()).groupBy(*keys, "label").agg(
         F.count(F.lit(1)).alias("n_docs")
     )
-    model = model_from_counts(counts, doc_counts, keys)
-    return model.checkpointed() if materialize else model
+    return model_from_counts(counts, doc_counts, keys, materialize)
 
 
-def model_from_counts(counts: DataFrame, doc_counts: DataFrame, by: Sequence[str] = ()) -> NaiveBayesModel:
+def model_from_counts(
+    counts: DataFrame, doc_counts: DataFrame, by: Sequence[str] = (), materialize: bool = False
+) -> NaiveBayesModel:
     """The model of exact token counts ``(by..., label, token, n)`` and document counts
-    ``(by..., label, n_docs)`` of the same corpus; a class without tokens has T(c) = 0."""
+    ``(by..., label, n_docs)`` of the same corpus; a class without tokens has T(c) = 0.
+
+    With ``materialize`` the class table is checkpointed first and, once its row
+    count proves it small, broadcast into the join that builds the token table,
+    which is then checkpointed partitioned by token.
+    """
     keys = list(by)
     totals = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n_tokens"))
     class_stats = doc_counts.join(totals, [*keys, "label"], "left").select(
@@ -154,7 +163,15 @@ def model_from_counts(counts: DataFrame, doc_counts: DataFrame, by: Sequence[str
     )
     vocab = stats.vocabulary_size_of_counts(counts, keys)
     classes = build_classes(class_stats, vocab, keys)
-    return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
+    if not materialize:
+        return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
+    from textbayes.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(counts.sparkSession)
+    classes = classes.checkpoint()
+    small = classes.count() <= MAX_BROADCAST_CLASS_ROWS
+    tokens = build_tokens(counts, F.broadcast(classes) if small else classes, keys)
+    return NaiveBayesModel(classes, by_token(tokens, keys).checkpoint(), tuple(keys))
 
 
 def from_counts(
@@ -218,8 +235,7 @@ def fit_complements(docs: DataFrame, group: str, n_groups: int, materialize: boo
     if materialize:
         counts = by_token(counts, [group]).checkpoint()
     own_docs = docs.where(F.col("label").isNotNull()).groupBy(group, "label").agg(F.count(F.lit(1)).alias("n_docs"))
-    model = model_from_counts(counts, complement(own_docs, ["label"], "n_docs"), [group])
-    return model.checkpointed() if materialize else model
+    return model_from_counts(counts, complement(own_docs, ["label"], "n_docs"), [group], materialize)
 
 
 def fit_from_groups(
@@ -251,5 +267,4 @@ def fit_from_groups(
         .groupBy(key, "label")
         .agg(F.sum(F.col("_docs") * F.col("weight")).alias("n_docs"))
     )
-    model = model_from_counts(counts, doc_counts, [key])
-    return model.checkpointed() if materialize else model
+    return model_from_counts(counts, doc_counts, [key], materialize)
