@@ -1,0 +1,82 @@
+"""The replay of the original arithmetic: 32-bit wrap-around, Java double results and HashMap order."""
+
+import math
+
+from pyspark.sql import functions as F
+
+from helpers import docs
+from textbayes.operators.replay import (
+    hash_map_capacity,
+    hash_map_position,
+    java_divide,
+    java_int,
+    java_log,
+    java_string_hash,
+    replay_predict,
+)
+
+
+def java_hash(text: str) -> int:
+    value = 0
+    for ch in text:
+        value = (value * 31 + ord(ch)) % (1 << 32)
+    return value
+
+
+def test_java_int_wraps(spark):
+    row = spark.range(1).select(
+        java_int(F.lit(2**31)).alias("a"), java_int(F.lit(3_000_000_000)).alias("b"), java_int(F.lit(-5)).alias("c")
+    ).first()
+    assert (row["a"], row["b"], row["c"]) == (-(2**31), 3_000_000_000 - 2**32, -5)
+
+
+def test_java_division_and_log(spark):
+    row = spark.range(1).select(
+        java_divide(F.lit(1), F.lit(0)).alias("pos"),
+        java_divide(F.lit(-1), F.lit(0)).alias("neg"),
+        java_divide(F.lit(0), F.lit(0)).alias("nan"),
+        java_log(F.lit(0.0)).alias("log0"),
+        java_log(F.lit(-2.0)).alias("logneg"),
+        java_log(F.lit(math.e)).alias("log_e"),
+    ).first()
+    assert row["pos"] == math.inf and row["neg"] == -math.inf and math.isnan(row["nan"])
+    assert row["log0"] == -math.inf and math.isnan(row["logneg"]) and row["log_e"] == 1.0
+
+
+def test_string_hash_and_map_order(spark):
+    labels = ["BRAZ", "CANA", "a", "", "EAST_MARCH", "SOUTH ISL+K", "01"]
+    df = spark.createDataFrame([(s,) for s in labels], "s string")
+    got = {r["s"]: r["h"] for r in df.select("s", java_string_hash(F.col("s")).alias("h")).collect()}
+    assert got == {s: java_hash(s) for s in labels}
+    caps = spark.createDataFrame([(n,) for n in (1, 12, 13, 24, 25, 48, 49)], "n int")
+    assert [r["c"] for r in caps.select(hash_map_capacity(F.col("n")).alias("c")).orderBy("n").collect()] == [
+        16, 16, 32, 32, 64, 64, 128
+    ]
+    pos = df.select("s", hash_map_position(F.col("s"), F.lit(16)).alias("p")).collect()
+    for r in pos:
+        h = java_hash(r["s"])
+        assert r["p"]["bucket"] == (h ^ (h >> 16)) & 15
+
+
+def test_ties_follow_map_order_not_label_order(spark):
+    # Two classes with identical statistics tie on every document; the class met first in
+    # HashMap order wins, which for these labels is not the smaller one.
+    labels = ["BRAZ", "CANA"]
+    buckets = {s: (java_hash(s) ^ (java_hash(s) >> 16)) & 15 for s in labels}
+    first = min(labels, key=lambda s: (buckets[s], s))
+    train = docs(spark, [(1, "BRAZ", ["x"]), (2, "CANA", ["x"])])
+    pred = replay_predict(train, docs(spark, [(3, "BRAZ", ["x", "y"])])).first()
+    assert pred["prediction"] == first
+
+
+def test_blank_line_ends_a_test_document(spark):
+    train = docs(spark, [(1, "a", ["x", "x"]), (2, "b", ["y", "y"])])
+    test = docs(spark, [(3, "a", ["y", "", "x", "x", "x"]), (4, "a", ["", "x"])])
+    preds = {r["doc_id"]: r["prediction"] for r in replay_predict(train, test).collect()}
+    assert preds == {"3": "b"}
+
+
+def test_label_with_underscore_is_never_predicted(spark):
+    train = docs(spark, [(1, "EAST_MARCH", ["x", "x", "x"]), (2, "b", ["y"])])
+    pred = replay_predict(train, docs(spark, [(3, "EAST_MARCH", ["x"])])).first()
+    assert pred["prediction"] == "b"
