@@ -55,9 +55,8 @@ def run_status(requests: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(report, predictions)`` for all requests: per-run status and quality, and the done runs'
-    ``(run_id, output_dir, doc_id, label, prediction)`` rows."""
+def _runs(run_requests: DataFrame, news: DataFrame):
+    """Status of every request, the done requests, their predictions and their document counts."""
     requests = _requests(run_requests)
     docs = scan_documents(news).withColumn("dir", directory_of("doc_id"))
     status = run_status(requests, docs)
@@ -74,12 +73,15 @@ def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, D
     test = test_members.join(docs, "dir").select(KEY, "doc_id", "label", "tokens")
     preds = test.select(KEY, "doc_id", "label").join(scoring.predict(model, test), [KEY, "doc_id"])
 
-    n_train = train_members.join(docs.groupBy("dir").agg(F.count(F.lit(1)).alias("_n")), "dir").groupBy(KEY).agg(
-        F.sum(F.col("_n") * F.col("weight")).alias("n_train")
-    )
-    n_test = test.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_test"))
-    positive = done.select(KEY, "positive_label")
-    scored = preds.join(positive, KEY)
+    per_dir = docs.groupBy("dir").agg(F.count(F.lit(1)).alias("_n"))
+    n_train = train_members.join(per_dir, "dir").groupBy(KEY).agg(F.sum(F.col("_n") * F.col("weight")).alias("n_train"))
+    n_test = test_members.join(per_dir, "dir").groupBy(KEY).agg(F.sum("_n").alias("n_test"))
+    return status, done, preds, n_train, n_test
+
+
+def _report(status: DataFrame, done: DataFrame, preds: DataFrame, n_train: DataFrame, n_test: DataFrame) -> DataFrame:
+    """Per run: status, document counts, accuracy and F1 of its positive class (NULL when failed)."""
+    scored = preds.join(done.select(KEY, "positive_label"), KEY)
     is_pos = F.col("label") == F.col("positive_label")
     said_pos = F.col("prediction") == F.col("positive_label")
     quality = scored.groupBy(KEY, "positive_label").agg(
@@ -94,7 +96,7 @@ def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, D
         F.when(F.col("positive_label").isNotNull(), f1(F.col("tp"), F.col("fp"), F.col("fn"))).alias("f1"),
     )
     is_done = F.col("status") == "done"
-    report = (
+    return (
         status.join(n_train, KEY, "left")
         .join(n_test, KEY, "left")
         .join(quality, KEY, "left")
@@ -107,22 +109,31 @@ def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, D
             F.when(is_done, F.col("f1")).alias("f1"),
         )
     )
-    outputs = preds.join(done.select(KEY, "output_dir"), KEY)
-    return report, outputs
+
+
+def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(report, predictions)`` for all requests: per-run status and quality, and the done runs'
+    ``(run_id, output_dir, doc_id, label, prediction)`` rows."""
+    status, done, preds, n_train, n_test = _runs(run_requests, news)
+    return _report(status, done, preds, n_train, n_test), preds.join(done.select(KEY, "output_dir"), KEY)
 
 
 def run_batch(run_requests: DataFrame, news: DataFrame, output_root: str) -> DataFrame:
     """Run every request and write, under ``output_root``, each done run's predictions and the
     report, partitioned by the run's output folder; fails if ``output_root`` exists, so no earlier
-    output is overwritten.  Returns the report as written."""
-    report, outputs = batch_report(run_requests, news)
-    outputs.write.mode("errorifexists").partitionBy("output_dir").parquet(f"{output_root}/predictions")
-    report.join(run_requests.dropDuplicates([KEY]).select(KEY, "output_dir"), KEY).write.mode(
-        "errorifexists"
-    ).partitionBy("output_dir").parquet(f"{output_root}/metrics")
-    return news.sparkSession.read.parquet(f"{output_root}/metrics").select(
-        KEY, "status", "n_train", "n_test", "accuracy", "f1"
+    output is overwritten.  The report is computed from the written predictions, so scoring runs
+    once.  Returns the report as written."""
+    spark = news.sparkSession
+    status, done, preds, n_train, n_test = _runs(run_requests, news)
+    preds.join(done.select(KEY, "output_dir"), KEY).write.mode("errorifexists").partitionBy("output_dir").parquet(
+        f"{output_root}/predictions"
     )
+    written = spark.read.parquet(f"{output_root}/predictions").select(KEY, "doc_id", "label", "prediction")
+    report = _report(status, done, written, n_train, n_test)
+    report.join(_requests(run_requests).select(KEY, "output_dir"), KEY).write.mode("errorifexists").partitionBy(
+        "output_dir"
+    ).parquet(f"{output_root}/metrics")
+    return spark.read.parquet(f"{output_root}/metrics").select(KEY, "status", "n_train", "n_test", "accuracy", "f1")
 
 
 def batch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
