@@ -1,0 +1,20 @@
+"""The hot/cold split join equals the plain join, for inner and left joins."""
+
+from helpers import rows_of
+from textbayes.operators.scoring import join_token_weights
+
+
+def test_split_join_equals_plain_join(spark):
+    tf = spark.createDataFrame(
+        [(d, t, 1 + d % 3) for d in range(40) for t in (["the", "oov"] + ([f"w{d % 7}"] if d % 2 else []))],
+        "doc_id int, token string, tf long",
+    )
+    weights = spark.createDataFrame(
+        [(c, t, 0.5 + i) for i, t in enumerate(["the", "w1", "w3", "w5"]) for c in ("a", "b")],
+        "label string, token string, w double",
+    )
+    hot = spark.createDataFrame([("the",), ("oov",)], "token string")
+    for how in ("inner", "left"):
+        plain = tf.join(weights, ["token"], how)
+        split = join_token_weights(tf, weights, ["token"], hot, how)
+        assert rows_of(split.select(*plain.columns).collect()) == rows_of(plain.collect())

@@ -90,11 +90,20 @@ def join_token_weights(
     return hot_part.unionByName(cold_part)
 
 
-def _hot_split(model: NaiveBayesModel, n_classes: int) -> DataFrame | None:
-    """Hot tokens for the split join, when their model rows are few enough to broadcast."""
-    if n_classes * HOT_TOKENS > MAX_BROADCAST_WEIGHTS:
+def _hot_split(model: NaiveBayesModel, n_classes: int, doc_tokens: DataFrame) -> DataFrame | None:
+    """Tokens for the broadcast side of the split join: the most frequent in training and the
+    ones held by most of the documents being scored (a token unknown to the model can be hot
+    there too).  None when their model rows would be too many to broadcast."""
+    if n_classes * 2 * HOT_TOKENS > MAX_BROADCAST_WEIGHTS:
         return None
-    return hot_tokens(model).checkpoint()
+    in_docs = (
+        doc_tokens.groupBy("token")
+        .agg(F.count(F.lit(1)).alias("_docs"))
+        .orderBy(F.desc("_docs"), F.asc("token"))
+        .limit(HOT_TOKENS)
+        .select("token")
+    )
+    return hot_tokens(model).unionByName(in_docs).distinct().checkpoint()
 
 
 def document_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def document_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     tf = token_frequencies(docs, doc_keys)
     weights = model.tokens.select(*model.by, "label", "token", F.log1p("n").alias("w"))
     sparse = (
-        join_token_weights(tf, weights, [*shared, "token"], _hot_split(model, n_classes))
+        join_token_weights(tf, weights, [*shared, "token"], _hot_split(model, n_classes, tf))
         .groupBy(*out_keys, "label")
         .agg(F.sum(F.col("tf") * F.col("w")).alias("sparse"))
     )
@@ -187,7 +196,9 @@ def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
         *model.by, "doc_id", "pos", "token", "label", "log_unseen"
     )
     observed = model.tokens.select(*model.by, "label", "token", F.col("log_lik").alias("_observed"))
-    joined = join_token_weights(paired, observed, [*model.by, "label", "token"], _hot_split(model, n_classes), "left")
+    joined = join_token_weights(
+        paired, observed, [*model.by, "label", "token"], _hot_split(model, n_classes, occurrences), "left"
+    )
     return joined.select(
         *model.by,
         "doc_id",
