@@ -98,3 +98,10 @@ def test_merging_the_same_batch_twice_changes_nothing(spark, scratch):
         saved_results.merge_counts(store, "second", more)
     merged = saved_results.merged_counts(spark, store, ["label", "token"], "n")
     assert rows_of(merged.collect()) == rows_of([("A", "x", 7), ("B", "y", 1)])
+
+
+def test_counts_must_be_digits_to_the_end(spark):
+    # Made-up dirty lines: a doubled CR leaves one CR after the count, which is not a digit.
+    rows = lines(spark, [("country_count", "A\t12\r\r"), ("country_count", "B\t 7"), ("country_count", "C\t-3")])
+    counts = {r["key"]: r["count"] for r in saved.scan_key_values(rows).collect()}
+    assert counts == {"A": None, "B": None, "C": -3}

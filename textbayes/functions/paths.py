@@ -48,7 +48,7 @@ def is_helper_file(path: Column | str) -> Column:
 def directory_of(path: Column | str) -> Column:
     """The path without its last segment (no trailing '/')."""
     col = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(col, r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(col, r"(?s)^(.*)/[^/]*\z", 1)
 
 
 def doc_key(path: Column | str) -> Column:
