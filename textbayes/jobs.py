@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "corpus_validation_report": corpus.corpus_validation_report,
     "corpus_profile": corpus.corpus_profile,
     "train_test_overlap": corpus.train_test_overlap,
+    "duplicate_content_groups": corpus.duplicate_content_groups,
     "ingest_document_files": corpus.ingest_document_files,
     "truncate_at_blank": holdout.truncate_at_blank,
     "class_token_totals": training.class_token_totals,

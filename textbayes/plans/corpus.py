@@ -85,3 +85,27 @@ def overlap_with_training(docs_with_content: DataFrame) -> DataFrame:
 
 def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap_with_training(documents(spark, tables_dir, "content"))
+
+
+def duplicate_contents(docs_with_content: DataFrame) -> DataFrame:
+    """One row per content held by two or more documents: its SHA-256, how many files hold it,
+    and the sorted sets of their labels and splits.
+
+    Only counts and sets bounded by the number of classes and splits are kept
+    per content — never the list of files, which for a much-copied content could
+    be a large share of the corpus.
+    """
+    return (
+        docs_with_content.groupBy(F.sha2("content", 256).alias("content_sha256"))
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.array_sort(F.collect_set("label")).alias("labels"),
+            F.array_sort(F.collect_set("split")).alias("splits"),
+        )
+        .where(F.col("n_files") > 1)
+        .select("content_sha256", "n_files", F.size("labels").cast("long").alias("n_labels"), "labels", "splits")
+    )
+
+
+def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_contents(documents(spark, tables_dir, "content"))

@@ -564,3 +564,9 @@ train_contents AS (
   FROM train GROUP BY content
 )
 SELECT t.doc_id, t.label, c.n_train_copies, c.train_labels FROM test t JOIN train_contents c USING (content)"""
+
+DUPLICATE_CONTENT_GROUPS_SQL = DOCUMENTS + """
+SELECT sha256(content) AS content_sha256, count(*)::BIGINT AS n_files,
+       len(list_distinct(list(label)))::BIGINT AS n_labels,
+       list_sort(list_distinct(list(label))) AS labels, list_sort(list_distinct(list(split))) AS splits
+FROM documents GROUP BY content HAVING count(*) > 1"""
