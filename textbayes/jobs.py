@@ -55,7 +55,7 @@ JOBS: dict[str, Job] = {
     "oov_rates": holdout.oov_rates,
     "oov_token_counts": holdout.oov_token_counts,
     "cross_validate_k_fold": holdout.cross_validate_k_fold,
-    "reference_exact_replay": holdout.reference_exact_replay,
+    "original_run_replay": holdout.original_run_replay,
     "confusion_counts": evaluation.confusion_counts,
     "confusion_counts_strict": evaluation.confusion_counts_strict,
     "precision_recall_f1": evaluation.precision_recall_f1,

@@ -172,7 +172,7 @@ def cross_validate_k_fold(spark: SparkSession, tables_dir: str, folds: int = FOL
     )
 
 
-def reference_exact_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def original_run_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hold-out run with the original pipeline's arithmetic, reader and tie order."""
     from textbayes.operators.replay import replay_predict
 
