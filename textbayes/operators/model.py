@@ -175,7 +175,7 @@ def model_from_counts(
 
 
 def from_counts(
-    token_counts: DataFrame, class_docs: DataFrame, by: Sequence[str] = ()
+    token_counts: DataFrame, class_docs: DataFrame, by: Sequence[str] = (), materialize: bool = False
 ) -> NaiveBayesModel:
     """A model from imported counts: ``(by..., label, token, n)`` and ``(by..., label, n_docs)``.
 
@@ -185,7 +185,12 @@ def from_counts(
     """
     keys = list(by)
     counts = token_counts.join(class_docs.select(*keys, "label"), [*keys, "label"], "left_semi")
-    return model_from_counts(counts, class_docs.select(*keys, "label", "n_docs"), keys)
+    if materialize:
+        from textbayes.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(counts.sparkSession)
+        counts = by_token(counts, keys).checkpoint()
+    return model_from_counts(counts, class_docs.select(*keys, "label", "n_docs"), keys, materialize)
 
 
 def log_priors(model: NaiveBayesModel) -> DataFrame:

@@ -41,10 +41,10 @@ def import_model_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return import_model(_lines(spark, tables_dir), new_job_folder(spark, "import_model_text"))
 
 
-def saved_models(spark: SparkSession, tables_dir: str) -> nb.NaiveBayesModel:
+def saved_models(spark: SparkSession, tables_dir: str, materialize: bool = False) -> nb.NaiveBayesModel:
     """Every earlier run's reloaded model, keyed by ``run``."""
     tokens, classes, _ = saved.imported_counts(_lines(spark, tables_dir))
-    return nb.from_counts(tokens, classes, by=["run"])
+    return nb.from_counts(tokens, classes, by=["run"], materialize=materialize)
 
 
 def saved_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def saved_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify the test documents with every earlier run's model, all runs in one job."""
-    model = saved_models(spark, tables_dir).checkpointed()
+    model = saved_models(spark, tables_dir, materialize=True)
     preds = scoring.predict(model, test_docs(spark, tables_dir))
     return preds.select("run", "doc_id", "prediction")
 
