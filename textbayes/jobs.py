@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "accuracy_by_region": evaluation.accuracy_by_region,
     "accuracy_by_month": evaluation.accuracy_by_month,
     "evaluate_holdout": evaluation.evaluate_holdout,
+    "posterior_calibration": evaluation.posterior_calibration,
     "scan_key_values": saved_results.scan_key_values,
     "token_label_key": saved_results.token_label_key,
     "import_model_text": saved_results.import_model_text,

@@ -570,3 +570,19 @@ SELECT sha256(content) AS content_sha256, count(*)::BIGINT AS n_files,
        len(list_distinct(list(label)))::BIGINT AS n_labels,
        list_sort(list_distinct(list(label))) AS labels, list_sort(list_distinct(list(split))) AS splits
 FROM documents GROUP BY content HAVING count(*) > 1"""
+
+POSTERIOR_CALIBRATION_SQL = HOLDOUT + """,
+post AS (
+  SELECT doc_id, label, e / sum(e) OVER (PARTITION BY doc_id) AS posterior
+  FROM (SELECT doc_id, label, exp(score - max(score) OVER (PARTITION BY doc_id)) AS e FROM scores)
+),
+win AS (
+  SELECT doc_id, label AS prediction, posterior FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY posterior DESC, label) AS r FROM post
+  ) WHERE r = 1
+)
+SELECT least(floor(w.posterior * 10), 9) / 10 AS bin, count(*)::BIGINT AS n_docs,
+       count(*) FILTER (WHERE t.label = w.prediction)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE t.label = w.prediction) / count(*) AS accuracy,
+       avg(w.posterior) AS mean_posterior
+FROM win w JOIN test t USING (doc_id) GROUP BY ALL"""
