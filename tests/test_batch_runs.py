@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from textbayes.plans.batch import batch_report
+from textbayes.plans.batch import batch_report, run_batch
 
 ROOT = "hdfs://host.invalid:8020/corpus/country"
 T0 = datetime.datetime(2026, 1, 1)
@@ -18,6 +18,7 @@ def _news(spark):
         (f"{ROOT}/test/A/4.txt", "x\n"),
         (f"{ROOT}/test/B/5.txt", "y\n"),
         (f"{ROOT}/test/B/6.txt", ""),
+        (f"{ROOT}/train/C/7.txt", ""),
     ]
     return spark.createDataFrame(
         [(p, T0, len(c), c) for p, c in rows], "doc_path string, modified_at timestamp, n_bytes bigint, content string"
@@ -33,6 +34,7 @@ def _requests(spark):
         (3, T0 + datetime.timedelta(days=2), train, test, "out/1", None),
         (4, T0 + datetime.timedelta(days=3), train + [f"{ROOT}/train/A"], test + [f"{ROOT}/test/A"], "out/4", None),
         (4, T0 + datetime.timedelta(days=3), train + [f"{ROOT}/train/A"], test + [f"{ROOT}/test/A"], "out/4", None),
+        (5, T0 + datetime.timedelta(days=4), [f"{ROOT}/train/C"], test, "out/5", None),
     ]
     return spark.createDataFrame(
         rows,
@@ -44,7 +46,8 @@ def _requests(spark):
 def test_statuses_and_counts(spark):
     report, preds = batch_report(_requests(spark), _news(spark))
     rows = {r["run_id"]: r for r in report.collect()}
-    assert sorted(rows) == [1, 2, 3, 4]
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    assert rows[5]["status"] == "failed", "its training files hold no token"
     assert rows[2]["status"] == "failed" and rows[2]["n_train"] is None, "a listed directory holds no document"
     assert rows[3]["status"] == "failed" and rows[3]["accuracy"] is None, "its output folder was claimed first"
     assert rows[1]["status"] == "done" and rows[1]["n_train"] == 3 and rows[1]["n_test"] == 3
@@ -52,3 +55,11 @@ def test_statuses_and_counts(spark):
     assert rows[4]["n_train"] == 5, "a directory listed twice counts its files twice"
     assert rows[4]["n_test"] == 3 and rows[4]["f1"] is None
     assert preds.where(F.col("run_id") == 4).count() == 2, "each test document is predicted once per run"
+
+
+def test_only_done_runs_are_written(spark, scratch):
+    report = run_batch(_requests(spark), _news(spark), f"{scratch}/out")
+    assert report.count() == 5
+    for table in ("predictions", "metrics"):
+        written = spark.read.parquet(f"{scratch}/out/{table}")
+        assert {(row.run_id, row.output_dir) for row in written.select("run_id", "output_dir").collect()} == {(1, "out/1"), (4, "out/4")}

@@ -74,3 +74,11 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
     arrivals.write_batch_once(rows, f"{scratch}/t", 7)
     arrivals.write_batch_once(rows, f"{scratch}/t", 7)
     assert spark.read.parquet(f"{scratch}/t").count() == 2
+
+
+def test_what_a_stopped_batch_left_is_replaced(spark, scratch):
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    arrivals.write_batch_once(rows, f"{scratch}/t", 7)
+    os.remove(f"{scratch}/t/batch_id=7/_SUCCESS")
+    arrivals.write_batch_once(rows, f"{scratch}/t", 7)
+    assert spark.read.parquet(f"{scratch}/t").count() == 2

@@ -53,9 +53,9 @@ JOBS: dict[str, Job] = {
     "suspect_training_labels": holdout.suspect_training_labels,
     "train_active_classes": holdout.train_active_classes,
     "oov_rates": holdout.oov_rates,
+    "per_class_oov_rates": holdout.per_class_oov_rates,
     "oov_token_counts": holdout.oov_token_counts,
     "cross_validate_k_fold": holdout.cross_validate_k_fold,
-    "original_run_replay": holdout.original_run_replay,
     "confusion_counts": evaluation.confusion_counts,
     "confusion_counts_strict": evaluation.confusion_counts_strict,
     "precision_recall_f1": evaluation.precision_recall_f1,

@@ -16,9 +16,9 @@ from textbayes.functions.ratios import f1, precision, ratio, recall
 
 def _confusion_columns(positive: str, strict: bool) -> list[F.Column]:
     label, prediction = F.col("label"), F.col("prediction")
-    is_pos = label == F.lit(positive)
-    said_pos = prediction == F.lit(positive)
-    correct = prediction == label
+    is_pos = label.eqNullSafe(F.lit(positive))
+    said_pos = prediction.eqNullSafe(F.lit(positive))
+    correct = prediction.eqNullSafe(label)
     if strict:
         # A negative document sent to another negative class is a false positive.
         tn, fp = ~is_pos & correct, ~is_pos & ~correct

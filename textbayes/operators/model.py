@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from textbayes.operators import stats
 
-# Largest class table (rows over all model keys) broadcast into the join that builds a token table.
-MAX_BROADCAST_CLASS_ROWS = 200_000
-
 CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "log_prior", "log_unseen", "vocab_size", "total_docs")
 TOKEN_COLUMNS = ("label", "token", "n", "log_lik")
 
@@ -63,14 +60,14 @@ def build_classes(class_stats: DataFrame, vocab: DataFrame, by: Sequence[str] =
 def build_tokens(token_counts: DataFrame, classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The token table: each observed pair's count and smoothed log likelihood.
 
-    The class table is one row per class; adaptive execution broadcasts it once
-    its real size is known and falls back to a shuffle join when it is large.
+    The class table, one row per class and model, is broadcast: a shuffle on label
+    would send each class's tokens to one task.
     """
     keys = list(by)
     denominators = classes.select(
         *keys, "label", (F.col("n_tokens") + F.col("vocab_size")).alias("_denominator")
     )
-    return token_counts.join(denominators, [*keys, "label"]).select(
+    return token_counts.join(F.broadcast(denominators), [*keys, "label"]).select(
         *keys,
         "label",
         "token",
@@ -152,9 +149,8 @@ def model_from_counts(
     """The model of exact token counts ``(by..., label, token, n)`` and document counts
     ``(by..., label, n_docs)`` of the same corpus; a class without tokens has T(c) = 0.
 
-    With ``materialize`` the class table is checkpointed first and, once its row
-    count proves it small, broadcast into the join that builds the token table,
-    which is then checkpointed partitioned by token.
+    With ``materialize`` the class table is checkpointed first, and then the token
+    table built from it, partitioned by token.
     """
     keys = list(by)
     totals = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n_tokens"))
@@ -169,8 +165,7 @@ def model_from_counts(
 
     ensure_checkpoint_dir(counts.sparkSession)
     classes = classes.checkpoint()
-    small = classes.count() <= MAX_BROADCAST_CLASS_ROWS
-    tokens = build_tokens(counts, F.broadcast(classes) if small else classes, keys)
+    tokens = build_tokens(counts, classes, keys)
     return NaiveBayesModel(classes, by_token(tokens, keys).checkpoint(), tuple(keys))
 
 

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.functions.text import positioned_token_rows, token_rows
 
-# Largest class table attached to every document by broadcast; larger ones are
-# joined without the hint and left to the planner.
-MAX_BROADCAST_CLASSES = 200_000
-# Most frequent training tokens joined by broadcast rather than by a shuffle on
-# token, and the most model rows (hot tokens x classes) such a broadcast may carry.
-HOT_TOKENS = 1024
-MAX_BROADCAST_WEIGHTS = 2_000_000
+# Every token's model rows are copied this many times and its document rows dealt over the
+# copies, so that a token held by most documents is joined by as many tasks.
+SALTS = 8
+# Log weights are summed as decimals: unlike sums of doubles these do not depend on the order of
+# rows, so classes with equal counts get equal scores.
+WEIGHT, COUNT = "decimal(17,15)", "decimal(12,0)"
+# Scores closer than this many decimals count as equal when classes are ranked.
+RANK_DECIMALS = 9
 
 
 def _shared_keys(model: NaiveBayesModel, docs: DataFrame) -> list[str]:
@@ -36,105 +37,82 @@ def _shared_keys(model: NaiveBayesModel, docs: DataFrame) -> list[str]:
     return [k for k in model.by if k in docs.columns]
 
 
-def attach_classes(
-    docs: DataFrame, model: NaiveBayesModel, shared: Sequence[str], n_classes: int | None = None
-) -> DataFrame:
-    """Pair every document row with every class of its model.
-
-    With shared keys this is an equi-join; otherwise every document meets every
-    class, and the class table is broadcast only after its size is checked.
-    """
-    classes = model.classes
-    if shared:
-        return docs.join(classes, list(shared))
-    if n_classes is None:
-        n_classes = classes.count()
-    if n_classes <= MAX_BROADCAST_CLASSES:
-        classes = F.broadcast(classes)
-    return docs.crossJoin(classes)
+def attach_classes(rows: DataFrame, model: NaiveBayesModel, shared: Sequence[str]) -> DataFrame:
+    """Pair every row with every class of its model.  The class table, one row per class and
+    model, is broadcast."""
+    classes = F.broadcast(model.classes)
+    return rows.join(classes, list(shared)) if shared else rows.crossJoin(classes)
 
 
 def token_frequencies(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys..., token, tf): each document's distinct tokens with their counts, combined map-side."""
+    """(keys..., n_doc_tokens, token, tf): each document's distinct tokens with their counts."""
+    sized = docs.withColumn("n_doc_tokens", F.size("tokens"))
+    return token_rows(sized, *keys, "n_doc_tokens").groupBy(*keys, "n_doc_tokens", "token").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def join_on_token(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join document rows with a model table on ``keys`` (token included), dealt over the salts."""
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def shared_token_sums(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
+    """(model keys..., doc_id, n_doc_tokens, label, sparse) for the classes that share a token with
+    the document: the sum over its tokens of tf * ln(1 + n)."""
+    shared = _shared_keys(model, docs)
+    weights = model.tokens.select(*model.by, "label", "token", F.log1p("n").cast(WEIGHT).alias("w"))
     return (
-        token_rows(docs, *keys)
-        .groupBy(*keys, "token")
-        .agg(F.count(F.lit(1)).alias("tf"))
+        join_on_token(token_frequencies(docs, [*shared, "doc_id"]), weights, [*shared, "token"])
+        .groupBy(*model.by, "doc_id", "n_doc_tokens", "label")
+        .agg(F.sum(F.col("tf").cast(COUNT) * F.col("w")).cast("double").alias("sparse"))
     )
 
 
-def hot_tokens(model: NaiveBayesModel, k: int = HOT_TOKENS) -> DataFrame:
-    """The k most frequent training tokens: a table of at most k rows."""
-    totals = model.tokens.groupBy("token").agg(F.sum("n").alias("_total"))
-    return totals.orderBy(F.desc("_total"), F.asc("token")).limit(k).select("token")
+def _dense() -> F.Column:
+    """The score of a class that shares no token with a document; it depends only on the length."""
+    return F.col("log_prior") + F.col("n_doc_tokens") * F.col("log_unseen")
 
 
-def join_token_weights(
-    tf: DataFrame, weights: DataFrame, keys: list[str], hot: DataFrame | None, how: str = "inner"
-) -> DataFrame:
-    """Join of document token rows with model weights on ``keys`` (token included), inner or left.
-
-    Token frequencies are Zipf-like: a few tokens occur in most documents, so
-    hashing on token would send their rows to a handful of tasks.  The ``hot``
-    tokens (a table of bounded size) are therefore joined by broadcasting their
-    model rows, and only the remaining tokens go through the shuffle join, where
-    no key holds more rows than the least frequent hot token.
-    """
-    if hot is None:
-        return tf.join(weights, keys, how)
-    hot = F.broadcast(hot)
-    hot_weights = weights.join(hot, "token", "left_semi")
-    cold_weights = weights.join(hot, "token", "left_anti")
-    hot_part = tf.join(hot, "token", "left_semi").join(F.broadcast(hot_weights), keys, how)
-    cold_part = tf.join(hot, "token", "left_anti").join(cold_weights, keys, how)
-    return hot_part.unionByName(cold_part)
-
-
-def _hot_split(model: NaiveBayesModel, n_classes: int, doc_tokens: DataFrame) -> DataFrame | None:
-    """Tokens for the broadcast side of the split join: the most frequent in training and the
-    ones held by most of the documents being scored (a token unknown to the model can be hot
-    there too).  None when their model rows would be too many to broadcast."""
-    if n_classes * 2 * HOT_TOKENS > MAX_BROADCAST_WEIGHTS:
-        return None
-    in_docs = (
-        doc_tokens.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("_docs"))
-        .orderBy(F.desc("_docs"), F.asc("token"))
-        .limit(HOT_TOKENS)
-        .select("token")
-    )
-    return hot_tokens(model).unionByName(in_docs).distinct().checkpoint()
+def document_lengths(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys..., n_doc_tokens) of the documents with at least one token."""
+    return docs.select(*keys, F.size("tokens").alias("n_doc_tokens")).where(F.col("n_doc_tokens") > 0)
 
 
 def document_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (model keys..., doc_id, class) for documents with at least one token."""
     shared = _shared_keys(model, docs)
-    doc_keys = [*shared, "doc_id"]
-    out_keys = [*model.by, "doc_id"]
-    n_classes = model.classes.count()
-    tf = token_frequencies(docs, doc_keys)
-    weights = model.tokens.select(*model.by, "label", "token", F.log1p("n").alias("w"))
-    sparse = (
-        join_token_weights(tf, weights, [*shared, "token"], _hot_split(model, n_classes, tf))
-        .groupBy(*out_keys, "label")
-        .agg(F.sum(F.col("tf") * F.col("w")).alias("sparse"))
-    )
-    lengths = docs.select(*doc_keys, F.size("tokens").alias("n_doc_tokens")).where(
-        F.col("n_doc_tokens") > 0
-    )
-    dense = attach_classes(lengths, model, shared, n_classes).select(
-        *out_keys,
-        "label",
-        (F.col("log_prior") + F.col("n_doc_tokens") * F.col("log_unseen")).alias("dense"),
-    )
-    return dense.join(sparse, [*out_keys, "label"], "left").select(
-        *out_keys, "label", (F.col("dense") + F.coalesce("sparse", F.lit(0.0))).alias("score")
+    keys = [*model.by, "doc_id", "label"]
+    dense = attach_classes(document_lengths(docs, [*shared, "doc_id"]), model, shared).select(*keys, _dense().alias("dense"))
+    return dense.join(shared_token_sums(model, docs).drop("n_doc_tokens"), keys, "left").select(
+        *keys, (F.col("dense") + F.coalesce("sparse", F.lit(0.0))).alias("score")
     )
 
 
+def best_classes(model: NaiveBayesModel, docs: DataFrame, k: int) -> DataFrame:
+    """The k best classes of every document, without pairing documents with all classes.
+
+    Classes that share no token with a document rank alike for all documents of its length, so
+    the k best are found once per length.  A class that does share tokens may be among them
+    too: its full score is higher than the one by length, and the higher one counts.
+    """
+    shared = _shared_keys(model, docs)
+    keys = [*model.by, "doc_id"]
+    lengths = document_lengths(docs, [*shared, "doc_id"])
+    by_length = attach_classes(lengths.select(*shared, "n_doc_tokens").distinct(), model, shared)
+    by_length = by_length.select(*model.by, "n_doc_tokens", "label", _dense().alias("score"))
+    by_length = rank_classes(by_length, [*model.by, "n_doc_tokens"], k).drop("rank")
+    unshared = lengths.join(by_length, [*shared, "n_doc_tokens"]).select(*keys, "label", "score")
+    classes = F.broadcast(model.classes.select(*model.by, "label", "log_prior", "log_unseen"))
+    sharing = shared_token_sums(model, docs).join(classes, [*model.by, "label"])
+    sharing = sharing.select(*keys, "label", (_dense() + F.col("sparse")).alias("score"))
+    scores = sharing.unionByName(unshared).groupBy(*keys, "label").agg(F.max("score").alias("score"))
+    return rank_classes(scores, keys, k)
+
+
 def rank_classes(scores: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """The k best classes per document: score descending, equal scores by label in code-point order."""
-    order = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("score"), F.asc("label"))
+    order = Window.partitionBy(*keys).orderBy(F.round("score", RANK_DECIMALS).desc_nulls_last(), F.asc("label"))
     return (
         scores.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
@@ -145,26 +123,26 @@ def rank_classes(scores: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 def predict(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """(model keys..., doc_id, prediction) for every document with at least one token."""
     keys = [*model.by, "doc_id"]
-    best = rank_classes(document_scores(model, docs), keys, 1)
+    best = best_classes(model, docs, 1)
     return best.select(*keys, F.col("label").alias("prediction"))
 
 
 def predict_with_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """Predictions together with the best score."""
     keys = [*model.by, "doc_id"]
-    best = rank_classes(document_scores(model, docs), keys, 1)
+    best = best_classes(model, docs, 1)
     return best.select(*keys, F.col("label").alias("prediction"), "score")
 
 
 def top_k_classes(model: NaiveBayesModel, docs: DataFrame, k: int = 3) -> DataFrame:
     keys = [*model.by, "doc_id"]
-    return rank_classes(document_scores(model, docs), keys, k).select(*keys, "rank", "label", "score")
+    return best_classes(model, docs, k).select(*keys, "rank", "label", "score")
 
 
 def prediction_margin(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """The best class, the runner-up and how far the best score leads (NULL with one class)."""
     keys = [*model.by, "doc_id"]
-    top2 = rank_classes(document_scores(model, docs), keys, 2)
+    top2 = best_classes(model, docs, 2)
     return top2.groupBy(*keys).agg(
         F.max(F.when(F.col("rank") == 1, F.col("label"))).alias("prediction"),
         F.max(F.when(F.col("rank") == 2, F.col("label"))).alias("runner_up"),
@@ -191,35 +169,33 @@ def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (token occurrence, class): the stored log likelihood, else the class's unseen value."""
     shared = _shared_keys(model, docs)
     occurrences = positioned_token_rows(docs, *shared, "doc_id")
-    n_classes = model.classes.count()
-    paired = attach_classes(occurrences, model, shared, n_classes).select(
-        *model.by, "doc_id", "pos", "token", "label", "log_unseen"
-    )
-    observed = model.tokens.select(*model.by, "label", "token", F.col("log_lik").alias("_observed"))
-    joined = join_token_weights(
-        paired, observed, [*model.by, "label", "token"], _hot_split(model, n_classes, occurrences), "left"
+    # One row per token: occurrences are joined before they are expanded to the classes.
+    observed = model.tokens.groupBy(*model.by, "token").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "log_lik"))).alias("_observed")
     )
-    return joined.select(
+    if shared == list(model.by):
+        paired = attach_classes(join_on_token(occurrences, observed, [*shared, "token"], "left"), model, shared)
+    else:
+        paired = join_on_token(attach_classes(occurrences, model, shared), observed, [*model.by, "token"], "left")
+    return paired.select(
         *model.by,
         "doc_id",
         "pos",
         "token",
         "label",
-        F.coalesce("_observed", "log_unseen").alias("log_lik"),
+        F.coalesce(F.try_element_at("_observed", F.col("label")), F.col("log_unseen")).alias("log_lik"),
     )
 
 
-def score_gap(scores: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``labelled`` (keys..., label, prediction) with ``gap``: the predicted class's score
-    minus the true label's score, NULL when the true label is not a trained class."""
-    per_class = scores.select(*keys, F.col("label").alias("_class"), "score")
+def disagreements(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
+    """(doc_id, label, prediction, gap) of documents whose best class is not their label: ``gap`` is
+    the best score minus the label's, NULL when the label is not a trained class."""
+    scores = document_scores(model, docs).withColumnRenamed("label", "_class")
+    rank = F.struct((-F.round("score", RANK_DECIMALS)).alias("order"), "_class", "score")
     return (
-        labelled.join(per_class, list(keys))
-        .groupBy(*keys, "label", "prediction")
-        .agg(
-            (
-                F.max(F.when(F.col("_class") == F.col("prediction"), F.col("score")))
-                - F.max(F.when(F.col("_class") == F.col("label"), F.col("score")))
-            ).alias("gap")
-        )
+        scores.join(docs.select("doc_id", "label"), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min(rank).alias("best"), F.max(F.when(F.col("_class") == F.col("label"), F.col("score"))).alias("own"))
+        .where(F.col("best._class") != F.col("label"))
+        .select("doc_id", "label", F.col("best._class").alias("prediction"), (F.col("best.score") - F.col("own")).alias("gap"))
     )

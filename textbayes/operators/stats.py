@@ -75,13 +75,14 @@ def token_document_frequency(docs: DataFrame, by: Sequence[str] = ()) -> DataFra
     return per_doc.groupBy(*_keys(by), "label", "token").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def approx_vocabulary_size(docs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(docs: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """HyperLogLog estimates of distinct tokens per class, and over all classes (label NULL).
 
     One pass, one shuffle of fixed-size sketches: the per-class and overall
     estimates come from a single rollup.
     """
-    occurrences = token_occurrences(docs)
+    # A class without any token keeps a row with a NULL token, which counts as none.
+    occurrences = docs.select("label", F.explode_outer("tokens").alias("token"))
     return (
         occurrences.rollup("label")
         .agg(F.approx_count_distinct("token", relative_sd).cast("double").alias("estimate"))

@@ -30,7 +30,8 @@ def _requests(run_requests: DataFrame) -> DataFrame:
 
 
 def run_status(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """(run_id, status): 'failed' for an empty listed directory or a claimed output folder."""
+    """(run_id, status): 'failed' for an empty listed directory, training documents without any
+    token or a claimed output folder."""
     listed = requests.select(
         KEY, F.explode(F.array_union(F.array_distinct("train_dirs"), F.array_distinct("test_dirs"))).alias("dir")
     )
@@ -40,15 +41,25 @@ def run_status(requests: DataFrame, docs: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(F.count_if(F.col("_filled").isNull()).alias("_empty"))
     )
+    with_tokens = docs.where(F.size("tokens") > 0).select("dir").distinct()
+    trainable = (
+        requests.select(KEY, F.explode(F.array_distinct("train_dirs")).alias("dir"))
+        .join(with_tokens, "dir")
+        .select(KEY, F.lit(True).alias("_trainable"))
+        .distinct()
+    )
     claim = Window.partitionBy("output_dir").orderBy("submitted_at", KEY)
     claimed = requests.select(KEY, (F.row_number().over(claim) > 1).alias("_claimed"))
     return (
         requests.select(KEY)
         .join(empty_dirs, KEY, "left")
+        .join(trainable, KEY, "left")
         .join(claimed, KEY)
         .select(
             KEY,
-            F.when((F.coalesce("_empty", F.lit(0)) > 0) | F.col("_claimed"), F.lit("failed"))
+            F.when(
+                (F.coalesce("_empty", F.lit(0)) > 0) | F.col("_trainable").isNull() | F.col("_claimed"), F.lit("failed")
+            )
             .otherwise(F.lit("done"))
             .alias("status"),
         )
@@ -119,21 +130,21 @@ def batch_report(run_requests: DataFrame, news: DataFrame) -> tuple[DataFrame, D
 
 
 def run_batch(run_requests: DataFrame, news: DataFrame, output_root: str) -> DataFrame:
-    """Run every request and write, under ``output_root``, each done run's predictions and the
-    report, partitioned by the run's output folder; fails if ``output_root`` exists, so no earlier
+    """Run every request and write, under ``output_root``, each done run's predictions and
+    metrics, partitioned by the run's output folder; fails if ``output_root`` exists, so no earlier
     output is overwritten.  The report is computed from the written predictions, so scoring runs
-    once.  Returns the report as written."""
+    once.  Returns the report on all runs, failed ones included."""
     spark = news.sparkSession
     status, done, preds, n_train, n_test = _runs(run_requests, news)
     preds.join(done.select(KEY, "output_dir"), KEY).write.mode("errorifexists").partitionBy("output_dir").parquet(
         f"{output_root}/predictions"
     )
     written = spark.read.parquet(f"{output_root}/predictions").select(KEY, "doc_id", "label", "prediction")
-    report = _report(status, done, written, n_train, n_test)
-    report.join(_requests(run_requests).select(KEY, "output_dir"), KEY).write.mode("errorifexists").partitionBy(
+    report = _report(status, done, written, n_train, n_test).checkpoint()
+    report.join(done.select(KEY, "output_dir"), KEY).write.mode("errorifexists").partitionBy(
         "output_dir"
     ).parquet(f"{output_root}/metrics")
-    return spark.read.parquet(f"{output_root}/metrics").select(KEY, "status", "n_train", "n_test", "accuracy", "f1")
+    return report
 
 
 def batch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,27 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textbayes.operators.model import NaiveBayesModel, fit
-from textbayes.session import read_table, spread, table_version
+from textbayes.session import read_table
 from textbayes.sources.news_table import scan_documents, split_documents
 
 # Class scored as positive when a job is not told otherwise: the largest class of the corpus.
 DEFAULT_POSITIVE = "VALM"
 
 
-_SPREAD_TABLES: dict[tuple, DataFrame] = {}
-
-
 def news_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listed-file table, spread over the task slots once per session and table version.
-
-    A spread copy is reused while the table's file keeps its length and
-    modification time, so the jobs of one session read a single-split table once.
-    """
-    table = read_table(spark, tables_dir, "news_docs")
-    key = (spark.sparkContext.applicationId, *table_version(spark, tables_dir, "news_docs"))
-    if key not in _SPREAD_TABLES:
-        _SPREAD_TABLES[key] = spread(table)
-    return _SPREAD_TABLES[key]
+    """The listed-file table."""
+    return read_table(spark, tables_dir, "news_docs")
 
 
 def documents(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:

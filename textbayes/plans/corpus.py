@@ -42,13 +42,13 @@ def ingest(news: DataFrame, catalog: DataFrame, corpus_path: str, quarantine_pat
     rows = news_table.corpus_rows(news)
     quarantined = news_table.quarantined_rows(news)
     if path_exists(spark, corpus_path):
-        rows = rows.join(spark.read.parquet(corpus_path).select("doc_id"), "doc_id", "left_anti")
+        rows = rows.join(spark.read.schema("doc_id string").parquet(corpus_path), "doc_id", "left_anti")
     if path_exists(spark, quarantine_path):
-        quarantined = quarantined.join(spark.read.parquet(quarantine_path).select("doc_path"), "doc_path", "left_anti")
+        quarantined = quarantined.join(spark.read.schema("doc_path string").parquet(quarantine_path), "doc_path", "left_anti")
     rows.write.mode("append").parquet(corpus_path)
     quarantined.write.mode("append").parquet(quarantine_path)
-    if not path_exists(spark, report_path):
-        news_table.corpus_issues(news, catalog).write.mode("errorifexists").parquet(report_path)
+    if not path_exists(spark, f"{report_path}/_SUCCESS"):
+        news_table.corpus_issues(news, catalog).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(corpus_path)
 
 

@@ -100,22 +100,13 @@ def low_confidence_documents(spark: SparkSession, tables_dir: str, threshold: fl
 
 
 def misclassified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = holdout_model(spark, tables_dir)
-    docs = test_docs(spark, tables_dir)
-    scores = scoring.document_scores(model, docs)
-    best = scoring.rank_classes(scores, ["doc_id"], 1).select("doc_id", F.col("label").alias("prediction"))
-    wrong = docs.select("doc_id", "label").join(best, "doc_id").where(F.col("prediction") != F.col("label"))
-    return scoring.score_gap(scores, wrong, ["doc_id"]).select("doc_id", "label", "prediction", "gap")
+    """Test documents whose predicted class differs from their directory."""
+    return scoring.disagreements(holdout_model(spark, tables_dir), test_docs(spark, tables_dir))
 
 
 def suspect_training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training documents whose best class under the full model differs from their directory."""
-    model = holdout_model(spark, tables_dir)
-    docs = train_docs(spark, tables_dir)
-    scores = scoring.document_scores(model, docs)
-    best = scoring.rank_classes(scores, ["doc_id"], 1).select("doc_id", F.col("label").alias("prediction"))
-    suspect = docs.select("doc_id", "label").join(best, "doc_id").where(F.col("prediction") != F.col("label"))
-    return scoring.score_gap(scores, suspect, ["doc_id"]).select("doc_id", "label", "prediction", "gap")
+    return scoring.disagreements(holdout_model(spark, tables_dir), train_docs(spark, tables_dir))
 
 
 def train_active_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +121,15 @@ def oov_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.oov_rates(test_docs(spark, tables_dir), stats.vocabulary(train_docs(spark, tables_dir)))
 
 
+def per_class_oov_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each class's test token occurrences that training never saw."""
+    docs = test_docs(spark, tables_dir)
+    rates = stats.oov_rates(docs, stats.vocabulary(train_docs(spark, tables_dir)))
+    per_class = docs.select("doc_id", "label").join(rates, "doc_id").groupBy("label")
+    sums = per_class.agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_oov").alias("n_oov"))
+    return sums.withColumn("oov_rate", F.try_divide("n_oov", "n_tokens"))
+
+
 def oov_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.oov_token_counts(test_docs(spark, tables_dir), stats.vocabulary(train_docs(spark, tables_dir)))
 
@@ -170,10 +170,3 @@ def cross_validate_k_fold(spark: SparkSession, tables_dir: str, folds: int = FOL
         F.coalesce("n_correct", F.lit(0)).alias("n_correct"),
         "accuracy",
     )
-
-
-def original_run_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hold-out run with the original pipeline's arithmetic, reader and tie order."""
-    from textbayes.operators.replay import replay_predict
-
-    return replay_predict(train_docs(spark, tables_dir), test_docs(spark, tables_dir))

@@ -233,6 +233,12 @@ oov AS (
 SELECT t.doc_id, len(t.tokens)::BIGINT AS n_tokens, coalesce(o.n_oov, 0)::BIGINT AS n_oov,
        CASE WHEN len(t.tokens) > 0 THEN coalesce(o.n_oov, 0) / len(t.tokens) END AS oov_rate
 FROM test t LEFT JOIN oov o USING (doc_id)"""
+PER_CLASS_OOV_RATES_SQL = MODEL + """,
+test_occ AS (SELECT label, unnest(tokens) AS token FROM test),
+oov AS (SELECT label, count(*) AS n_oov FROM test_occ WHERE token NOT IN (SELECT token FROM occ) GROUP BY label)
+SELECT t.label, sum(len(t.tokens))::BIGINT AS n_tokens, coalesce(any_value(o.n_oov), 0)::BIGINT AS n_oov,
+       CASE WHEN sum(len(t.tokens)) > 0 THEN coalesce(any_value(o.n_oov), 0) / sum(len(t.tokens)) END AS oov_rate
+FROM test t LEFT JOIN oov o USING (label) GROUP BY t.label"""
 OOV_TOKEN_COUNTS_SQL = MODEL + """,
 test_occ AS (SELECT doc_id, unnest(tokens) AS token FROM test)
 SELECT token, count(*)::BIGINT AS n, count(DISTINCT doc_id)::BIGINT AS n_docs FROM test_occ

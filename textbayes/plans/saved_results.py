@@ -77,13 +77,14 @@ def predict_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_counts(store: str, batch_id: str, rows: DataFrame) -> None:
     """Add one batch of counts to a stored table, once.
 
-    The store keeps each batch in its own folder ``batch=<id>``; a batch already
-    present is not written again, so rerunning the same batch changes nothing.
+    The store keeps each batch in its own folder ``batch=<id>``.  A batch that committed
+    is not written again, so rerunning it changes nothing; what a stopped write left
+    is replaced.
     """
     spark = rows.sparkSession
     target = f"{store}/batch={batch_id}"
-    if not path_exists(spark, target):
-        rows.write.mode("errorifexists").parquet(target)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(target)
 
 
 def merged_counts(spark: SparkSession, store: str, keys: list[str], value: str) -> DataFrame:
@@ -126,8 +127,9 @@ def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = saved.saved_predictions(_lines(spark, tables_dir)).select(
         "run", "doc_key", F.col("prediction").alias("saved_prediction")
     ).distinct()
-    new = holdout_predictions(spark, tables_dir).select(
-        doc_key(F.col("doc_id")).alias("doc_key"), F.col("prediction").alias("new_prediction")
+    # Files of one 'LABEL/name' under different roots are one key; the first path speaks for it.
+    new = holdout_predictions(spark, tables_dir).groupBy(doc_key(F.col("doc_id")).alias("doc_key")).agg(
+        F.min_by("prediction", "doc_id").alias("new_prediction")
     )
     return old.join(new, "doc_key").select(
         "run",
@@ -152,7 +154,7 @@ def predict_new(news: DataFrame, result_lines: DataFrame, table: str) -> DataFra
     model = nb.fit(split_documents(docs, "train"), materialize=True)
     covered = saved.saved_predictions(result_lines).select("doc_key").distinct()
     if path_exists(spark, table):
-        covered = covered.unionByName(spark.read.parquet(table).select("doc_key")).distinct()
+        covered = covered.unionByName(spark.read.schema("doc_key string").parquet(table)).distinct()
     test = split_documents(docs, "test").withColumn("doc_key", doc_key(F.col("doc_id")))
     todo = test.join(covered, "doc_key", "left_anti")
     preds = labelled_predictions(model, todo).join(test.select("doc_id", "doc_key"), "doc_id")

@@ -32,32 +32,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    """(path, total length, latest modification time) of a table's files."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    summary = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    return (str(path), int(summary.getLength()), int(status.getModificationTime()))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over all task slots when its files give fewer splits than there are slots.
-
-    A table stored as one large row group is read by a single task; spreading
-    it once, before per-row work such as tokenising, lets every slot share that
-    work.  Tables that already arrive in enough splits (any large table stored
-    as many files or row groups) are left as they are.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # The spread copy is checkpointed, so the single-task read happens once however many
-        # times a job scans the table.
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.repartition(slots).checkpoint()
-    return df
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     found = spark.conf.get("spark.checkpoint.dir", None)

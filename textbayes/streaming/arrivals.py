@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textbayes.functions.times import utc_hour_start
 from textbayes.operators import scoring
 from textbayes.operators.model import NaiveBayesModel
-from textbayes.session import path_exists, spread
+from textbayes.session import path_exists
 from textbayes.sources import news_table
 
 NEWS_SCHEMA = "doc_path string, modified_at timestamp, n_bytes bigint, content string"
@@ -76,16 +76,17 @@ def start_ingest(
 
 
 def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<table>/batch_id=<id>`` unless that batch already committed."""
+    """Write one micro-batch's rows to ``<table>/batch_id=<id>`` unless that batch already committed;
+    what a stopped attempt left there is replaced."""
     target = f"{table}/batch_id={batch_id}"
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(target)
+    df.write.mode("overwrite").parquet(target)
 
 
 def classify_batch(model: NaiveBayesModel, arrivals: DataFrame) -> DataFrame:
     """(doc_id, modified_at, prediction) for the arriving test documents with at least one token."""
-    docs = news_table.split_documents(news_table.scan_documents(spread(arrivals), "modified_at"), "test")
+    docs = news_table.split_documents(news_table.scan_documents(arrivals, "modified_at"), "test")
     preds = scoring.predict(model, docs)
     return docs.select("doc_id", "modified_at").join(preds, "doc_id")
 
