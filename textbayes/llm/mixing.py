@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textbayes.llm.running import with_total_before
+from textbayes.llm.running import with_group_values, with_total_before
 
 MOST_COPIES = 3
 # A document is long if it holds more than this part of its source's words: at most 200 are.
@@ -58,9 +58,9 @@ def draw_copies(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     )
     wanted = F.coalesce(F.col("_wanted"), F.lit(0.0))
     totals = rows.groupBy("number").agg(F.sum("_share").alias("_wanted"))
+    rows = with_total_before(rows, "number", "_bucket", ["_rank", key], "size", "_before")
     return (
-        with_total_before(rows, "number", "_bucket", ["_rank", key], "size", "_before")
-        .join(totals, "number")
+        with_group_values(rows, totals, ["number"], key)
         .withColumn("copies", (certain + F.when(F.col("_before") + F.col("size") / 2 <= wanted, 1).otherwise(0)).cast("int"))
         .drop("_rank", "_bucket", "_share", "_before", "_wanted")
     )
@@ -74,7 +74,10 @@ def mix(sizes: DataFrame, key: str, weights: list[int], most: int = MOST_COPIES)
     Choices follow from key and size alone, so reruns agree.  An empty document adds no words
     either way.  A source of few documents can miss its target by half of the smallest.
     """
-    rows = sizes.join(source_targets(sizes, weights, most).withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    # A null source is a source like any other: it is joined by its text and whether it has one.
+    name = {"_name": F.coalesce("source", F.lit("")), "_named": F.isnotnull("source")}
+    targets = source_targets(sizes, weights, most).withColumns(name).drop("source")
+    rows = with_group_values(sizes.withColumns(name), targets, list(name), key).drop(*name)
     is_long = F.col("size") > F.col("source_size") * LONG_PART
     long_rows = draw_copies(rows.filter(is_long).withColumn("expected", F.col("target") / F.col("source_size")), key, 1)
     taken = long_rows.groupBy("number").agg(
@@ -85,7 +88,7 @@ def mix(sizes: DataFrame, key: str, weights: list[int], most: int = MOST_COPIES)
         return F.coalesce(F.col(name), F.lit(0))
 
     rest = F.try_divide(F.col("target") - known("_taken"), F.col("source_size") - known("_long_size"))
-    short_rows = rows.filter(~is_long).join(taken, "number", "left")
+    short_rows = with_group_values(rows.filter(~is_long), taken, ["number"], key, "left")
     short_rows = short_rows.withColumn("expected", F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rest)))
     short_rows = draw_copies(short_rows.withColumn("expected", F.coalesce("expected", F.lit(0.0))), key, BUCKETS)
     columns = [key, "source", "size", "source_size", "target", "copies"]

@@ -1,4 +1,4 @@
-"""Running totals over groups of any size, without sorting a whole group in one task."""
+"""Running totals and group values for groups of any size, without a whole group in one task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SALTS = 64
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, on: list[str], key: str, how: str = "inner") -> DataFrame:
+    """Join ``groups``, a table of one row per group, to ``rows``.
+
+    Each of its rows is copied once per salt and the rows of a group are dealt over the copies
+    by ``key``, so that a group with a large share of all rows is joined by many tasks.
+    """
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), key), F.lit(SALTS)).cast("int"))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def with_total_before(rows: DataFrame, group: str, bucket: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add, for each row, the sum of ``value`` over the rows that precede it in its group.
 
@@ -19,6 +33,8 @@ def with_total_before(rows: DataFrame, group: str, bucket: str, order: list[str]
         .agg(F.sum(value).alias("_sum"))
         .select(group, bucket, F.sum("_sum").over(earlier.partitionBy(group).orderBy(bucket)).alias("_start"))
     )
+    # Rows that arrive dealt by their group alone would stay so: a large group in one task.
+    rows = rows.repartition(group, bucket)
     inside = F.sum(value).over(earlier.partitionBy(group, bucket).orderBy(*order))
     return (
         rows.join(starts, [group, bucket])
