@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
@@ -161,10 +163,14 @@ def encode_text(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encode_one = coder(model).encode
-        return pa.array((encode_one(x or "") for x in texts.to_pylist()), pa.list_(pa.int32()))
+        encode_one, ids, ends = coder(model).encode, array("i"), [0]
+        for one in texts:
+            ids.extend(encode_one(one.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
 
-    return encode(text)
+    # Else Spark would encode again for every use of the column.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, model: bytes) -> Column:
@@ -176,6 +182,6 @@ def decode_ids(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decode_one = coder(model).decode
-        return pa.array((None if x is None else decode_one(x) for x in lists.to_pylist()), pa.string())
+        return pa.array((decode_one(one.values.to_pylist()) if one.is_valid else None for one in lists), pa.string())
 
     return decode(ids)
