@@ -5,7 +5,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from textbayes.llm.pieces import SPACE, PieceCoder, decode_ids, encode_text, read_model
+from textbayes.llm import pieces
+from textbayes.llm.pieces import SPACE, PieceCoder, decode_ids, encode_and_restore, encode_text, read_model
 from textbayes.llm.token_counts import TokenCounter, count_tokens
 
 MODEL = read_model("piece_bpe_32k.model")
@@ -16,9 +17,9 @@ ODD_TEXTS = ["", " ", "   ", "a", "a  b ", "\n\n x", "a▁b", "</s> <0x0A>", "\x
 def texts():
     """Odd texts and random runs of pieces and characters."""
     dice = random.Random(7)
-    pieces = [text.replace(SPACE, " ") for text in PieceCoder(MODEL).table.ids]
+    known = [text.replace(SPACE, " ") for text in PieceCoder(MODEL).table.ids]
     alphabet = " \n\t\rabcthe=-*é日😀"
-    runs = ["".join(dice.choices(pieces, k=dice.randrange(60))) for _ in range(300)]
+    runs = ["".join(dice.choices(known, k=dice.randrange(60))) for _ in range(300)]
     return ODD_TEXTS + runs + ["".join(dice.choices(alphabet, k=dice.randrange(200))) for _ in range(300)]
 
 
@@ -44,5 +45,21 @@ def test_columns_handle_null_and_empty_tables(spark):
     assert rows.filter("id > 3").select(count_tokens(F.col("text"), MODEL)).collect() == []
 
 
+def test_both_ways_in_one_pass(spark, texts):
+    library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
+    rows = spark.createDataFrame([(None,), *((text,) for text in texts)], "text string")
+    found = rows.select("text", encode_and_restore(F.col("text"), MODEL).alias("coded")).collect()
+    assert len(found) == len(texts) + 1
+    assert all(row.coded.restored and row.coded.piece_ids == library.encode(row.text or "") for row in found)
+
+
+def test_forgetting_does_not_change_ids(texts, monkeypatch):
+    coder = PieceCoder(MODEL)
+    expected = [coder.encode(text) for text in texts[:100]]
+    monkeypatch.setattr(pieces, "MEMO_SIZE", 3)
+    forgetful = PieceCoder(MODEL)
+    assert [forgetful.encode(text) for text in texts[:100]] == expected
+
+
 def test_model_folder_can_be_named():
     assert read_model("piece_bpe_32k.model", os.environ["TOKENIZER_DIR"]) == MODEL

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.llm import mixing, nearest, quality, shards, simhash, suffix_tree, url_rules, warc
-from textbayes.llm.pieces import decode_ids, encode_text, read_model
+from textbayes.llm.pieces import encode_and_restore, read_model
 from textbayes.llm.token_counts import count_tokens
 from textbayes.llm.words import word_count
 from textbayes.session import ensure_checkpoint_dir, new_job_folder, read_table
@@ -71,15 +71,9 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    model = read_model(PIECE_MODEL)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("piece_ids", encode_text(F.col("text"), model))
-    return docs.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").alias("n_pieces"),
-        (decode_ids(F.col("piece_ids"), model) == F.translate("text", "▁", " ")).alias("restored"),
-    )
+    coded = encode_and_restore(F.col("text"), read_model(PIECE_MODEL))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", coded.alias("coded"))
+    return docs.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.restored")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

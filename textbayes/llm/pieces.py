@@ -13,18 +13,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Entries kept per worker before a memo starts afresh; results do not depend on it.
-MEMO_SIZE = 1 << 19
+# Latest results that a memo keeps at least, and half of those it keeps at most.
+MEMO_SIZE = 1 << 18
 
 
 def read_model(name: str, folder: str | None = None) -> bytes:
@@ -37,16 +36,22 @@ def read_model(name: str, folder: str | None = None) -> bytes:
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument; it starts afresh when it holds MEMO_SIZE entries."""
+    """Results of ``compute`` by argument.
+
+    When full, its entries step back, and those not asked for until it is full again are dropped.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older: dict = {}
 
     def __missing__(self, key):
         if len(self) >= MEMO_SIZE:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.compute(key)
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
         return value
 
 
@@ -97,37 +102,47 @@ def viterbi(table: PieceTable, text: str) -> Iterator[int]:
     A character outside the vocabulary merges with nothing, so that a path through it is
     like one that begins anew.
     """
-    fits, longest = table.fits, table.longest
+    fits, vocabulary, longest, size = table.fits, table.size, table.longest, len(text)
     before = [table.nothing]  # for each boundary, the piece that ends there on its surviving path
-    lengths = [0]  # and that piece's length
-    done, size = 0, len(text)
-    for end in range(1, size + 1):
-        last, length = table.nothing, 1
-        node, start = table.endings, end
-        while start > done:
-            start -= 1
-            node = node.get(text[start])
-            if node is None:
+    begins = [0]  # and the boundary where that piece begins
+    done = 0
+    for end, char in enumerate(text, 1):
+        last, begin, start = table.nothing, end - 1, end - 1
+        node = table.endings.get(char)
+        while node is not None:
+            if None in node and fits[before[start] * vocabulary + node[None]]:
+                last, begin = node[None], start
                 break
-            if None in node and fits[before[start] * table.size + node[None]]:
-                last, length = node[None], end - start
+            if start == done:
                 break
+            start -= 1
+            node = node.get(text[start])
         before.append(last)
-        lengths.append(length)
-        if end == size or end - done == 4 * longest:
-            window = [end] if end == size else range(end - longest + 1, end + 1)
-            common = set.intersection(*(set(path_back(lengths, done, at)) for at in window))
-            path = list(path_back(lengths, done, max(common, default=done)))
-            for at in reversed(path):
-                yield from table.ids_of(text[at - lengths[at] : at])
-            done = path[0] if path else done
+        begins.append(begin)
+        if (end - done) % (4 * longest) == 0 and end < size:
+            paths = (path_back(begins, done, at) for at in range(end - longest + 1, end + 1))
+            shared = max(set.intersection(*map(set, paths)), default=done)
+            yield from ids_on_path(table, text, before, begins, done, shared)
+            done = shared
+    yield from ids_on_path(table, text, before, begins, done, size)
 
 
-def path_back(lengths: list[int], done: int, at: int) -> Iterator[int]:
+def path_back(begins: list[int], done: int, at: int) -> list[int]:
     """The boundaries of a surviving path, from its end to the last one handed out."""
+    path = []
     while at > done:
-        yield at
-        at -= lengths[at]
+        path.append(at)
+        at = begins[at]
+    return path
+
+
+def ids_on_path(table: PieceTable, text: str, before: list[int], begins: list[int], done: int, end: int) -> Iterator[int]:
+    """Ids of the pieces between two boundaries; an unknown character gives those of its bytes."""
+    for at in reversed(path_back(begins, done, end)):
+        if before[at] == table.nothing:
+            yield from table.ids_of(text[at - 1])
+        else:
+            yield before[at]
 
 
 class PieceCoder:
@@ -158,21 +173,50 @@ def coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
+def id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    """An Arrow array of id lists, of which only one at a time is held as Python numbers."""
+    ids, ends = array("i"), [0]
+    for one in lists:
+        ids.extend(one)
+        ends.append(len(ids))
+    values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
 def encode_text(text: Column, model: bytes) -> Column:
     """Piece ids of a text, without begin or end marks; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encode_one, ids, ends = coder(model).encode, array("i"), [0]
-        for one in texts:
-            ids.extend(encode_one(one.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
+        encode_one = coder(model).encode
+        return id_lists(encode_one(one.as_py() or "") for one in texts)
 
     # Else Spark would encode again for every use of the column.
     return encode.asNondeterministic()(text)
 
 
+def encode_and_restore(text: Column, model: bytes) -> Column:
+    """A struct of a text's ``piece_ids`` and whether they decode to it again (``restored``).
+
+    A null text counts as empty.  Both ways run in one pass, so that ids travel only once.
+    """
+
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        both_ways, restored = coder(model), []
+
+        def checked_ids() -> Iterator[list[int]]:
+            for one in texts:
+                text = one.as_py() or ""
+                ids = both_ways.encode(text)
+                restored.append(both_ways.decode(ids) == text.replace(SPACE, " "))
+                yield ids
+
+        return pa.StructArray.from_arrays([id_lists(checked_ids()), pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+    return encode.asNondeterministic()(text)
+
+
 def decode_ids(ids: Column, model: bytes) -> Column:
     """The text of piece ids; a null list gives null.
 
