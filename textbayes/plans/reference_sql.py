@@ -592,3 +592,46 @@ SELECT least(floor(w.posterior * 10), 9) / 10 AS bin, count(*)::BIGINT AS n_docs
        count(*) FILTER (WHERE t.label = w.prediction) / count(*) AS accuracy,
        avg(w.posterior) AS mean_posterior
 FROM win w JOIN test t USING (doc_id) GROUP BY ALL"""
+
+EXPLAIN_PREDICTIONS_SQL = _MARGIN + """,
+token_weights AS (
+  SELECT b.doc_id, m.prediction, m.runner_up, b.token, count(*)::BIGINT AS tf,
+         round(count(*) * any_value(b.log_lik - r.log_lik), 9) AS weight
+  FROM margins m
+  JOIN token_scores b ON b.doc_id = m.doc_id AND b.label = m.prediction
+  JOIN token_scores r ON r.doc_id = m.doc_id AND r.label = m.runner_up AND r.pos = b.pos
+  GROUP BY ALL
+),
+deciding AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, token) AS rank
+  FROM token_weights WHERE weight > 0
+)
+SELECT doc_id, rank::INTEGER AS rank, prediction, runner_up, token, tf, weight FROM deciding WHERE rank <= 10"""
+
+MONTHLY_RETRAINING_BACKTEST_SQL = DOCUMENTS + """,
+dated AS (SELECT *, date_trunc('month', timezone('UTC', modified_at))::DATE AS month FROM documents),
+tested AS (SELECT month, count(*)::BIGINT AS n_test FROM dated WHERE split = 'test' AND month IS NOT NULL GROUP BY month),
+earlier AS (SELECT m.month, d.label, d.tokens FROM tested m JOIN dated d ON d.split = 'train' AND d.month < m.month),
+occurrences AS (SELECT month, label, unnest(tokens) AS token FROM earlier),
+counts AS (SELECT month, label, token, count(*) AS n FROM occurrences GROUP BY ALL),
+sizes AS (SELECT month, count(*)::BIGINT AS n_train FROM earlier GROUP BY month),
+vocab AS (SELECT month, count(DISTINCT token) AS v FROM occurrences GROUP BY month),
+classes AS (
+  SELECT month, label, ln(count(*) / any_value(n_train)) AS log_prior, sum(len(tokens)) + any_value(v) AS denominator
+  FROM earlier JOIN sizes USING (month) JOIN vocab USING (month) GROUP BY month, label
+),
+words AS (SELECT month, doc_id, label AS own, unnest(tokens) AS token FROM dated WHERE split = 'test'),
+scores AS (
+  SELECT w.month, w.doc_id, w.own, c.label, any_value(c.log_prior) + sum(ln((coalesce(n, 0) + 1) / denominator)) AS score
+  FROM words w JOIN classes c USING (month)
+  LEFT JOIN counts k ON k.month = w.month AND k.label = c.label AND k.token = w.token
+  GROUP BY ALL
+),
+best AS (SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, label) = 1),
+results AS (
+  SELECT month, count(*)::BIGINT AS n_predicted, count(*) FILTER (WHERE own = label)::BIGINT AS n_correct
+  FROM best GROUP BY month
+)
+SELECT month, coalesce(n_train, 0) AS n_train, n_test, coalesce(n_predicted, 0) AS n_predicted,
+       coalesce(n_correct, 0) AS n_correct, n_correct / n_predicted AS accuracy
+FROM tested LEFT JOIN sizes USING (month) LEFT JOIN results USING (month)"""
