@@ -5,6 +5,7 @@ import math
 from helpers import docs
 from textbayes.operators import model as nb
 from textbayes.plans.model_review import choose_model, deciding_tokens
+from textbayes.plans.pruning import accuracy_by_vocabulary, token_information
 
 TRAINING = [(1, "A", ["x", "x", "y"]), (2, "B", ["y", "z", "z"])]
 
@@ -44,3 +45,20 @@ def test_the_most_often_correct_model_becomes_current(spark, scratch):
     assert sorted((r.label, r.token) for r in current.tokens.collect()) == right
     good = nb.fit(docs(spark, TRAINING))
     assert choose_model(saved, good, test, f"{scratch}/good").where("is_current").first().run is None
+
+
+def test_information_of_tokens(spark):
+    rows = [(1, "A", ["only", "both", "both"]), (2, "A", ["only", "both"]), (3, "B", ["both"]), (4, "B", ["both", "once"])]
+    found = {r.token: r.information for r in token_information(docs(spark, rows)).collect()}
+    # "only" tells the class for certain; "both" says nothing; "once" singles out one of four.
+    once = math.log(2) / 4 + math.log(4 / 3 * 1 / 2) / 4 + math.log(4 / 3) / 2
+    assert found["both"] == 0 and math.isclose(found["only"], math.log(2), abs_tol=1e-9)
+    assert math.isclose(found["once"], once, abs_tol=1e-9)
+
+
+def test_accuracy_by_vocabulary_writes_the_ranking(spark, scratch):
+    test = docs(spark, [(5, "A", ["x", "y"]), (6, "B", ["z"]), (7, "B", ["y"])])
+    rows = accuracy_by_vocabulary(docs(spark, TRAINING), test, scratch + "/out", [2, 9]).orderBy("size").collect()
+    assert [tuple(r) for r in rows] == [(2, 2, 2, 2, 1.0), (9, 3, 3, 2, 2 / 3)]
+    ranking = spark.read.parquet(scratch + "/out/ranking").collect()
+    assert sorted(r.token for r in ranking) == ["x", "y", "z"]

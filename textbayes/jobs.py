@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import batch, corpus, evaluation, exports, holdout, model_review, saved_results, streams, training
+from textbayes.plans import batch, corpus, evaluation, exports, holdout, model_review, pruning, saved_results, streams, training
 from textbayes.plans import reference_sql as statements
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "explain_predictions": model_review.explain_predictions,
     "monthly_retraining_backtest": model_review.monthly_retraining_backtest,
     "choose_current_model": model_review.choose_current_model,
+    "prune_vocabulary": pruning.prune_vocabulary,
     "confusion_counts": evaluation.confusion_counts,
     "confusion_counts_strict": evaluation.confusion_counts_strict,
     "precision_recall_f1": evaluation.precision_recall_f1,

@@ -635,3 +635,47 @@ results AS (
 SELECT month, coalesce(n_train, 0) AS n_train, n_test, coalesce(n_predicted, 0) AS n_predicted,
        coalesce(n_correct, 0) AS n_correct, n_correct / n_predicted AS accuracy
 FROM tested LEFT JOIN sizes USING (month) LEFT JOIN results USING (month)"""
+
+PRUNE_VOCABULARY_SQL = HOLDOUT + """,
+holding AS (
+  SELECT label, token, count(DISTINCT doc_id) AS n
+  FROM (SELECT doc_id, label, unnest(tokens) AS token FROM train) GROUP BY ALL
+),
+cells AS (
+  SELECT t.token, c.n_docs AS d, coalesce(h.n, 0) AS n, t.holders, total
+  FROM (SELECT token, sum(n) AS holders FROM holding GROUP BY token) t CROSS JOIN cls c CROSS JOIN total
+  LEFT JOIN holding h ON h.token = t.token AND h.label = c.label
+),
+information AS (
+  SELECT token, round(sum(
+    CASE WHEN n > 0 THEN n / total * ln(total * n / (holders * d)) ELSE 0 END
+    + CASE WHEN n < d THEN (d - n) / total * ln(total * (d - n) / ((total - holders) * d)) ELSE 0 END), 12) AS information
+  FROM cells GROUP BY token
+),
+ranking AS (SELECT token, row_number() OVER (ORDER BY information DESC, token) AS rank FROM information),
+sizes AS (SELECT unnest([1000, 10000, 100000])::BIGINT AS size),
+kept AS (SELECT size, token FROM sizes JOIN ranking ON rank <= size),
+n_kept AS (SELECT size, count(*)::BIGINT AS n_kept FROM kept GROUP BY size),
+kept_counts AS (SELECT size, label, token, n FROM counts JOIN kept USING (token)),
+kept_classes AS (
+  SELECT k.size, m.label, m.log_prior, coalesce(sum(c.n), 0) + k.n_kept AS denominator
+  FROM n_kept k CROSS JOIN model_classes m LEFT JOIN kept_counts c ON c.size = k.size AND c.label = m.label
+  GROUP BY k.size, k.n_kept, m.label, m.log_prior
+),
+kept_scores AS (
+  SELECT k.size, o.doc_id, m.label, m.log_prior + sum(ln((coalesce(c.n, 0) + 1) / m.denominator)) AS score
+  FROM doc_occ o JOIN kept k USING (token) JOIN kept_classes m ON m.size = k.size
+  LEFT JOIN kept_counts c ON c.size = k.size AND c.label = m.label AND c.token = o.token
+  GROUP BY k.size, o.doc_id, m.label, m.log_prior
+),
+kept_best AS (
+  SELECT size, doc_id, label AS prediction FROM kept_scores
+  QUALIFY row_number() OVER (PARTITION BY size, doc_id ORDER BY round(score, 9) DESC, label) = 1
+),
+results AS (
+  SELECT size, count(*)::BIGINT AS n_predicted, count(*) FILTER (WHERE label = prediction)::BIGINT AS n_correct
+  FROM kept_best JOIN test USING (doc_id) GROUP BY size
+)
+SELECT size, coalesce(n_kept, 0) AS n_kept, coalesce(n_predicted, 0) AS n_predicted,
+       coalesce(n_correct, 0) AS n_correct, n_correct / n_predicted AS accuracy
+FROM sizes LEFT JOIN n_kept USING (size) LEFT JOIN results USING (size)"""
