@@ -1,7 +1,8 @@
 """Prepare a training corpus: filter by quality, drop near copies, mix sources, encode as pieces.
 
 Every stage takes (spark, docs, tables_dir) and returns a DataFrame; all but the last keep the
-columns of ``documents``.
+columns of ``docs``, whatever their names.  A null text counts as empty, and an empty table gives
+an empty one.
 """
 
 from __future__ import annotations
@@ -17,25 +18,32 @@ from textbayes.session import ensure_checkpoint_dir, new_job_folder, read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the current quality policy."""
+    """Documents that pass the current quality policy; one without text does not."""
     return quality.keep(docs, "text")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near copies, the document with the smallest id."""
+    """Of every group of near copies, the document with the smallest id.
+
+    Of rows with the same id and text one stays.  Documents without an id are compared with one
+    another only, and dropped where their texts are equal.
+    """
     ensure_checkpoint_dir(spark)
     prints = docs.select("doc_id", simhash.fingerprint(F.col("text")).alias("bits")).checkpoint()
-    firsts = simhash.near_groups(prints).filter(F.col("doc_id") == F.col("component_id"))
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    copies = simhash.near_groups(prints).filter(F.col("doc_id") != F.col("component_id"))
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: up to three times, or not at all."""
+    """Documents as often as the mix of sources takes them: up to three times, or not at all.
+
+    A null source is a source of its own.  Rows that share an id, or have none, are taken equally often.
+    """
     ensure_checkpoint_dir(spark)
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    copies = mixing.mix(sizes, "doc_id", SOURCE_WEIGHTS).filter("copies > 0")
-    repeats = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(repeats, "doc_id").select(docs.columns)
+    copies = mixing.mix(sizes, "doc_id", SOURCE_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    repeats = copies.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return docs.alias("docs").join(repeats.alias("repeats"), F.expr("docs.doc_id <=> repeats.doc_id")).select("docs.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
