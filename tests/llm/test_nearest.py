@@ -43,6 +43,13 @@ def test_relaxed_search_keeps_most_neighbours(spark, small_parts):
     assert hits >= 0.9 * 20 * len(expected)
 
 
+def test_repeated_rows_count_once_and_rows_without_id_not_at_all(spark):
+    rows = [(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x"), (None, [9.0, 9.0], "x"), (2, [0.5, 0.0], None)]
+    table = spark.createDataFrame(rows + rows, "id long, vector array<double>, shard string")
+    found = nearest(table, table.filter("id = 0 or id is null"), 5).orderBy("rank").collect()
+    assert [tuple(row) for row in found] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
+
+
 def test_fewer_candidates_than_asked_for(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "id long, vector array<float>")
     assert [tuple(row) for row in nearest(rows, rows.filter("id = 0"), 5).collect()] == [(0, 1, 1, 0.5)]

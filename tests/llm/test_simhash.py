@@ -48,6 +48,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert near_groups(rows.filter("doc_id < 0")).collect() == []
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    rows = spark.createDataFrame([(4, 0), (4, 0), (None, 0), (None, 1 << 40), (6, 3), (9, -1), (None, -1)], "doc_id long, bits long")
+    found = [(row.doc_id, row.component_id) for row in near_groups(rows).collect()]
+    assert sorted(found, key=repr) == [(4, 4), (4, 4), (6, 4), (9, 9), (None, 4), (None, 9), (None, None)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = [*chain, (5, 5), (7, 9), (9, 7), (9, 8), *((3, i) for i in range(200, 230)), (229, 1)]

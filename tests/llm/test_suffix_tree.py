@@ -52,6 +52,12 @@ def test_every_context_gives_a_distribution(spark):
         assert (root * 10.0**gains).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_texts_that_share_an_id_are_scored_together(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (None, None)], SCHEMA)
+    found = {row.doc_id: (row.n_tokens, row.n_known) for row in score(docs, docs.select("text")).collect()}
+    assert found == {1: (6, 6), None: (3, 3)}
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], SCHEMA)
     (row,) = score(docs, docs.filter("doc_id > 1").select("text")).collect()

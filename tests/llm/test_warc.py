@@ -37,6 +37,14 @@ def test_small_payloads_are_never_revisits(spark):
     assert found == {1: None, 2: None, 3: 4, 4: None}
 
 
+def test_repeated_pages_and_pages_without_id(spark, scratch):
+    rows = [(1, "u", "ab"), (1, "u", "ab"), (None, "u", "ab"), (None, None, None), (-2, "u", "ab")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    write_archives(with_revisits(pages), f"{scratch}/a", DATE)
+    found = [(row.page_id, row.payload_bytes, row.refers_to) for row in read_archives(spark, f"{scratch}/a").collect()]
+    assert sorted(found, key=repr) == [(-2, 2, 1), (1, 2, None), (1, 2, None), (None, 0, None), (None, 2, None)]
+
+
 def test_no_pages(spark, scratch):
     write_archives(with_revisits(spark.createDataFrame([], SCHEMA).drop("refers_to")), f"{scratch}/none", DATE)
     assert read_archives(spark, f"{scratch}/none").collect() == []

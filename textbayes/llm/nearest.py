@@ -98,7 +98,8 @@ def packed(vectors: DataFrame, parts: int, part: str, as_tree: bool) -> DataFram
     """Vectors dealt by a hash of their id into ``parts``, each one row of ``(part, data)``."""
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        content = table["id"].to_numpy(), matrix(table["vector"])
+        ids, rows = np.unique(table["id"].to_numpy(), return_index=True)
+        content = ids, matrix(table["vector"])[rows]
         data = pickle.dumps(VantageTree(*content) if as_tree else content)
         return pa.table({part: pa.array([key[0].as_py()], pa.int32()), "data": pa.array([data], pa.binary())})
 
@@ -110,10 +111,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, relax: float = RELAX
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query.
 
     Both tables have ``id`` (long) and ``vector``; all vectors are of one length.  Unusable
-    vectors take no part, and a query is not its own neighbour.  Equal scores rank by id.
+    vectors and those without an id take no part, and rows that repeat an id count once.  A query
+    is not its own neighbour.  Equal scores rank by id.
     Every block of queries meets every shard's tree; the best of each are then merged.
     """
-    vectors, queries = (rows.filter(usable(F.col("vector"))) for rows in (vectors, queries))
+    takes_part = F.isnotnull("id") & usable(F.col("vector"))
+    vectors, queries = (rows.select("id", "vector").filter(takes_part) for rows in (vectors, queries))
     shards = vectors.count() // SHARD_ROWS + 1
     trees = packed(vectors, shards, "shard", True)
     blocks = packed(queries, queries.count() // BLOCK_QUERIES + 1, "block", False).withColumnRenamed("data", "queries")

@@ -62,6 +62,9 @@ def place(rows: DataFrame, key: str, tree: Tree, name: str) -> DataFrame:
 
 
 def with_slots(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Number the rows of every ``shard`` from 0 without gaps, as ``slot``."""
+    """Number the rows of every ``shard`` from 0 without gaps, as ``slot``.
+
+    Rows equal in ``order`` get neighbouring numbers in any order; a null key is a key like any other.
+    """
     rows = rows.withColumns({"_bucket": F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(SLOT_BUCKETS)), "_one": F.lit(1)})
     return with_total_before(rows, "shard", "_bucket", order, "_one", "slot").drop("_bucket", "_one")

@@ -106,12 +106,13 @@ def near_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Add ``component_id`` to ``(doc_id, bits)``: the smallest id reachable over links between
     fingerprints that differ in at most ``most_bits`` bits, the document's own included.
 
-    Copies share a fingerprint and are compared once.  ``prints`` is read several times.
+    Copies share a fingerprint and are compared once.  ``prints`` is read several times.  A null
+    id links nothing: its row has the group of those with the same fingerprint, or null.
     """
     if most_bits > INDEX_REACH:
         raise ValueError(f"the index finds distances up to {INDEX_REACH} bits")
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    entries = index_entries(distinct).repartition("place").sortWithinPartitions("place")
+    entries = index_entries(distinct.filter("node is not null")).repartition("place").sortWithinPartitions("place")
     links = entries.mapInArrow(lambda batches: links_at_places(batches, most_bits), "a long, b long")
     groups = distinct.join(components(links), "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "bits")

@@ -142,7 +142,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: tokens, those that
     occur in training, all training tokens, and log10 probabilities by the root alone and by
-    the tree.  A null text is empty and consists of its end.  ``doc_id`` must be unique.
+    the tree.  A null text is empty and consists of its end.  Texts that share an id, or have
+    none, are scored together in one row.
     """
     words = training.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

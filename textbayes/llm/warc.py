@@ -41,6 +41,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     page with a larger id, the largest such id; else null.
 
     Payloads of fewer than ``least_bytes`` bytes are never referred to.  A null payload is empty.
+    A page without an id neither refers to others nor is referred to; rows that repeat an id
+    are records of their own.
     """
     payload = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("n_bytes"))
@@ -61,7 +63,7 @@ def payload_chunks(payload: bytes, chunk_bytes: int) -> Iterator[bytes]:
         at += max(len(chunk), 1)
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str, chunk_bytes: int) -> Iterator[bytes]:
+def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, chunk_bytes: int) -> Iterator[bytes]:
     """The WARC records of a page, without the blank lines behind each."""
 
     def record(kind: str, name: str, block: bytes, **more: object) -> bytes:
@@ -70,11 +72,12 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
         headers |= {key.replace("_", "-"): value for key, value in more.items()} | {"Content-Length": len(block)}
         return VERSION + "".join(f"{key}: {value}\r\n" for key, value in headers.items()).encode() + b"\r\n" + block
 
+    name = "" if page_id is None else str(page_id)
     digest = hashlib.sha1()
     if refers_to is not None:
         digest.update(payload)
         yield record(
-            "revisit", str(page_id), b"", WARC_Refers_To=f"<urn:page:{refers_to}>", WARC_Payload_Digest=text_of(digest), X_Payload_Length=len(payload),
+            "revisit", name, b"", WARC_Refers_To=f"<urn:page:{refers_to}>", WARC_Payload_Digest=text_of(digest), X_Payload_Length=len(payload),
             WARC_Profile="http://netpreserve.org/warc/1.0/revisit/identical-payload-digest",
         )
         return
@@ -87,9 +90,9 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
         if read == len(payload):
             more["WARC_Segment_Total_Length"] = len(payload) + len(HTTP)
         if number == 1:
-            yield record("response", str(page_id), HTTP + chunk, Content_Type="application/http;msgtype=response", **more)
+            yield record("response", name, HTTP + chunk, Content_Type="application/http;msgtype=response", **more)
         else:
-            yield record("continuation", f"{page_id}:{number}", chunk, WARC_Segment_Origin_ID=f"<urn:page:{page_id}>", **more)
+            yield record("continuation", f"{name}:{number}", chunk, WARC_Segment_Origin_ID=f"<urn:page:{name}>", **more)
 
 
 def text_of(digest: hashlib._Hash) -> str:
@@ -156,5 +159,6 @@ def read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)], names)
 
 
-def number_in(record_id: str) -> int:
-    return int(re.search(r"-?\d+", record_id)[0])
+def number_in(record_id: str) -> int | None:
+    found = re.search(r"-?\d+", record_id)
+    return int(found[0]) if found else None
