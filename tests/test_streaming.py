@@ -82,3 +82,18 @@ def test_what_a_stopped_batch_left_is_replaced(spark, scratch):
     os.remove(f"{scratch}/t/batch_id=7/_SUCCESS")
     arrivals.write_batch_once(rows, f"{scratch}/t", 7)
     assert spark.read.parquet(f"{scratch}/t").count() == 2
+
+
+def test_training_resumes_without_double_counts(spark, tables, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    news = spark.read.parquet(os.path.join(tables, "news_docs.parquet"))
+    _arrive(tables, incoming, 4, 0, 2)
+    for _ in range(2):
+        stream = arrivals.read_arrivals(spark, incoming, max_files_per_trigger=1)
+        arrivals.start_training(stream, f"{scratch}/model", f"{scratch}/checkpoint")
+        _arrive(tables, incoming, 4, 2, 4)
+    got = arrivals.read_model(spark, f"{scratch}/model")
+    expected = fit(news_table.split_documents(news_table.scan_documents(news), "train"))
+    assert rows_of(got.classes.collect()) == rows_of(expected.classes.collect())
+    assert rows_of(got.tokens.collect()) == rows_of(expected.tokens.collect())

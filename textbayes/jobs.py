@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import batch, corpus, evaluation, exports, holdout, model_review, pruning, saved_results, streams, training
+from textbayes.plans import batch, corpus, evaluation, exports, holdout, model_review, pruning, saved_results, streams, training, tuning
 from textbayes.plans import reference_sql as statements
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
     "monthly_retraining_backtest": model_review.monthly_retraining_backtest,
     "choose_current_model": model_review.choose_current_model,
     "prune_vocabulary": pruning.prune_vocabulary,
+    "tune_smoothing": tuning.tune_smoothing,
     "confusion_counts": evaluation.confusion_counts,
     "confusion_counts_strict": evaluation.confusion_counts_strict,
     "precision_recall_f1": evaluation.precision_recall_f1,
@@ -89,6 +90,7 @@ JOBS: dict[str, Job] = {
     "stream_ingest_documents": streams.stream_ingest_documents,
     "stream_classify_arrivals": streams.stream_classify_arrivals,
     "stream_hourly_class_counts": streams.stream_hourly_class_counts,
+    "stream_train_model": streams.stream_train_model,
 }
 
 

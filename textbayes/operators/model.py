@@ -1,4 +1,4 @@
-"""The multinomial naive Bayes model with add-one smoothing, as two count tables.
+"""The multinomial naive Bayes model, as two count tables.
 
 * ``classes``: one row per class — ``n_docs`` D(c), ``n_tokens`` T(c),
   ``log_prior`` ln(D(c)/N), ``log_unseen`` ln(1/(T(c)+V)), ``vocab_size`` V and
@@ -8,7 +8,9 @@
 
 Priors are not smoothed; a token a class never saw scores ``log_unseen``.
 Both tables may carry extra leading key columns (``by``), so that many models
-(one per fold, one per run) are trained and applied in the same job.
+(one per fold, one per run) are trained and applied in the same job.  Smoothing adds
+one to every count, or, for models with a key named ``alpha``, that key's value:
+ln((n+alpha)/(T(c)+alpha*V)).
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right, how=how)
 
 
+def smoothing(by: Sequence[str]) -> F.Column:
+    """What a model with these keys adds to every count."""
+    return F.col("alpha") if "alpha" in by else F.lit(1)
+
+
 def _checked_vocab_size(vocab_size: F.Column) -> F.Column:
     v = F.coalesce(vocab_size, F.lit(0)).cast("long")
     return F.when(v == 0, F.raise_error(F.lit("the training vocabulary is empty (V = 0)"))).otherwise(v)
@@ -51,7 +58,7 @@ def build_classes(class_stats: DataFrame, vocab: DataFrame, by: Sequence[str] =
         F.col("n_docs").cast("long").alias("n_docs"),
         F.col("n_tokens").cast("long").alias("n_tokens"),
         F.log(F.col("n_docs") / F.col("total_docs")).alias("log_prior"),
-        (-F.log(F.col("n_tokens") + v)).alias("log_unseen"),
+        (F.log(smoothing(keys)) - F.log(F.col("n_tokens") + smoothing(keys) * v)).alias("log_unseen"),
         v.alias("vocab_size"),
         "total_docs",
     )
@@ -65,14 +72,14 @@ def build_tokens(token_counts: DataFrame, classes: DataFrame, by: Sequence[str]
     """
     keys = list(by)
     denominators = classes.select(
-        *keys, "label", (F.col("n_tokens") + F.col("vocab_size")).alias("_denominator")
+        *keys, "label", (F.col("n_tokens") + smoothing(keys) * F.col("vocab_size")).alias("_denominator")
     )
     return token_counts.join(F.broadcast(denominators), [*keys, "label"]).select(
         *keys,
         "label",
         "token",
         F.col("n").cast("long").alias("n"),
-        F.log((F.col("n") + 1) / F.col("_denominator")).alias("log_lik"),
+        F.log((F.col("n") + smoothing(keys)) / F.col("_denominator")).alias("log_lik"),
     )
 
 
@@ -205,13 +212,17 @@ def summary(model: NaiveBayesModel) -> DataFrame:
     return model.classes.select(*model.by, *CLASS_COLUMNS)
 
 
-def fit_complements(docs: DataFrame, group: str, n_groups: int, materialize: bool = False) -> NaiveBayesModel:
+def fit_complements(
+    docs: DataFrame, group: str, n_groups: int, materialize: bool = False, alphas: Sequence[float] = ()
+) -> NaiveBayesModel:
     """One model per group value g in [0, n_groups), each trained on the documents outside g.
 
     The documents are read and their tokens counted once, per (group, class,
     token); each model's counts are the corpus totals minus its own group's, so
     no document is copied k - 1 times.  Classes with no document outside g are
-    not classes of g's model.
+    not classes of g's model, and where no document outside g has a token there is
+    no model.  With ``alphas`` there is one model per group and smoothing constant,
+    with the further key ``alpha``.
     """
     labelled = _labelled(docs, [group])
     groups = F.sequence(F.lit(0), F.lit(n_groups - 1))
@@ -235,7 +246,12 @@ def fit_complements(docs: DataFrame, group: str, n_groups: int, materialize: boo
     if materialize:
         counts = by_token(counts, [group]).checkpoint()
     own_docs = docs.where(F.col("label").isNotNull()).groupBy(group, "label").agg(F.count(F.lit(1)).alias("n_docs"))
-    return model_from_counts(counts, complement(own_docs, ["label"], "n_docs"), [group], materialize)
+    doc_counts = complement(own_docs, ["label"], "n_docs").join(counts.select(group).distinct(), group, "left_semi")
+    if not alphas:
+        return model_from_counts(counts, doc_counts, [group], materialize)
+    alpha = F.explode(F.array(*map(F.lit, alphas)))
+    counts, doc_counts = (table.withColumn("alpha", alpha) for table in (counts, doc_counts))
+    return model_from_counts(counts, doc_counts, ["alpha", group], materialize)
 
 
 def fit_from_groups(

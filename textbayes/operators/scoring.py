@@ -3,13 +3,14 @@
 score(d, c) = log_prior(c) + sum over the token occurrences w of d of
 log_lik(w, c), or log_unseen(c) for a pair never observed in training — tokens
 outside the vocabulary included.  Since log_lik(w, c) - log_unseen(c) =
-ln(1 + n(w, c)), the same score is
+ln(1 + n(w, c)) with add-one smoothing, the same score is
 
     log_prior(c) + L(d) * log_unseen(c) + sum over d's tokens of tf(w, d) * ln(1 + n(w, c)),
 
 where L(d) counts all of d's tokens.  Unseen pairs add ln 1 = 0, so the sum
 needs only an *inner* join of per-document token frequencies with the observed
 (class, token) counts; the dense part is per (document, class) arithmetic.
+Models smoothed by another constant have n(w, c) divided by it in that logarithm.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textbayes.operators.model import NaiveBayesModel
+from textbayes.operators.model import NaiveBayesModel, smoothing
 from textbayes.functions.text import positioned_token_rows, token_rows
 
 # Every token's model rows are copied this many times and its document rows dealt over the
@@ -61,7 +62,7 @@ def shared_token_sums(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """(model keys..., doc_id, n_doc_tokens, label, sparse) for the classes that share a token with
     the document: the sum over its tokens of tf * ln(1 + n)."""
     shared = _shared_keys(model, docs)
-    weights = model.tokens.select(*model.by, "label", "token", F.log1p("n").cast(WEIGHT).alias("w"))
+    weights = model.tokens.select(*model.by, "label", "token", F.log1p(F.col("n") / smoothing(model.by)).cast(WEIGHT).alias("w"))
     return (
         join_on_token(token_frequencies(docs, [*shared, "doc_id"]), weights, [*shared, "token"])
         .groupBy(*model.by, "doc_id", "n_doc_tokens", "label")

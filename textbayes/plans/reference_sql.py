@@ -243,7 +243,7 @@ OOV_TOKEN_COUNTS_SQL = MODEL + """,
 test_occ AS (SELECT doc_id, unnest(tokens) AS token FROM test)
 SELECT token, count(*)::BIGINT AS n, count(DISTINCT doc_id)::BIGINT AS n_docs FROM test_occ
 WHERE token NOT IN (SELECT token FROM occ) GROUP BY token"""
-CROSS_VALIDATE_K_FOLD_SQL = DOCUMENTS + r""",
+_FOLD_COUNTS = DOCUMENTS + r""",
 folded AS (
   SELECT *, CASE WHEN regexp_extract(string_split(doc_id, '/')[-1], '^([0-9]+)', 1) = '' THEN 0
                  ELSE (regexp_extract(string_split(doc_id, '/')[-1], '^([0-9]+)', 1)::HUGEINT % 5)::INTEGER
@@ -256,7 +256,8 @@ f_occ AS (SELECT fold, label, unnest(tokens) AS token FROM fold_train),
 f_counts AS (SELECT fold, label, token, count(*) AS n FROM f_occ GROUP BY ALL),
 f_vocab AS (SELECT fold, count(DISTINCT token) AS v FROM f_occ GROUP BY fold),
 f_cls AS (SELECT fold, label, count(*) AS n_docs, sum(len(tokens)) AS n_tokens FROM fold_train GROUP BY ALL),
-f_total AS (SELECT fold, sum(n_docs) AS total FROM f_cls GROUP BY fold),
+f_total AS (SELECT fold, sum(n_docs) AS total FROM f_cls GROUP BY fold),"""
+CROSS_VALIDATE_K_FOLD_SQL = _FOLD_COUNTS + r"""
 f_classes AS (
   SELECT fold, label, ln(n_docs / total) AS log_prior, -ln(n_tokens + v) AS log_unseen, n_tokens + v AS den
   FROM f_cls JOIN f_vocab USING (fold) JOIN f_total USING (fold)
@@ -286,6 +287,33 @@ SELECT s.fold, s.n_docs, coalesce(a.n_predicted, 0)::BIGINT AS n_predicted,
        coalesce(a.n_correct, 0)::BIGINT AS n_correct,
        CASE WHEN a.n_predicted > 0 THEN a.n_correct / a.n_predicted END AS accuracy
 FROM sizes s LEFT JOIN acc a USING (fold)"""
+TUNE_SMOOTHING_SQL = _FOLD_COUNTS + r"""
+alphas AS (SELECT unnest([0.01, 0.1, 0.5, 1, 2]::DOUBLE[]) AS alpha),
+a_classes AS (
+  SELECT alpha, fold, label, ln(n_docs / total) AS log_prior, n_tokens + alpha * v AS den
+  FROM f_cls JOIN f_vocab USING (fold) JOIN f_total USING (fold), alphas
+),
+h_occ AS (SELECT fold, doc_id, unnest(tokens) AS token FROM folded),
+h_scores AS (
+  SELECT m.alpha, o.fold, o.doc_id, m.label,
+         round(m.log_prior + sum(ln((coalesce(c.n, 0) + m.alpha) / m.den)), 9) AS score
+  FROM h_occ o JOIN a_classes m ON m.fold = o.fold
+  LEFT JOIN f_counts c ON c.fold = o.fold AND c.label = m.label AND c.token = o.token
+  GROUP BY m.alpha, o.fold, o.doc_id, m.label, m.log_prior
+),
+h_best AS (
+  SELECT alpha, doc_id, label AS prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY alpha, doc_id ORDER BY score DESC, label) AS r FROM h_scores
+  ) WHERE r = 1
+),
+acc AS (
+  SELECT alpha, count(b.doc_id)::BIGINT AS n_predicted, count(*) FILTER (WHERE d.label = b.prediction)::BIGINT AS n_correct
+  FROM alphas LEFT JOIN h_best b USING (alpha) LEFT JOIN folded d USING (doc_id)
+  GROUP BY alpha
+)
+SELECT alpha, n_predicted, n_correct, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS accuracy,
+       row_number() OVER (ORDER BY n_correct DESC, alpha) = 1 AS best
+FROM acc"""
 
 _POSITIVE = "VALM"
 CONFUSION_COUNTS_SQL = HOLDOUT + f"\nSELECT {_confusion(_POSITIVE, False)} FROM preds"
@@ -679,3 +707,4 @@ results AS (
 SELECT size, coalesce(n_kept, 0) AS n_kept, coalesce(n_predicted, 0) AS n_predicted,
        coalesce(n_correct, 0) AS n_correct, n_correct / n_predicted AS accuracy
 FROM sizes LEFT JOIN n_kept USING (size) LEFT JOIN results USING (size)"""
+STREAM_TRAIN_MODEL_SQL = TRAIN_MODEL_SQL

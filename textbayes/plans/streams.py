@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textbayes.operators.model import fit
+from textbayes.operators.model import fit, summary
 from textbayes.plans.common import train_docs
 from textbayes.session import new_job_folder
 from textbayes.streaming import arrivals
@@ -46,3 +46,11 @@ def stream_hourly_class_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return arrivals.read_hourly_counts(spark, f"{folder}/hourly_counts").select(
         "window_start", "prediction", F.col("n_docs")
     )
+
+
+def stream_train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count training documents as their files arrive; return the class table of the model so far."""
+    folder = new_job_folder(spark, "stream_train_model")
+    stream = arrivals.read_arrivals(spark, news_stream_source(tables_dir))
+    arrivals.start_training(stream, f"{folder}/model", f"{folder}/checkpoint")
+    return summary(arrivals.read_model(spark, f"{folder}/model"))

@@ -2,14 +2,15 @@
 
 Listed files arrive as rows of the news table layout (``doc_path``,
 ``modified_at``, ``n_bytes``, ``content``), read from a folder or glob of
-Parquet files as they appear.  Three streams are offered:
+Parquet files as they appear.  Four streams are offered:
 
 * :func:`start_ingest` appends documents to a corpus table and non-documents
   to a quarantine table through file sinks, which commit each micro-batch
   exactly once and resume from their checkpoints;
 * :func:`start_classification` classifies each arriving test document against
   a model trained beforehand;
-* the same stream keeps per-hour counts of predicted classes by file time.
+* the same stream keeps per-hour counts of predicted classes by file time;
+* :func:`start_training` keeps a model's counts current as training documents arrive.
 
 Classification needs joins and aggregations per micro-batch, so it runs in
 ``foreachBatch``; each batch's output goes to a folder named by its batch id
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textbayes.functions.times import utc_hour_start
-from textbayes.operators import scoring
-from textbayes.operators.model import NaiveBayesModel
+from textbayes.operators import scoring, stats
+from textbayes.operators.model import NaiveBayesModel, model_from_counts
 from textbayes.session import path_exists
 from textbayes.sources import news_table
 
@@ -130,6 +131,29 @@ def start_classification(
     return _run(writer.start(), wait)
 
 
+def start_training(arrivals: DataFrame, store: str, checkpoint_path: str, available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Add the counts of arriving training documents to the class and token tables in ``store``.
+
+    Counts add up, so the tables always hold what training on all files so far would count.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        docs = news_table.split_documents(news_table.scan_documents(batch), "train")
+        write_batch_once(stats.class_doc_counts(docs), f"{store}/classes", batch_id)
+        write_batch_once(stats.token_class_counts(docs), f"{store}/tokens", batch_id)
+
+    writer = arrivals.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return _run(writer.start(), wait)
+
+
+def read_model(spark: SparkSession, store: str) -> NaiveBayesModel:
+    """The model of all training documents that :func:`start_training` has counted in ``store``."""
+    tokens = spark.read.parquet(f"{store}/tokens").groupBy("label", "token").agg(F.sum("n").alias("n"))
+    classes = spark.read.parquet(f"{store}/classes").groupBy("label").agg(F.sum("n_docs").alias("n_docs"))
+    return model_from_counts(tokens, classes)
+
+
 def read_predictions(spark: SparkSession, predictions_path: str) -> DataFrame:
     return spark.read.parquet(predictions_path).select("doc_id", "modified_at", "prediction")
 
