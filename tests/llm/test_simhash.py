@@ -39,7 +39,7 @@ def test_groups_equal_those_of_all_pairs(spark):
         for _ in range(dice.randrange(7)):
             bits ^= 1 << dice.randrange(64)
         prints.append(bits)
-    prints += [0, 0, 15, 31, 2**64 - 1]
+    prints += [0, 0, 15, 31, 2**64 - 1] + [dice.getrandbits(64) for _ in range(1500)]
     nodes = range(len(prints))
     links = [(a, b) for a in nodes for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 4]
     rows = spark.createDataFrame([(i, bits - (bits >> 63 << 64)) for i, bits in enumerate(prints)], "doc_id long, bits long")

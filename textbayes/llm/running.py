@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 
 SALTS = 64
+# Groups with at least this share of all rows are split; there are at most 1 / LARGE_SHARE of them.
+LARGE_SHARE = 1 / 1000
 
 
 def with_group_values(rows: DataFrame, groups: DataFrame, on: list[str], key: str, how: str = "inner") -> DataFrame:
@@ -20,6 +22,20 @@ def with_group_values(rows: DataFrame, groups: DataFrame, on: list[str], key: st
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def with_values_of_many_groups(rows: DataFrame, groups: DataFrame, group: str, key: str) -> DataFrame:
+    """As above for about as many groups as rows: only the rows of large groups are dealt over copies.
+
+    ``group`` may not be null.  ``rows`` is read several times.
+    """
+    least = rows.count() * LARGE_SHARE
+    large = F.broadcast(rows.groupBy(group).count().filter(F.col("count") >= least).select(group, F.lit(True).alias("_large")))
+    salt = F.pmod(F.xxhash64(F.lit("salt"), key), F.lit(SALTS)).cast("int")
+    salts = F.when(F.col("_large"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = rows.join(large, group, "left").withColumn("_salt", F.when(F.col("_large"), salt).otherwise(0)).drop("_large")
+    copies = groups.join(large, group, "left").withColumn("_salt", F.explode(salts)).drop("_large")
+    return salted.join(copies, [group, "_salt"]).drop("_salt")
+
+
 def with_total_before(rows: DataFrame, group: str, bucket: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add, for each row, the sum of ``value`` over the rows that precede it in its group.
 

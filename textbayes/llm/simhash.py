@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.llm.components import components
+from textbayes.llm.running import with_values_of_many_groups
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -115,4 +116,4 @@ def near_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     entries = index_entries(distinct.filter("node is not null")).repartition("place").sortWithinPartitions("place")
     links = entries.mapInArrow(lambda batches: links_at_places(batches, most_bits), "a long, b long")
     groups = distinct.join(components(links), "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "bits")
+    return with_values_of_many_groups(prints, groups, "bits", "doc_id")
