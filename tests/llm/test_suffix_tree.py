@@ -2,12 +2,13 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from textbayes.llm.suffix_tree import grow, score, tokens_of
+from textbayes.llm import suffix_tree
+from textbayes.llm.suffix_tree import score, tokens_of
 
 SCHEMA = "doc_id long, text string"
+START = b"\r"
 
 
 def made_up_texts(count, seed):
@@ -40,16 +41,74 @@ def test_contexts_predict_held_out_texts_better(spark):
     assert sum(row.score for row in found) > 0.8 * sum(row.base_score for row in found)
 
 
-def test_every_context_gives_a_distribution(spark):
-    docs = spark.createDataFrame(list(enumerate(made_up_texts(300, 3))), SCHEMA)
-    counts = Counter(token for text in made_up_texts(300, 3) for token in tokens_of(text))
-    total = sum(counts.values())
-    frequent = {token: n / total for token, n in counts.items() if n > 50}
-    tree = grow(docs.select("text"), frequent, total)
-    root = np.array([*frequent.values(), 1 - sum(frequent.values())])
-    assert len(tree.gains) == 3
-    for gains in tree.gains:
-        assert (root * 10.0**gains).sum(axis=1) == pytest.approx(1, abs=1e-4)
+class CountedByHand:
+    """The same model with plain dictionaries: every sequence of words is looked up by its words."""
+
+    def __init__(self, texts):
+        self.counts = Counter()
+        for text in texts:
+            tokens = [START, *tokens_of(text)]
+            for length in range(1, 5):
+                self.counts.update(tuple(tokens[i : i + length]) for i in range(len(tokens) - length + 1))
+        self.words = [key[0] for key in self.counts if len(key) == 1 and key[0] != START]
+        self.total = sum(self.counts[(word,)] for word in self.words)
+        self.next = {}
+        for key, n in self.counts.items():
+            if len(key) > 1 and n > 1:
+                self.next.setdefault(key[:-1], {})[key[-1]] = n - 1
+        self.states = {}
+
+    def state(self, context):
+        """What a next word without a count gets of its share in the shorter context; None: no state."""
+        if context not in self.states:
+            total, found = self.counts[context], self.next.get(context, {})
+            self.states[context] = None
+            if total >= 10 and found:
+                shares = {word: self.share(context[1:], word) for word in found}
+                left = 1 - sum(found.values()) / total
+                rest = left / (1 - sum(shares.values()))
+                divergence = sum(n * math.log(n / total / shares[word]) for word, n in found.items()) + total * left * math.log(rest)
+                self.states[context] = rest if divergence > len(found) else None
+        return self.states[context]
+
+    def share(self, context, word):
+        if not context:
+            return (self.counts[(word,)] + 0.5) / (self.total + 0.5 * (len(self.words) + 1))
+        rest = self.state(context)
+        if rest is None:
+            return self.share(context[1:], word)
+        n = self.next[context].get(word)
+        return n / self.counts[context] if n else rest * self.share(context[1:], word)
+
+    def score(self, text):
+        tokens = [START, *tokens_of(text)]
+        return sum(math.log10(self.share(tuple(tokens[max(i - 3, 0) : i]), tokens[i])) for i in range(1, len(tokens)))
+
+
+@pytest.mark.parametrize("known_share", [1 / 500_000, 1 / 50])
+def test_scores_equal_those_by_hand(spark, monkeypatch, known_share):
+    monkeypatch.setattr(suffix_tree, "KNOWN_SHARE", known_share)  # the larger one leaves most entries to the table
+    phrases = ["up to the top", "down to the floor", "in the house", "by the house"]  # the last word depends on up to three
+    texts = [f"{text} {phrases[i % 4]} {phrases[i % 3]}" for i, text in enumerate(made_up_texts(400, 3))] + [None, "unseen words"]
+    by_hand = CountedByHand(texts[:300])
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    for row in score(docs, docs.filter("doc_id < 300").select("text")).collect():
+        assert row.score == pytest.approx(by_hand.score(texts[row.doc_id]), abs=1e-6)
+    states = [context for context, rest in by_hand.states.items() if rest is not None]
+    assert {len(context) for context in states} == {1, 2, 3}
+    for context in states:
+        assert sum(by_hand.share(context, word) for word in [*by_hand.words, b"unseen"]) == pytest.approx(1)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """Forty occurrences among 200,000 tokens tell what follows."""
+    dice = random.Random(4)
+    texts = [" ".join(f"w{dice.randrange(2000)}" for _ in range(500)) for _ in range(400)]
+    texts = [f"{text} salt pepper {text[:20]}" if i % 10 == 0 else f"{text} pepper" for i, text in enumerate(texts)]
+    training = spark.createDataFrame([(text,) for text in texts], "text string")
+    docs = spark.createDataFrame([(1, "w1 salt pepper"), (2, "w1 pepper salt")], SCHEMA)
+    found = {row.doc_id: row.score - row.base_score for row in score(docs, training).collect()}
+    assert found[1] > found[2] + 1
 
 
 def test_texts_that_share_an_id_are_scored_together(spark):

@@ -1,49 +1,57 @@
 """Language-model scores of texts by a probabilistic suffix tree over words.
 
 Every text is its words (A-Z lower-cased) and one end mark.  The root of the tree predicts a
-token from its count alone, over the whole vocabulary.  Deeper states are contexts of up to
-``DEPTH`` preceding symbols, where a symbol is a frequent word or stands for all others; within
-those others the root's shares hold.  A context is counted if it makes up a fixed share of all
-tokens, and it becomes a state of its own only if its next symbols diverge from those of the
-context one word shorter by more than chance explains.  Its distribution is smoothed towards
-the shorter context's.  A token is predicted by the longest suffix that is a state.
-
-Word counts grow with the corpus and stay in a table.  What is sent to the workers is bounded
-by the shares: at most 1 / SYMBOL_SHARE symbols and contexts per depth, and 1 / KNOWN_SHARE
-words with their counts.
+token from its count alone, over the whole vocabulary.  Deeper states are contexts: up to
+``DEPTH`` preceding words, or fewer and the start of the text.  Every context that occurs
+``LEAST`` times is counted, and it becomes a state if its next words diverge from those of the
+context one word shorter by more than chance explains.  A token is predicted by the longest
+suffix that is a state.
+
+A state takes one off the count of each next word.  What that frees is shared out over all words
+left without a count, as the shorter context predicts them.  So words seen once need no entry, and
+contexts whose next words never repeat add nothing.
+
+Contexts and their next words grow with the corpus and stay in tables, keyed by hashes of 64
+bits.  Workers receive the entries that make up ``KNOWN_SHARE`` of all tokens each, and filters of
+fixed size that tell which other sequences are worth a look into the tables.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textbayes.llm.pieces import Memo
+from textbayes.llm.running import with_values_of_many_groups
+
 DEPTH = 3
-SYMBOL_SHARE = 1 / 2_000
+LEAST = 10
 KNOWN_SHARE = 1 / 500_000
 HELD_WORDS = 1 << 20
-END = "\n"  # no word holds white space
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+FILTER_CELLS = 21  # bits of a cell's number; a cell holds 64 bits
+SLICE = 256
+START, END = "\r", "\n"  # no word holds white space
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def tokens_of(text: str | None) -> list[str]:
-    return [*WORD.findall((text or "").encode().lower().decode()), END]  # bytes: only A-Z are lower-cased
+def tokens_of(text: str | None) -> list[bytes]:
+    return [*(text or "").encode().lower().split(), END.encode()]  # bytes: only A-Z are lower-cased, only ASCII splits
 
 
 def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
+    counts: Counter[bytes] = Counter()
 
     def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+        batch = pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
         counts.clear()
         return batch
 
@@ -55,86 +63,110 @@ def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-@dataclass
-class SuffixTree:
-    """Contexts of each depth by number; the rows of ``gains`` are log10 of a symbol's
-    probability over the root's, taken from the shorter context where a context is no state."""
+def hash_of_word(word: bytes) -> int:
+    """As Spark's ``xxhash64`` of the string."""
+    return xxhash.xxh64_intdigest(word, 42)
+
+
+def hash_of_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """As Spark's ``xxhash64`` of two longs."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(x: np.ndarray, by: int) -> np.ndarray:
+        return x << np.uint64(by) | x >> np.uint64(64 - by)
+
+    found = np.full(len(first), 42, np.uint64)
+    for value in (first, second):
+        found = turned((found + p5 + np.uint64(8)) ^ turned(value * p2, 31) * p1, 27) * p1 + p4
+        found = (found ^ found >> np.uint64(33)) * p2
+        found = (found ^ found >> np.uint64(29)) * p3
+        found ^= found >> np.uint64(32)
+    return found
 
-    symbols: dict[str, int]  # frequent words; the next number is any other word, the last the start
-    children: list[np.ndarray] = field(default_factory=list)  # [shorter by the last symbol, last symbol]
-    gains: list[np.ndarray] = field(default_factory=list)  # [context, next symbol]
 
-    def encode(self, tokens: list[str]) -> np.ndarray:
-        other = len(self.symbols)
-        return np.array([self.symbols.get(token, other) for token in tokens])
+def filter_of(keys: DataFrame, key: str) -> np.ndarray:
+    """Bits that are set for every key, and for few other hashes while keys are few."""
+    cell = F.shiftrightunsigned(key, 64 - FILTER_CELLS).alias("cell")
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))").alias("bit")
+    found = keys.select(cell, bit).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    cells = np.zeros(1 << FILTER_CELLS, np.uint64)
+    cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return cells
 
-    def contexts(self, symbols: np.ndarray) -> list[np.ndarray]:
-        """For each depth, the context before each token, or -1."""
-        last = np.concatenate([[len(self.symbols) + 1], symbols[:-1]])
-        found = [np.zeros(len(symbols), int)]
-        for depth, children in enumerate(self.children):
-            shorter = found[-1] if depth == 0 else np.concatenate([[-1], found[-1][:-1]])
-            found.append(np.where(shorter < 0, -1, children[shorter, last]))
-        return found[1:]
 
-    def gain(self, tokens: list[str]) -> float:
-        """What the tree adds to the root's log10 probability of a text."""
-        symbols = self.encode(tokens)
-        total = np.zeros(len(symbols))
-        for contexts, gains in zip(self.contexts(symbols), self.gains):
-            total = np.where(contexts < 0, total, gains[contexts, symbols])
-        return float(total.sum())
+def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return cells[keys >> np.uint64(64 - FILTER_CELLS)] >> (keys & np.uint64(63)) & np.uint64(1) != 0
 
 
-def successors(texts: DataFrame, tree: SuffixTree) -> np.ndarray:
-    """Counts of the next symbols of every context of the deepest level, over all texts."""
-    width, size = len(tree.symbols) + 1, int(tree.children[-1].max()) + 1
+def hashed_texts(column: pa.Array, hashes: Memo) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For some texts at a time: the first one's row, the hashes of their start marks and tokens
+    one after another, and the place of each in its text."""
+    for at in range(0, len(column), SLICE):
+        texts = [[START.encode(), *tokens_of(text)] for text in column[at : at + SLICE].to_pylist()]
+        sizes = np.array([len(text) for text in texts])
+        found = np.fromiter((hashes[token] for text in texts for token in text), np.uint64, sizes.sum())
+        yield at, found, np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * width, np.int64)
+
+def next_words(texts: DataFrame, length: int, contexts: np.ndarray) -> DataFrame:
+    """``context, suffix, n``: how often each context of a length that the filter lets through is
+    followed by a word, if more than once.  The suffix is the context's without its first word,
+    and the next word."""
+
+    def pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
+        hashes = Memo(hash_of_word)
         for batch in batches:
-            for text in batch.column(0):
-                symbols = tree.encode(tokens_of(text.as_py()))
-                contexts = tree.contexts(symbols)[-1]
-                np.add.at(counts, (contexts * width + symbols)[contexts >= 0], 1)
-        places = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], ["place", "n"])
-
-    found = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size * width)
-    counts[found["place"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(size, width)
-
-
-def grow(texts: DataFrame, frequent: dict[str, float], n_tokens: int) -> SuffixTree:
-    """The tree over ``frequent`` words, given with the root's probabilities."""
-    tree = SuffixTree({word: at for at, word in enumerate(frequent)})
-    root = np.array([*frequent.values(), 1 - sum(frequent.values())])
-    root[-1] = max(root[-1], 1e-300)
-    shorter = root[None, :]
-    tree.children.append(np.arange(len(root) + 1)[None, :])
-    parents = np.zeros(len(root) + 1, int)
-    while True:
-        counts = successors(texts, tree)
-        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        smoothed = (counts + kinds * shorter[parents]) / np.maximum(total + kinds, 1)
-        smoothed = np.where(total > 0, smoothed, shorter[parents])
-        # Twice this sum is what a test of independence compares with the number of kinds.
-        divergence = (total * smoothed * np.log(smoothed / shorter[parents])).sum(axis=1, keepdims=True)
-        smoothed = np.where(divergence > kinds, smoothed, shorter[parents])
-        tree.gains.append(np.log10(smoothed / root).astype(np.float32))
-        if len(tree.gains) == DEPTH:
-            return tree
-        counts[:, tree.symbols.get(END, -1)] = 0  # nothing follows the end
-        contexts, last = np.nonzero(counts >= max(n_tokens * SYMBOL_SHARE, 1))
-        if not len(contexts):
-            return tree
-        children = np.full((len(counts), len(root) + 1), -1)
-        children[contexts, last] = np.arange(len(contexts))
-        # Dropping the first symbol leads to the same last symbol below the parent.
-        parents = tree.children[-1][parents[contexts], last]
-        tree.children.append(children)
-        shorter = smoothed
+            for _, found, place in hashed_texts(batch.column(0), hashes):
+                for _ in range(length - 1):
+                    found = np.concatenate([found[:1], hash_of_pair(found[:-1], found[1:])])
+                at = np.flatnonzero(place >= length)
+                at = at[may_hold(contexts, found[at - 1])]
+                yield pa.RecordBatch.from_arrays([pa.array(found[at - 1].view(np.int64)), pa.array(found[at].view(np.int64))], ["context", "suffix"])
+
+    return texts.mapInArrow(pairs, "context long, suffix long").groupBy("context", "suffix").agg(F.count("*").alias("n")).filter("n > 1")
+
+
+def grow(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The tree's entries, ``key, n, gain``, over the root's ``words (key, n, share)``.
+
+    The log10 probability of a text is the root's and the gains of all sequences of up to
+    ``DEPTH`` + 1 tokens in it, its start mark included: a state's gain is that of a next word
+    without a count, and the entry of a next word with one makes up the difference.
+    """
+    entries = []
+    start = words.filter(F.col("key") == F.xxhash64(F.lit(END))).withColumn("key", F.xxhash64(F.lit(START)))
+    shorter = words.unionByName(start)
+    for length in range(1, DEPTH + 1):
+        contexts = shorter.filter(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
+        found = next_words(texts, length, filter_of(contexts, "context")).checkpoint()
+        shares = shorter.select(F.col("key").alias("suffix"), "share")
+        found = with_values_of_many_groups(found, shares, "suffix", "context").checkpoint()
+        states = found.groupBy("context").agg(
+            F.count("*").alias("kinds"),
+            F.sum(F.col("n") - 1).alias("counted"),
+            F.sum((F.col("n") - 1) * F.log((F.col("n") - 1) / F.col("share"))).alias("logs"),
+            F.sum("share").alias("shares"),
+        )
+        states = states.join(contexts, "context").withColumn("left", 1 - F.col("counted") / F.col("total"))
+        states = states.withColumn("rest", F.col("left") / F.greatest(1 - F.col("shares"), F.lit(1e-12)))
+        # Twice this is what a test of independence compares with the number of kinds.
+        divergence = F.col("logs") - F.col("counted") * F.log("total") + F.col("total") * F.col("left") * F.log("rest")
+        states = states.select("context", "total", F.when(divergence > F.col("kinds"), F.log10("rest")).alias("rest")).checkpoint()
+        own = (F.col("n") - 1) / F.col("total")
+        is_state = F.isnotnull("rest")
+        shorter = (
+            with_values_of_many_groups(found, states, "context", "suffix")
+            .select(
+                F.xxhash64("context", "suffix").alias("key"),
+                "n",
+                F.when(is_state, own).otherwise(F.col("share")).alias("share"),
+                F.when(is_state, F.log10(own / F.col("share")) - F.col("rest")).alias("gain"),
+            )
+            .checkpoint()
+        )
+        entries.append(states.filter(is_state).select(F.col("context").alias("key"), F.col("total").alias("n"), F.col("rest").alias("gain")))
+        entries.append(shorter.filter("gain is not null").select("key", "n", "gain"))
+    return reduce(DataFrame.unionByName, entries)
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -145,53 +177,81 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     the tree.  A null text is empty and consists of its end.  Texts that share an id, or have
     none, are scored together in one row.
     """
-    words = training.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    words = training.mapInArrow(count_words, "word string, n long").groupBy(F.xxhash64("word").alias("key")).agg(F.sum("n").alias("n")).checkpoint()
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_tokens + 0.5 * (n_words + 1)
-    table = words.filter(F.col("n") >= n_tokens * KNOWN_SHARE).toArrow()
-    known = dict(zip(table["word"].to_pylist(), ((table["n"].to_numpy() + 0.5) / scale).tolist()))
-    least = (n_tokens * SYMBOL_SHARE + 0.5) / scale
-    tree = grow(training, {word: share for word, share in sorted(known.items()) if share >= least}, n_tokens)
-    logs = {word: float(np.log10(share)) for word, share in known.items()}
-
-    schema = "doc_id long, word string, n_tokens long, n_known long, base_score double, gain double"
-    rows = docs.select("doc_id", "text").mapInArrow(partial_scores(tree, logs), schema)
-    count = F.coalesce("n", F.lit(0))
-    is_word = F.col("n_tokens") == 0
+
+    def share(count: Column) -> Column:
+        return (count + 0.5) / scale
+
+    tree = grow(training, words.withColumn("share", share(F.col("n"))))
+    entries = words.select("key", "n", F.col("n").alias("count"), F.lit(0.0).alias("gain"))
+    entries = entries.unionByName(tree.withColumn("count", F.lit(0).cast("long")))
+    entries = entries.groupBy("key").agg(F.max("n").alias("n"), F.sum("count").alias("count"), F.sum("gain").alias("gain")).checkpoint()
+    is_known = F.col("n") >= n_tokens * KNOWN_SHARE
+    known = entries.filter(is_known).select("key", "count", F.log10(share(F.col("count"))).alias("base"), "gain").toArrow()
+    rarer = filter_of(entries.filter(~is_known & (F.col("gain") != 0)), "key")
+
+    schema = "doc_id long, key long, kind int, n_tokens long, n_known long, base_score double, gain double"
+    rows = docs.select("doc_id", "text").mapInArrow(partial_scores(known, rarer), schema)
+    found = entries.filter(~is_known).select("key", "count", F.col("gain").alias("more"))
+    count = F.coalesce("count", F.lit(0))
+    is_word = F.col("kind") == WORD
     return (
-        rows.join(words, "word", "left")
+        rows.join(found, "key", "left")
         .groupBy("doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.when(is_word, (count > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-            F.sum(F.when(is_word, F.log10((count + 0.5) / scale)).otherwise(F.col("base_score"))).alias("base_score"),
-            F.sum("gain").alias("gain"),
+            F.sum(F.when(is_word, F.log10(share(count))).otherwise(F.col("base_score"))).alias("base_score"),
+            F.sum(F.when(F.col("kind") == TEXT, F.col("gain")).otherwise(F.coalesce("more", F.lit(0.0)))).alias("gain"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("gain")).alias("score"))
     )
 
 
-def partial_scores(tree: SuffixTree, logs: dict[str, float]) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """One row per document with all that the broadcast part of the model tells, and one for
-    each occurrence of a rarer word, whose count is looked up in the table."""
+TEXT, WORD, SEQUENCE = range(3)
+
+
+def partial_scores(known: pa.Table, rarer: np.ndarray) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """One row per document with all that the ``known`` entries tell, and one for each occurrence
+    of another word, or of a longer sequence that may have an entry in the table."""
+    keys = known["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = np.append(keys[order], np.uint64(2**64 - 1))
+    counts, bases, gains = (np.append(known[name].to_numpy()[order], 0) for name in ("count", "base", "gain"))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        hashes = Memo(hash_of_word)
         for batch in batches:
-            ids, names, numbers = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = tokens_of(text.as_py())
-                found = [logs[token] for token in tokens if token in logs]
-                # No word of the table starts like this, and the rows spread over all tasks.
-                ids.append(doc_id)
-                names.append(f"{END}{doc_id}")
-                numbers.append((len(tokens), len(found), sum(found), tree.gain(tokens)))
-                rare = [token for token in tokens if token not in logs]
-                ids += [doc_id] * len(rare)
-                names += rare
-                numbers += [(0, 0, 0.0, 0.0)] * len(rare)
-            columns = zip(*numbers) if numbers else [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            arrays = [pa.array(ids, pa.int64()), pa.array(names, pa.string()), *(pa.array(column, kind) for column, kind in zip(columns, types))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "word", "n_tokens", "n_known", "base_score", "gain"])
+            ids = batch.column(0)
+            for first, found, place in hashed_texts(batch.column(1), hashes):
+                text = np.cumsum(place == 0) - 1
+                size = int(text[-1]) + 1
+                n_known, base, gain = np.zeros(size), np.zeros(size), np.zeros(size)
+                rows = [(np.arange(size), hash_of_pair(np.arange(first, first + size).astype(np.uint64), found[place == 0]), TEXT)]
+                for length in range(1, DEPTH + 2):
+                    if length > 1:
+                        found = np.concatenate([found[:1], hash_of_pair(found[:-1], found[1:])])
+                    here = np.flatnonzero(place >= length - 1)
+                    at = np.searchsorted(keys[:-1], found[here])
+                    hit = keys[at] == found[here]
+                    gain += np.bincount(text[here[hit]], gains[at[hit]], size)
+                    other = here[~hit]
+                    if length == 1:
+                        word = hit & (place[here] > 0)
+                        n_known += np.bincount(text[here[word]], counts[at[word]] > 0, size)
+                        base += np.bincount(text[here[word]], bases[at[word]], size)
+                        rows.append((text[other[place[other] > 0]], found[other[place[other] > 0]], WORD))
+                        other = other[place[other] == 0]
+                    other = other[may_hold(rarer, found[other])]
+                    rows.append((text[other], found[other], SEQUENCE))
+                texts, sought = (np.concatenate([row[i] for row in rows]) for i in (0, 1))
+                kinds = np.repeat([row[2] for row in rows], [len(row[0]) for row in rows]).astype(np.int32)
+                rest = np.zeros(len(texts) - size)
+                sums = [np.concatenate([x, rest]) for x in (np.bincount(text) - 1, n_known, base, gain)]
+                arrays = [ids.take(pa.array(texts + first)), pa.array(sought.view(np.int64)), pa.array(kinds)]
+                arrays += [pa.array(x.astype(np.int64)) for x in sums[:2]] + [pa.array(x) for x in sums[2:]]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "key", "kind", "n_tokens", "n_known", "base_score", "gain"])
 
     return run
