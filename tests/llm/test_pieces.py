@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textbayes.llm import pieces
 from textbayes.llm.pieces import SPACE, PieceCoder, decode_ids, encode_and_restore, encode_text, read_model
-from textbayes.llm.token_counts import TokenCounter, count_tokens
+from textbayes.llm.token_counts import TokenCounter, count_tokens, with_token_counts
 
 MODEL = read_model("piece_bpe_32k.model")
 ODD_TEXTS = ["", " ", "   ", "a", "a  b ", "\n\n x", "a▁b", "</s> <0x0A>", "\x00é😀日本", "x" * 3000, " " * 40 + "y", "=-" * 500, "ab\r\n" * 30]
@@ -37,6 +38,16 @@ def test_counts_do_not_depend_on_where_a_text_is_cut(texts, chunk_chars):
     assert [counter.count(text, chunk_chars) for text in texts] == [len(library.encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("chunk_chars", [3, 64])
+def test_long_texts_are_counted_by_rows_of_chunks(spark, texts, chunk_chars):
+    library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
+    texts = [*texts, texts[-1], "😀a" * 70, None]
+    rows = spark.createDataFrame([(None if i % 50 == 0 else i // 2, text) for i, text in enumerate(texts)], "id long, text string")
+    found = with_token_counts(rows, "text", MODEL, chunk_chars).collect()
+    expected = [(None if i % 50 == 0 else i // 2, len(library.encode(text or ""))) for i, text in enumerate(texts)]
+    assert Counter((row.id, row.n_tokens) for row in found) == Counter(expected)
+
+
 def test_columns_handle_null_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "the text"), (2, None), (3, "")], "id long, text string")
     found = rows.select("id", encode_text(F.col("text"), MODEL).alias("ids"), count_tokens(F.col("text"), MODEL).alias("n"))

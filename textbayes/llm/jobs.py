@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textbayes.llm import mixing, nearest, quality, shards, simhash, suffix_tree, url_rules, warc
 from textbayes.llm.pieces import encode_and_restore, read_model
-from textbayes.llm.token_counts import count_tokens
+from textbayes.llm.token_counts import with_token_counts
 from textbayes.llm.words import word_count
 from textbayes.session import ensure_checkpoint_dir, new_job_folder, read_table
 
@@ -36,9 +36,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        count_tokens(F.col("text"), read_model(PIECE_MODEL)).alias("n_tokens"),
+        "text",
     )
-    return docs.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    return with_token_counts(docs, "text", read_model(PIECE_MODEL)).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,17 +8,20 @@ count.  States are compiled when a text first reaches them.
 A chunk of text maps the state before it to the state behind it and the tokens added.  At the
 start of a stretch (a run of spaces or a line end, with what follows) every state goes on alike,
 so a chunk's map is a head still to be read from the state before it, a count, and a fixed state
-behind it.  Such maps compose in any grouping: a scan over the chunks gives a long text's count.
+behind it.  Such maps compose in any grouping: many tasks compute those of a long text's chunks, and
+putting them together in order gives its count.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
 from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.llm.pieces import SPACE, Memo, PieceTable
@@ -95,7 +98,10 @@ class TokenCounter:
             self.restart()
         text = SPACE + text.replace(" ", SPACE)  # the model puts a space in front of every text
         chunks = (text[at : at + chunk_chars] for at in range(0, len(text), chunk_chars))
-        whole = reduce(self.compose, map(self.chunk_map, chunks))
+        return self.total(map(self.chunk_map, chunks))
+
+    def total(self, maps: Iterable[ChunkMap]) -> int:
+        whole = reduce(self.compose, maps)
         return self.run(self.start, whole.head)[1] + whole.tokens
 
 
@@ -117,3 +123,42 @@ def count_tokens(text: Column, model: bytes) -> Column:
         return pa.array((count_one(x or "") for x in texts.to_pylist()), pa.int64())
 
     return count(text)
+
+
+def with_token_counts(rows: DataFrame, text: str, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """``rows`` with ``n_tokens`` instead of the text, counted as by ``count_tokens``.
+
+    Texts of more than ``chunk_chars`` characters are cut, and their chunks dealt over all tasks.
+    ``rows`` is read twice.
+    """
+    others = [name for name in rows.columns if name != text]
+    is_long = F.coalesce(F.length(text), F.lit(0)) > chunk_chars
+
+    @F.arrow_udf("head string, tokens long, behind string")
+    def map_of(chunks: pa.Array, numbers: pa.Array) -> pa.Array:
+        found = []
+        for chunk, number in zip(chunks.to_pylist(), numbers.to_pylist()):
+            one = counter(model)
+            if len(one.states) > MOST_STATES:
+                one.restart()
+            head, tokens, behind = one.chunk_map(SPACE * (number == 0) + chunk.replace(" ", SPACE))
+            found.append({"head": head, "tokens": tokens, "behind": behind and json.dumps(behind[None])})
+        return pa.array(found, pa.struct([("head", pa.string()), ("tokens", pa.int64()), ("behind", pa.string())]))
+
+    @F.arrow_udf("long")
+    def total(texts: pa.Array) -> pa.Array:
+        one = counter(model)
+
+        def read(chunk: dict) -> ChunkMap:
+            behind = chunk["behind"] and one.edges_of(tuple(map(tuple, json.loads(chunk["behind"]))))
+            return ChunkMap(chunk["head"], chunk["tokens"], behind)
+
+        return pa.array((one.total(map(read, chunks)) for chunks in texts.to_pylist()), pa.int64())
+
+    # Possessive, as a greedy repeat recurses where characters differ in width.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chunk_chars}}}+"), F.lit(0))
+    cut = rows.filter(is_long).withColumn("_row", F.monotonically_increasing_id()).select("_row", *others, F.posexplode(chunks).alias("_number", "_chunk"))
+    maps = cut.repartition("_row", "_number").select("_row", "_number", *others, map_of("_chunk", "_number").alias("_map"))
+    in_order = F.sort_array(F.collect_list(F.struct("_number", "_map.head", "_map.tokens", "_map.behind")))
+    long_rows = maps.groupBy("_row", *others).agg(in_order.alias("_maps")).select(*others, total("_maps").alias("n_tokens"))
+    return rows.filter(~is_long).select(*others, count_tokens(F.col(text), model).alias("n_tokens")).unionByName(long_rows)
