@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.llm import mixing, nearest, quality, shards, simhash, suffix_tree, url_rules, warc
+from textbayes.llm.alignment import aligned_tokens, with_link_counts
+from textbayes.llm.byte_pairs import byte_coder
 from textbayes.llm.pieces import encode_and_restore, read_model
 from textbayes.llm.token_counts import with_token_counts
 from textbayes.llm.words import word_count
 from textbayes.session import ensure_checkpoint_dir, new_job_folder, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 TOKEN_LIMIT = 4096
 SOURCE_WEIGHTS = [1, 2, 3]
 SHARDS = 24
@@ -76,6 +81,34 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.restored")
 
 
+def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and the digest of what they decode to."""
+    model = read_model(BYTE_MODEL)
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        coder, rows = byte_coder(model), []
+        for text in texts:
+            ids = coder.encode(text.as_py() or "")
+            rows.append((len(ids), sha256(ids.tobytes()).hexdigest(), sha256(coder.decode(ids).encode()).hexdigest()))
+        columns = zip(*rows) if rows else ([], [], [])
+        return pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", digests.asNondeterministic()(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def document_token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how usual their links are."""
+    folder = new_job_folder(spark, "alignments")
+    found = aligned_tokens(F.col("text"), read_model(BYTE_MODEL), read_model(PIECE_MODEL))
+    rows = read_table(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rows = rows.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id())
+    rows.write.option("compression", "zstd").parquet(folder)
+    return with_link_counts(spark.read.parquet(folder), "row").drop("row")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict for every document."""
     rows = quality.ledger(read_table(spark, tables_dir, "documents"), "doc_id", "text")
