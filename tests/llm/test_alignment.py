@@ -3,7 +3,6 @@ from collections import Counter
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from textbayes.llm import alignment
@@ -49,9 +48,8 @@ def by_hand(texts):
         yield len(a), len(b), ";".join(groups), links
 
 
-@pytest.mark.parametrize("stretch, known_pairs", [(2048, 1 << 21), (3, 40)])
-def test_alignment_and_counts_equal_those_by_hand(spark, monkeypatch, texts, stretch, known_pairs):
-    monkeypatch.setattr(alignment, "STRETCH", stretch)
+@pytest.mark.parametrize("known_pairs", [1 << 21, 40])
+def test_alignment_and_counts_equal_those_by_hand(spark, monkeypatch, texts, known_pairs):
     monkeypatch.setattr(alignment, "KNOWN_PAIRS", known_pairs)
     expected = list(by_hand(texts))
     counts = Counter(link for *_, links in expected for link in links)
@@ -60,18 +58,17 @@ def test_alignment_and_counts_equal_those_by_hand(spark, monkeypatch, texts, str
         most[j] = max(most.get(j, 0), n)
 
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
-    aligned = docs.select("id", aligned_tokens(F.col("text"), A_MODEL, B_MODEL).alias("found")).select("id", "found.*").checkpoint()
-    rows = aligned.orderBy("id").collect()
+    aligned = aligned_tokens(docs, A_MODEL, B_MODEL).checkpoint()
+    rows = aligned.orderBy("key").collect()
     assert [(r.n_a, r.n_b, r.groups, [(x >> 32, x % 2**32) for x in r.links]) for r in rows] == expected
     assert [r.n_groups for r in rows] == [len(groups.split(";")) if groups else 0 for _, _, groups, _ in expected]
-    found = [(r.n_links, r.n_best, r.count_sum) for r in with_link_counts(aligned, "id").orderBy("id").collect()]
+    found = [(r.n_links, r.n_best, r.count_sum) for r in with_link_counts(aligned, "key").orderBy("key").collect()]
     assert found == [(len(x), sum(counts[link] == most[link[1]] for link in x), sum(counts[link] for link in x)) for *_, x in expected]
 
 
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "id long, text string")
-    aligned = docs.select("id", aligned_tokens(F.col("text"), A_MODEL, B_MODEL).alias("found")).select("id", "found.*")
-    assert with_link_counts(aligned, "id").collect() == []
+    assert with_link_counts(aligned_tokens(docs, A_MODEL, B_MODEL), "key").collect() == []
 
 
 def test_long_texts_are_aligned_in_stretches(monkeypatch, texts):

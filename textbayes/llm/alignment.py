@@ -8,16 +8,17 @@ of many texts move in lockstep, as one vector, from which finished texts are tak
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from textbayes.llm.byte_pairs import byte_coder
+from textbayes.llm.byte_pairs import WORDS, ByteCoder
 from textbayes.llm.pieces import SPACE
 from textbayes.session import ensure_checkpoint_dir
 
@@ -29,14 +30,15 @@ STRETCH = 2048
 KNOWN_PAIRS = 1 << 21
 
 Batches = Iterable[pa.RecordBatch]
+NO_IDS = np.zeros(0, np.int64)
 
 
 class Side:
     """Token ids of some texts, one text after another, and the byte where each token ends."""
 
-    def __init__(self, texts: list[array], lengths: np.ndarray):
+    def __init__(self, texts: list[np.ndarray], lengths: np.ndarray):
         self.sizes = np.array([len(ids) for ids in texts], np.int64)
-        self.ids = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(ids, np.int32) for ids in texts if ids)])
+        self.ids = np.concatenate([NO_IDS, *texts])
         self.ends = np.cumsum(lengths[self.ids])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -59,28 +61,34 @@ def align(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
     The texts must have the same bytes on both sides.
     """
-    links, cuts = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
+    a_links, b_links, a_cuts = [NO_IDS], [NO_IDS], [NO_IDS]
     i, j, stop = stretches(a, b)
     while len(i):
-        links.append(np.stack([i, j]))
-        ahead = a.ends[i] - b.ends[j]
-        cuts.append(links[-1][:, ahead == 0])
-        i, j = i + (ahead <= 0), j + (ahead >= 0)
+        a_links.append(i)
+        b_links.append(j)
+        a_end, b_end = a.ends[i], b.ends[j]
+        a_cuts.append(i[a_end == b_end])
+        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
         going = i < stop
         if not going.all():
             i, j, stop = i[going], j[going], stop[going]
-    links, cuts = np.concatenate(links, 1), np.concatenate(cuts, 1)
-    return *links[:, np.argsort(links.sum(0))], *np.sort(cuts)
+    a_links, b_links, a_cuts = map(np.concatenate, (a_links, b_links, a_cuts))
+    order = np.argsort(a_links + b_links)
+    a_cuts.sort()
+    return a_links[order], b_links[order], a_cuts, np.searchsorted(b.ends, a.ends[a_cuts])
 
 
 class Tokenizers:
     """A byte-level BPE file (side a) and a SentencePiece model (side b), which puts a space in front."""
 
     def __init__(self, a_model: bytes, b_model: bytes):
-        self.a, self.b = byte_coder(a_model), sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        a_tokens = ByteCoder(a_model)
+        ranks = {token: i for i, token in a_tokens.token_bytes.items() if i not in a_tokens.special.values()}
+        self.a = tiktoken.Encoding("a", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(SPACE, " ").encode() for i, x in enumerate(pieces)]
-        self.a_lengths = np.array([len(self.a.token_bytes[i]) for i in range(len(self.a.token_bytes))])
+        self.a_lengths = np.array([len(a_tokens.token_bytes[i]) for i in range(len(a_tokens.token_bytes))])
         self.b_lengths = np.array([len(x) for x in self.b_bytes])
         # Every id as text, followed by what stands behind it within a group, and at the end of one.
         self.a_texts, self.b_texts = (
@@ -90,13 +98,13 @@ class Tokenizers:
 
     def encode(self, texts: list[str | None]) -> tuple[Side, Side]:
         """Both sides of some texts; one whose bytes a tokenizer does not keep has no tokens."""
-        sides: tuple[list[array], list[array]] = [], []
+        a, b = [], []
         for text in texts:
-            ids = array("i", self.b.encode(text)) if text else array("i")
+            ids = self.b.encode(text) if text else []
             whole = b"".join(map(self.b_bytes.__getitem__, ids)) == f" {text}".encode()
-            sides[0].append(self.a.encode(f" {text}", special=False) if whole else array("i"))
-            sides[1].append(ids if whole else array("i"))
-        return Side(sides[0], self.a_lengths), Side(sides[1], self.b_lengths)
+            a.append(self.a.encode_to_numpy(f" {text}").astype(np.int64) if whole else NO_IDS)
+            b.append(np.array(ids, np.int64) if whole else NO_IDS)
+        return Side(a, self.a_lengths), Side(b, self.b_lengths)
 
     def groups(self, a: Side, b: Side, a_cuts: np.ndarray, b_cuts: np.ndarray) -> list[str]:
         """Ids of each text by groups, as ``a1,a2|b1;a3|b2,b3``."""
@@ -111,46 +119,43 @@ class Tokenizers:
         return ["".join(names[start:end])[:-1] for start, end in zip(ends - a.sizes - b.sizes, ends)]
 
 
-def parts(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in lists of a bounded size; a very long one stands alone."""
+def parts(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """The texts in lists of a bounded size, and where each begins; a very long text ends its list."""
     found, size = [], 0
-    for one in texts:
+    for at, one in enumerate(texts):
         found.append(one.as_py())
         size += len(found[-1] or "")
-        if len(found) == TEXTS or size > CHARS:
-            yield found
+        if len(found) == TEXTS or size > CHARS or at == len(texts) - 1:
+            yield at + 1 - len(found), found
             found, size = [], 0
-    yield found
 
 
-ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<long>"
-
-
-def aligned_tokens(text: Column, a_model: bytes, b_model: bytes) -> Column:
-    """A struct with the alignment of a text: tokens on both sides, groups and links.
+def aligned_tokens(texts: DataFrame, a_model: bytes, b_model: bytes) -> DataFrame:
+    """``key, n_a, n_b, n_groups, groups, links`` for texts given as a key and a text, in this order.
 
     A group is written as its ids on both sides, ``a1,a2|b1``, and groups are joined by ``;``.  A
     link is the id on side a times 2^32 plus that on side b.  A text that is null or empty, or holds
-    U+2581, which side b does not tell from a space, has no tokens.
+    U+2581, which side b does not tell from a space, has no tokens.  Keys may be null or repeated.
     """
-    tokenizers: list[Tokenizers] = []
-
-    @F.arrow_udf(ALIGNED)
-    def of_texts(texts: pa.Array) -> pa.Array:
-        if not tokenizers:
-            tokenizers.append(Tokenizers(a_model, b_model))
-        found = []
-        for part in parts(texts):
-            a, b = tokenizers[0].encode(part)
-            a_links, b_links, a_cuts, b_cuts = align(a, b)
-            n_groups = np.diff(np.searchsorted(a_cuts, np.append(a.starts, len(a.ids))))
-            ends = np.searchsorted(a_links, np.append(a.starts, len(a.ids)))
-            links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(a.ids[a_links].astype(np.int64) << 32 | b.ids[b_links]))
-            columns = [pa.array(a.sizes), pa.array(b.sizes), pa.array(n_groups), pa.array(tokenizers[0].groups(a, b, a_cuts, b_cuts), pa.string()), links]
-            found.append(pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups", "links"]))
-        return pa.concat_arrays(found)
-
-    return of_texts.asNondeterministic()(text)
+    names = ["key", "n_a", "n_b", "n_groups", "groups", "links"]
+
+    def of_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tokenizers = Tokenizers(a_model, b_model)
+        for batch in batches:
+            for at, part in parts(batch.column(1)):
+                a, b = tokenizers.encode(part)
+                a_links, b_links, a_cuts, b_cuts = align(a, b)
+                starts = np.append(a.starts, len(a.ids))
+                links = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(a_links, starts), pa.int32()), pa.array(a.ids[a_links] << 32 | b.ids[b_links])
+                )
+                columns = [a.sizes, b.sizes, np.diff(np.searchsorted(a_cuts, starts)), tokenizers.groups(a, b, a_cuts, b_cuts)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), *map(pa.array, columns), links], names)
+
+    schema = StructType().add("key", texts.schema[0].dataType)
+    for name in names[1:4]:
+        schema = schema.add(name, "long")
+    return texts.mapInArrow(of_texts, schema.add("groups", "string").add("links", ArrayType(LongType())))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

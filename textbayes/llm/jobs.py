@@ -101,8 +101,8 @@ def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document, and how usual their links are."""
     folder = new_job_folder(spark, "alignments")
-    found = aligned_tokens(F.col("text"), read_model(BYTE_MODEL), read_model(PIECE_MODEL))
-    rows = read_table(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rows = aligned_tokens(docs, read_model(BYTE_MODEL), read_model(PIECE_MODEL)).withColumnRenamed("key", "doc_id")
     digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     rows = rows.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id())
     rows.write.option("compression", "zstd").parquet(folder)
