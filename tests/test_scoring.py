@@ -30,11 +30,43 @@ def test_best_classes_equal_the_ranking_of_all_scores(spark):
     test = [(i, None, dice.choices([*words, "new"], k=dice.randrange(6))) for i in range(40)]
     model, test = nb.fit(docs(spark, training)), docs(spark, test)
     assert model.classes.count() > 1000
-    full = scoring.rank_classes(scoring.document_scores(model, test), ["doc_id"], 3).select("doc_id", "rank", "label", "score")
-    assert rows_of(scoring.top_k_classes(model, test, 3).collect()) == rows_of(full.collect())
+    full = scoring.document_scores(model, test).collect()
+    by_doc = {doc_id: [] for doc_id, _, _ in full}
+    for row in full:
+        by_doc[row.doc_id].append((-round(row.score, scoring.RANK_DECIMALS), row.label, row.score))
+    best = [(doc_id, i + 1, x[1], x[2]) for doc_id, found in by_doc.items() for i, x in enumerate(sorted(found)[:3])]
+    assert rows_of(scoring.top_k_classes(model, test, 3).collect()) == rows_of(best)
     summed = {}
     for row in scoring.token_scores(model, test).collect():
         summed[row.doc_id, row.label] = summed.get((row.doc_id, row.label), 0.0) + row.log_lik
     priors = {row.label: row.log_prior for row in model.classes.collect()}
-    for row in full.collect():
+    for row in full:
         assert row.score == pytest.approx(summed[row.doc_id, row.label] + priors[row.label])
+
+
+def plan_of(df):
+    """The plan as it ran, with what was decided on the way."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_the_stored_token_table_is_joined_where_it_lies(spark):
+    training = [(i, f"c{i % 3}", [f"w{i}", f"w{i * 7 % 1000}"]) for i in range(3000)]
+    model = nb.fit(docs(spark, training), materialize=True)
+    test = docs(spark, [(i, None, ["w1", f"w{i}"]) for i in range(3000)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_of(scoring.predict(model, test))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(token" in plan  # the documents' tokens
+    assert plan.count("Exchange hashpartitioning(token") == 1
+
+
+def test_a_token_of_every_document_and_one_without_a_class_are_joined_by_broadcast(spark):
+    model = nb.fit(docs(spark, [(1, "A", ["x", "x", "y"]), (2, "B", ["y", "z"])]))
+    test = docs(spark, [(i, "A" if i % 2 else "C", ["x", "new", f"n{i}", f"m{i}"]) for i in range(3000)])
+    assert {(row.doc_id, row.prediction) for row in scoring.predict(model, test).collect()} == {(str(i), "A") for i in range(3000)}
+    wrong = scoring.disagreements(model, test)
+    assert {(row.label, row.prediction, row.gap) for row in wrong.collect()} == {("C", "A", None)} and wrong.count() == 1500

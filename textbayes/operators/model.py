@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.operators import stats
+from textbayes.session import stored_as_partitioned
 
 CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "log_prior", "log_unseen", "vocab_size", "total_docs")
 TOKEN_COLUMNS = ("label", "token", "n", "log_lik")
@@ -88,6 +89,16 @@ class NaiveBayesModel:
     classes: DataFrame
     tokens: DataFrame
     by: tuple[str, ...] = ()
+    # Smoothing constants that share one token table; its log likelihoods then are those of add-one smoothing.
+    alphas: tuple[float, ...] = ()
+
+    def smoothed_by(self, alphas: Sequence[float]) -> NaiveBayesModel:
+        """One model per smoothing constant, with the further key ``alpha``.  Only the class table has rows
+        for each of them: counts are the same for all."""
+        alpha, v = F.col("alpha"), F.col("vocab_size")
+        classes = self.classes.withColumn("alpha", F.explode(F.array(*map(F.lit, alphas))))
+        classes = classes.withColumn("log_unseen", F.log(alpha) - F.log(F.col("n_tokens") + alpha * v))
+        return NaiveBayesModel(classes, self.tokens, ("alpha", *self.by), tuple(alphas))
 
     def save(self, path: str) -> None:
         """Write the class and token tables as Parquet; fails if the folder exists."""
@@ -106,23 +117,16 @@ class NaiveBayesModel:
         return NaiveBayesModel.load(self.classes.sparkSession, path, self.by)
 
     def checkpointed(self) -> NaiveBayesModel:
-        """Materialise both tables in the session's checkpoint folder.
-
-        The token table is hash-partitioned by (keys, token) over the session's
-        shuffle width first; the checkpoint keeps that partitioning, so joins of
-        documents' tokens with the model shuffle only the document side.
-        """
-        from textbayes.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(self.classes.sparkSession)
-        tokens = by_token(self.tokens, self.by).checkpoint()
+        """Materialise both tables in the session's checkpoint folder."""
+        tokens = stored_by_token(self.tokens, self.by)
         return NaiveBayesModel(self.classes.checkpoint(), tokens, self.by)
 
 
-def by_token(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Hash-partition a token-keyed table by (by..., token) over the session's shuffle width."""
+def stored_by_token(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Materialise a token-keyed table, hash-partitioned by (by..., token) over the session's shuffle width
+    and sorted by these, so that joins on them neither move nor sort it."""
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(width, *by, "token")
+    return stored_as_partitioned(df.repartition(width, *by, "token").sortWithinPartitions(*by, "token"))
 
 
 def _labelled(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,13 +141,10 @@ def fit(docs: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> N
     Tokens are exploded and counted once, per (class, token).  T(c) and V are
     derived from those counts and D(c) from a count of documents that never
     splits text, so a materialised model tokenises its corpus a single time.
-    With ``materialize`` the counts and both model tables are checkpointed.
+    With ``materialize`` the counts and the class table are checkpointed.
     """
     keys = list(by)
-    labelled = _labelled(docs, keys)
-    counts = stats.token_class_counts(labelled, keys)
-    if materialize:
-        counts = by_token(counts, keys).checkpoint()
+    counts = stats.token_class_counts(_labelled(docs, keys), keys)
     doc_counts = docs.where(F.col("label").isNotNull()).groupBy(*keys, "label").agg(
         F.count(F.lit(1)).alias("n_docs")
     )
@@ -156,24 +157,22 @@ def model_from_counts(
     """The model of exact token counts ``(by..., label, token, n)`` and document counts
     ``(by..., label, n_docs)`` of the same corpus; a class without tokens has T(c) = 0.
 
-    With ``materialize`` the class table is checkpointed first, and then the token
-    table built from it, partitioned by token.
+    With ``materialize`` the counts are stored first, by token, and then the class table made from them.
     """
+    return _model(stored_by_token(counts, by) if materialize else counts, doc_counts, by, materialize)
+
+
+def _model(counts: DataFrame, doc_counts: DataFrame, by: Sequence[str], materialize: bool) -> NaiveBayesModel:
+    """As above; the token table adds likelihoods to the counts, which stay where they are."""
     keys = list(by)
     totals = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n_tokens"))
     class_stats = doc_counts.join(totals, [*keys, "label"], "left").select(
         *keys, "label", "n_docs", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")
     )
-    vocab = stats.vocabulary_size_of_counts(counts, keys)
-    classes = build_classes(class_stats, vocab, keys)
-    if not materialize:
-        return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
-    from textbayes.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(counts.sparkSession)
-    classes = classes.checkpoint()
-    tokens = build_tokens(counts, classes, keys)
-    return NaiveBayesModel(classes, by_token(tokens, keys).checkpoint(), tuple(keys))
+    classes = build_classes(class_stats, stats.vocabulary_size_of_counts(counts, keys), keys)
+    if materialize:
+        classes = classes.checkpoint()
+    return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
 
 
 def from_counts(
@@ -188,11 +187,8 @@ def from_counts(
     keys = list(by)
     counts = token_counts.join(class_docs.select(*keys, "label"), [*keys, "label"], "left_semi")
     if materialize:
-        from textbayes.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(counts.sparkSession)
-        counts = by_token(counts, keys).checkpoint()
-    return model_from_counts(counts, class_docs.select(*keys, "label", "n_docs"), keys, materialize)
+        counts = stored_by_token(counts)  # documents to be classified know nothing of these keys
+    return _model(counts, class_docs.select(*keys, "label", "n_docs"), keys, materialize)
 
 
 def log_priors(model: NaiveBayesModel) -> DataFrame:
@@ -212,17 +208,14 @@ def summary(model: NaiveBayesModel) -> DataFrame:
     return model.classes.select(*model.by, *CLASS_COLUMNS)
 
 
-def fit_complements(
-    docs: DataFrame, group: str, n_groups: int, materialize: bool = False, alphas: Sequence[float] = ()
-) -> NaiveBayesModel:
+def fit_complements(docs: DataFrame, group: str, n_groups: int, materialize: bool = False) -> NaiveBayesModel:
     """One model per group value g in [0, n_groups), each trained on the documents outside g.
 
     The documents are read and their tokens counted once, per (group, class,
     token); each model's counts are the corpus totals minus its own group's, so
     no document is copied k - 1 times.  Classes with no document outside g are
     not classes of g's model, and where no document outside g has a token there is
-    no model.  With ``alphas`` there is one model per group and smoothing constant,
-    with the further key ``alpha``.
+    no model.
     """
     labelled = _labelled(docs, [group])
     groups = F.sequence(F.lit(0), F.lit(n_groups - 1))
@@ -244,14 +237,10 @@ def fit_complements(
 
     counts = complement(stats.token_class_counts(labelled, [group]), ["label", "token"], "n")
     if materialize:
-        counts = by_token(counts, [group]).checkpoint()
+        counts = stored_by_token(counts, [group])
     own_docs = docs.where(F.col("label").isNotNull()).groupBy(group, "label").agg(F.count(F.lit(1)).alias("n_docs"))
     doc_counts = complement(own_docs, ["label"], "n_docs").join(counts.select(group).distinct(), group, "left_semi")
-    if not alphas:
-        return model_from_counts(counts, doc_counts, [group], materialize)
-    alpha = F.explode(F.array(*map(F.lit, alphas)))
-    counts, doc_counts = (table.withColumn("alpha", alpha) for table in (counts, doc_counts))
-    return model_from_counts(counts, doc_counts, ["alpha", group], materialize)
+    return _model(counts, doc_counts, [group], materialize)
 
 
 def fit_from_groups(
@@ -273,8 +262,6 @@ def fit_from_groups(
         .groupBy(key, "label", "token")
         .agg(F.sum(F.col("n") * F.col("weight")).alias("n"))
     )
-    if materialize:
-        counts = by_token(counts, [key]).checkpoint()
     doc_counts = (
         docs.where(F.col("label").isNotNull())
         .groupBy(group, "label")

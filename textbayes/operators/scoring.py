@@ -8,27 +8,31 @@ ln(1 + n(w, c)) with add-one smoothing, the same score is
     log_prior(c) + L(d) * log_unseen(c) + sum over d's tokens of tf(w, d) * ln(1 + n(w, c)),
 
 where L(d) counts all of d's tokens.  Unseen pairs add ln 1 = 0, so the sum
-needs only an *inner* join of per-document token frequencies with the observed
+needs only an *inner* join of the documents' tokens with the observed
 (class, token) counts; the dense part is per (document, class) arithmetic.
 Models smoothed by another constant have n(w, c) divided by it in that logarithm.
+
+Texts are split once, into a table of tokens that every later step reads.  The stored token table
+is partitioned by token and joined where it lies.  Tokens with a large share of the documents'
+tokens would overload the task of their partition, so they are joined by broadcast instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textbayes.functions.text import positioned_token_rows
 from textbayes.operators.model import NaiveBayesModel, smoothing
-from textbayes.functions.text import positioned_token_rows, token_rows
+from textbayes.session import ensure_checkpoint_dir
 
-# Every token's model rows are copied this many times and its document rows dealt over the
-# copies, so that a token held by most documents is joined by as many tasks.
-SALTS = 8
+# Tokens with at least this share of all tokens are joined by broadcast; there can be 1 / HOT_SHARE of them.
+HOT_SHARE = 1 / 1000
 # Log weights are summed as decimals: unlike sums of doubles these do not depend on the order of
 # rows, so classes with equal counts get equal scores.
-WEIGHT, COUNT = "decimal(17,15)", "decimal(12,0)"
+WEIGHT = "decimal(17,15)"
 # Scores closer than this many decimals count as equal when classes are ranked.
 RANK_DECIMALS = 9
 
@@ -45,112 +49,137 @@ def attach_classes(rows: DataFrame, model: NaiveBayesModel, shared: Sequence[str
     return rows.join(classes, list(shared)) if shared else rows.crossJoin(classes)
 
 
-def token_frequencies(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys..., n_doc_tokens, token, tf): each document's distinct tokens with their counts."""
-    sized = docs.withColumn("n_doc_tokens", F.size("tokens"))
-    return token_rows(sized, *keys, "n_doc_tokens").groupBy(*keys, "n_doc_tokens", "token").agg(F.count(F.lit(1)).alias("tf"))
+def scored_tokens(docs: DataFrame, keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The documents with at least one token, taken apart: (keys..., row, n_doc_tokens, pos, token, doc).
 
+    Tokens are numbered from 1.  The row with ``pos`` 0 stands for the document; only there
+    ``doc`` holds its id and the columns to ``keep``.  ``row`` tells documents apart by a number, so
+    that long ids do not travel with every token.
+    """
+    sized = docs.select(*keys, F.struct("doc_id", *keep).alias("doc"), F.size("tokens").alias("n_doc_tokens"), "tokens")
+    sized = sized.where(F.col("n_doc_tokens") > 0).withColumn("row", F.monotonically_increasing_id())
+    numbered = F.posexplode(F.array_prepend("tokens", F.lit(None).cast("string"))).alias("pos", "token")
+    rows = sized.select(*keys, "row", "n_doc_tokens", "doc", numbered).where((F.col("pos") == 0) | F.col("token").isNotNull())
+    return rows.withColumn("doc", F.when(F.col("pos") == 0, F.col("doc")))
 
-def join_on_token(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join document rows with a model table on ``keys`` (token included), dealt over the salts."""
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
+def _materialised(model: NaiveBayesModel, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    ensure_checkpoint_dir(docs.sparkSession)
+    return scored_tokens(docs, _shared_keys(model, docs), keep).checkpoint()
 
-def shared_token_sums(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
-    """(model keys..., doc_id, n_doc_tokens, label, sparse) for the classes that share a token with
-    the document: the sum over its tokens of tf * ln(1 + n)."""
-    shared = _shared_keys(model, docs)
-    weights = model.tokens.select(*model.by, "label", "token", F.log1p(F.col("n") / smoothing(model.by)).cast(WEIGHT).alias("w"))
-    return (
-        join_on_token(token_frequencies(docs, [*shared, "doc_id"]), weights, [*shared, "token"])
-        .groupBy(*model.by, "doc_id", "n_doc_tokens", "label")
-        .agg(F.sum(F.col("tf").cast(COUNT) * F.col("w")).cast("double").alias("sparse"))
-    )
 
+def join_on_token(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that have a token with a model table on ``keys``, the token included.
 
-def _dense() -> F.Column:
+    ``rows`` is read three times and should be stored.
+    """
+    hot = rows.stat.freqItems(["token"], HOT_SHARE).first()[0]
+    is_hot = F.col("token").isin(hot)
+    few = F.broadcast(table.where(is_hot))
+    return rows.where(is_hot).join(few, list(keys), how).unionByName(rows.where(~is_hot).join(table, list(keys), how))
+
+
+def _token_weights(model: NaiveBayesModel, rows: DataFrame) -> tuple[DataFrame, list[Column], list[str]]:
+    """(model keys..., row, n_doc_tokens, label, w0...) for every token and class that has seen it; the
+    sums of the weights, and the keys.  A model of several smoothing constants has a weight for each."""
+    shared = _shared_keys(model, rows)
+    keys = [key for key in model.by if not (model.alphas and key == "alpha")]
+    added = [F.lit(alpha) for alpha in model.alphas] or [smoothing(model.by)]
+    weights = [F.log1p(F.col("n") / alpha).cast(WEIGHT).alias(f"w{i}") for i, alpha in enumerate(added)]
+    table = model.tokens.select(*keys, "label", "token", *weights)
+    tokens = rows.where(F.col("pos") > 0).select(*shared, "row", "n_doc_tokens", "token")
+    sums = [F.sum(f"w{i}").cast("double").alias(f"w{i}") for i in range(len(added))]
+    return join_on_token(tokens, table, [*shared, "token"]).drop("token"), sums, keys
+
+
+def shared_token_sums(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
+    """(model keys..., row, n_doc_tokens, label, sparse) for the classes that share a token with the
+    document: the sum of ln(1 + n) over its tokens."""
+    tokens, sums, keys = _token_weights(model, rows)
+    found = tokens.groupBy(*keys, "row", "n_doc_tokens", "label").agg(*sums)
+    if not model.alphas:
+        return found.withColumnRenamed("w0", "sparse")
+    each = F.array(*(F.struct(F.lit(alpha).alias("alpha"), F.col(f"w{i}").alias("sparse")) for i, alpha in enumerate(model.alphas)))
+    return found.select(*keys, "row", "n_doc_tokens", "label", F.inline(each))
+
+
+def _dense() -> Column:
     """The score of a class that shares no token with a document; it depends only on the length."""
     return F.col("log_prior") + F.col("n_doc_tokens") * F.col("log_unseen")
 
 
-def document_lengths(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys..., n_doc_tokens) of the documents with at least one token."""
-    return docs.select(*keys, F.size("tokens").alias("n_doc_tokens")).where(F.col("n_doc_tokens") > 0)
+def _order(score: Column) -> Column:
+    """Sorts the best score first, and one that cannot be computed last."""
+    return F.coalesce(-F.round(score, RANK_DECIMALS), F.lit(float("inf")))
 
 
 def document_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (model keys..., doc_id, class) for documents with at least one token."""
-    shared = _shared_keys(model, docs)
-    keys = [*model.by, "doc_id", "label"]
-    dense = attach_classes(document_lengths(docs, [*shared, "doc_id"]), model, shared).select(*keys, _dense().alias("dense"))
-    return dense.join(shared_token_sums(model, docs).drop("n_doc_tokens"), keys, "left").select(
-        *keys, (F.col("dense") + F.coalesce("sparse", F.lit(0.0))).alias("score")
-    )
+    rows = _materialised(model, docs)
+    own = rows.where(F.col("pos") == 0)
+    dense = attach_classes(own, model, _shared_keys(model, rows)).select(*model.by, "row", "label", "doc.doc_id", _dense().alias("dense"))
+    both = dense.unionByName(shared_token_sums(model, rows).drop("n_doc_tokens"), allowMissingColumns=True)
+    found = both.groupBy(*model.by, "row", "label").agg(F.max("doc_id").alias("doc_id"), F.max("dense").alias("dense"), F.max("sparse").alias("sparse"))
+    return found.select(*model.by, "doc_id", "label", (F.col("dense") + F.coalesce("sparse", F.lit(0.0))).alias("score"))
 
 
-def best_classes(model: NaiveBayesModel, docs: DataFrame, k: int) -> DataFrame:
-    """The k best classes of every document, without pairing documents with all classes.
+def rank_tokens(model: NaiveBayesModel, rows: DataFrame, k: int) -> DataFrame:
+    """(model keys..., row, doc, n_doc_tokens, sharing, best): the k best classes of every document,
+    without pairing documents with all classes.  ``rows`` come from :func:`scored_tokens`.
 
     Classes that share no token with a document rank alike for all documents of its length, so
-    the k best are found once per length.  A class that does share tokens may be among them
-    too: its full score is higher than the one by length, and the higher one counts.
+    the k best are found once per length.  They compete with those that do share tokens,
+    ``sharing``.  Both lists hold (order, label, score), and ``best`` is sorted: by score, equal
+    scores by label in code-point order.
     """
-    shared = _shared_keys(model, docs)
-    keys = [*model.by, "doc_id"]
-    lengths = document_lengths(docs, [*shared, "doc_id"])
-    by_length = attach_classes(lengths.select(*shared, "n_doc_tokens").distinct(), model, shared)
-    by_length = by_length.select(*model.by, "n_doc_tokens", "label", _dense().alias("score"))
-    by_length = rank_classes(by_length, [*model.by, "n_doc_tokens"], k).drop("rank")
-    unshared = lengths.join(by_length, [*shared, "n_doc_tokens"]).select(*keys, "label", "score")
+    shared, keys = _shared_keys(model, rows), [*model.by, "row"]
+    entry = F.struct(_order(F.col("score")).alias("order"), "label", "score")
+    own = rows.where(F.col("pos") == 0).select(*shared, "row", "doc", "n_doc_tokens")
+    by_length = attach_classes(own.select(*shared, "n_doc_tokens").distinct(), model, shared).withColumn("score", _dense())
+    by_length = by_length.groupBy(*model.by, "n_doc_tokens").agg(F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("_unshared"))
+    # Documents of D different lengths have D * D / 2 tokens together, so this table stays small.
+    own = own.join(F.broadcast(by_length), [*shared, "n_doc_tokens"])
+
     classes = F.broadcast(model.classes.select(*model.by, "label", "log_prior", "log_unseen"))
-    sharing = shared_token_sums(model, docs).join(classes, [*model.by, "label"])
-    sharing = sharing.select(*keys, "label", (_dense() + F.col("sparse")).alias("score"))
-    scores = sharing.unionByName(unshared).groupBy(*keys, "label").agg(F.max("score").alias("score"))
-    return rank_classes(scores, keys, k)
-
-
-def rank_classes(scores: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The k best classes per document: score descending, equal scores by label in code-point order."""
-    order = Window.partitionBy(*keys).orderBy(F.round("score", RANK_DECIMALS).desc_nulls_last(), F.asc("label"))
-    return (
-        scores.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .withColumn("rank", F.col("rank").cast("int"))
+    sharing = shared_token_sums(model, rows).join(classes, [*model.by, "label"]).withColumn("score", _dense() + F.col("sparse"))
+    found = own.unionByName(sharing.select(*keys, entry.alias("_entry")), allowMissingColumns=True).groupBy(*keys).agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("doc", "n_doc_tokens", "_unshared")),
+        F.collect_list("_entry").alias("sharing"),
     )
+    others = F.filter("_unshared", lambda x: ~F.array_contains("sharing.label", x["label"]))
+    return found.withColumn("best", F.slice(F.array_sort(F.concat("sharing", others)), 1, k)).drop("_unshared")
 
 
-def predict(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
-    """(model keys..., doc_id, prediction) for every document with at least one token."""
-    keys = [*model.by, "doc_id"]
-    best = best_classes(model, docs, 1)
-    return best.select(*keys, F.col("label").alias("prediction"))
+def best_classes(model: NaiveBayesModel, docs: DataFrame, k: int, keep: Sequence[str] = ()) -> DataFrame:
+    """(model keys..., doc_id, kept columns..., rank, label, score) of the k best classes of every document."""
+    ranked = rank_tokens(model, _materialised(model, docs, keep), k)
+    found = ranked.select(*model.by, "doc.*", F.posexplode("best").alias("_place", "_class"))
+    return found.select(*model.by, "doc_id", *keep, (F.col("_place") + 1).alias("rank"), "_class.label", "_class.score")
 
 
-def predict_with_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
-    """Predictions together with the best score."""
-    keys = [*model.by, "doc_id"]
-    best = best_classes(model, docs, 1)
-    return best.select(*keys, F.col("label").alias("prediction"), "score")
+def predict_tokens(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
+    """(model keys..., doc_id, kept columns..., prediction) of documents given as :func:`scored_tokens`."""
+    return rank_tokens(model, rows, 1).select(*model.by, "doc.*", F.col("best")[0]["label"].alias("prediction"))
+
+
+def predict(model: NaiveBayesModel, docs: DataFrame, *keep: str) -> DataFrame:
+    """(model keys..., doc_id, kept columns..., prediction) for every document with at least one token."""
+    return predict_tokens(model, _materialised(model, docs, keep))
 
 
 def top_k_classes(model: NaiveBayesModel, docs: DataFrame, k: int = 3) -> DataFrame:
-    keys = [*model.by, "doc_id"]
-    return best_classes(model, docs, k).select(*keys, "rank", "label", "score")
+    return best_classes(model, docs, k)
 
 
 def prediction_margin(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """The best class, the runner-up and how far the best score leads (NULL with one class)."""
-    keys = [*model.by, "doc_id"]
-    top2 = best_classes(model, docs, 2)
-    return top2.groupBy(*keys).agg(
-        F.max(F.when(F.col("rank") == 1, F.col("label"))).alias("prediction"),
-        F.max(F.when(F.col("rank") == 2, F.col("label"))).alias("runner_up"),
-        (
-            F.max(F.when(F.col("rank") == 1, F.col("score")))
-            - F.max(F.when(F.col("rank") == 2, F.col("score")))
-        ).alias("margin"),
+    first, second = F.col("best")[0], F.get("best", F.lit(1))
+    return rank_tokens(model, _materialised(model, docs), 2).select(
+        *model.by,
+        "doc.doc_id",
+        first["label"].alias("prediction"),
+        second["label"].alias("runner_up"),
+        (first["score"] - second["score"]).alias("margin"),
     )
 
 
@@ -166,10 +195,19 @@ def class_posteriors(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     )
 
 
+def predict_with_posterior(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
+    """(model keys..., doc_id, prediction, posterior) with the predicted class's share of exp(score)."""
+    entry = F.struct(_order(F.col("score")).alias("order"), "label", "score")
+    found = document_scores(model, docs).groupBy(*model.by, "doc_id").agg(F.min(entry).alias("best"), F.collect_list("score").alias("scores"))
+    total = F.aggregate("scores", F.lit(0.0), lambda sum, score: sum + F.exp(score - F.col("best.score")))
+    return found.select(*model.by, "doc_id", F.col("best.label").alias("prediction"), (1 / total).alias("posterior"))
+
+
 def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """One row per (token occurrence, class): the stored log likelihood, else the class's unseen value."""
+    ensure_checkpoint_dir(docs.sparkSession)
     shared = _shared_keys(model, docs)
-    occurrences = positioned_token_rows(docs, *shared, "doc_id")
+    occurrences = positioned_token_rows(docs, *shared, "doc_id").checkpoint()
     # One row per token: occurrences are joined before they are expanded to the classes.
     observed = model.tokens.groupBy(*model.by, "token").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "log_lik"))).alias("_observed")
@@ -191,12 +229,10 @@ def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
 def disagreements(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """(doc_id, label, prediction, gap) of documents whose best class is not their label: ``gap`` is
     the best score minus the label's, NULL when the label is not a trained class."""
-    scores = document_scores(model, docs).withColumnRenamed("label", "_class")
-    rank = F.struct((-F.round("score", RANK_DECIMALS)).alias("order"), "_class", "score")
-    return (
-        scores.join(docs.select("doc_id", "label"), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min(rank).alias("best"), F.max(F.when(F.col("_class") == F.col("label"), F.col("score"))).alias("own"))
-        .where(F.col("best._class") != F.col("label"))
-        .select("doc_id", "label", F.col("best._class").alias("prediction"), (F.col("best.score") - F.col("own")).alias("gap"))
+    ranked = rank_tokens(model, _materialised(model, docs, ["label"]), 1)
+    ranked = ranked.select("doc.*", "n_doc_tokens", "sharing", F.col("best")[0].alias("best")).where(F.col("best.label") != F.col("label"))
+    ranked = ranked.join(F.broadcast(model.classes.select("label", "log_prior", "log_unseen")), "label", "left")
+    own = F.get(F.filter("sharing", lambda x: x["label"] == F.col("label")), F.lit(0))["score"]
+    return ranked.select(
+        "doc_id", "label", F.col("best.label").alias("prediction"), (F.col("best.score") - F.coalesce(own, _dense())).alias("gap")
     )

@@ -87,20 +87,11 @@ def posterior_calibration(spark: SparkSession, tables_dir: str, bins: int = 10)
     bin is floor(posterior * bins) / bins (a posterior of 1 falls in the top bin); one row per
     bin that holds a predicted test document.
     """
-    from pyspark.sql import Window
-
     from textbayes.operators import scoring
     from textbayes.plans.common import holdout_model, test_docs
 
-    model = holdout_model(spark, tables_dir)
     docs = test_docs(spark, tables_dir)
-    posteriors = scoring.class_posteriors(model, docs)
-    order = Window.partitionBy("doc_id").orderBy(F.desc("posterior"), F.asc("label"))
-    best = (
-        posteriors.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
-        .select("doc_id", F.col("label").alias("prediction"), "posterior")
-    )
+    best = scoring.predict_with_posterior(holdout_model(spark, tables_dir), docs)
     rows = docs.select("doc_id", "label").join(best, "doc_id")
     bin_of = F.least(F.floor(F.col("posterior") * bins), F.lit(bins - 1)) / bins
     return rows.groupBy(bin_of.alias("bin")).agg(

@@ -33,8 +33,7 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_predictions(model: nb.NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """(doc_id, label, prediction): each predicted document with its true label."""
-    preds = scoring.predict(model, docs)
-    return docs.select("doc_id", "label").join(preds, "doc_id")
+    return scoring.predict(model, docs, "label")
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,9 +158,7 @@ def cross_validate_k_fold(spark: SparkSession, tables_dir: str, folds: int = FOL
     """
     held_out = train_docs(spark, tables_dir).withColumn("fold", fold_of_path("doc_id", folds))
     model = nb.fit_complements(held_out, "fold", folds, materialize=True)
-    preds = scoring.predict(model, held_out)
-    scored = held_out.select("fold", "doc_id", "label").join(preds, ["fold", "doc_id"])
-    per_fold = accuracy(scored, by=["fold"]).withColumnRenamed("n_docs", "n_predicted")
+    per_fold = accuracy(scoring.predict(model, held_out, "label"), by=["fold"]).withColumnRenamed("n_docs", "n_predicted")
     sizes = held_out.groupBy("fold").agg(F.count(F.lit(1)).alias("n_docs"))
     return sizes.join(per_fold, "fold", "left").select(
         "fold",

@@ -58,9 +58,9 @@ def accuracy_by_vocabulary(training: DataFrame, test: DataFrame, output_dir: str
     counts = stats.token_class_counts(training).join(F.broadcast(kept), "token")
     doc_counts = stats.class_doc_counts(training).crossJoin(F.broadcast(n_kept.select("size")))
     model = nb.model_from_counts(counts, doc_counts, ["size"], materialize=True)
-    docs = token_rows(test, "doc_id").join(F.broadcast(kept), "token").groupBy("size", "doc_id").agg(F.collect_list("token").alias("tokens"))
-    preds = scoring.predict(model, docs).join(test.select("doc_id", "label"), "doc_id")
-    found = accuracy(preds, by=["size"]).withColumnRenamed("n_docs", "n_predicted")
+    docs = token_rows(test, "doc_id", "label").join(F.broadcast(kept), "token")
+    docs = docs.groupBy("size", "doc_id", "label").agg(F.collect_list("token").alias("tokens"))
+    found = accuracy(scoring.predict(model, docs, "label"), by=["size"]).withColumnRenamed("n_docs", "n_predicted")
     all_sizes = spark.range(1).select(F.explode(every_size).alias("size"))
     return all_sizes.join(n_kept, "size", "left").join(found, "size", "left").select(
         "size", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_kept", "n_predicted", "n_correct")), "accuracy"

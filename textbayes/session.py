@@ -56,6 +56,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
+def stored_as_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint a table whose rows were dealt and sorted by a key, and keep that known to later joins.
+
+    Spark forgets it when the table's own plan is adaptive, so that plan alone is not.
+    """
+    spark, name = df.sparkSession, "spark.sql.adaptive.enabled"
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(name, before)
+
+
 def new_job_folder(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/textbayes/{job}-{uuid.uuid4().hex}"

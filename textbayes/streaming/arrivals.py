@@ -85,11 +85,15 @@ def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
-def classify_batch(model: NaiveBayesModel, arrivals: DataFrame) -> DataFrame:
-    """(doc_id, modified_at, prediction) for the arriving test documents with at least one token."""
+def write_classified(model: NaiveBayesModel, arrivals: DataFrame, table: str, batch_id: int) -> None:
+    """Write (doc_id, modified_at, prediction) of the arriving test documents with at least one token, once.
+
+    Their tokens are held only until they are written, so that a long stream leaves nothing behind.
+    """
     docs = news_table.split_documents(news_table.scan_documents(arrivals, "modified_at"), "test")
-    preds = scoring.predict(model, docs)
-    return docs.select("doc_id", "modified_at").join(preds, "doc_id")
+    tokens = scoring.scored_tokens(docs, keep=["modified_at"]).persist()
+    write_batch_once(scoring.predict_tokens(model, tokens), table, batch_id)
+    tokens.unpersist()
 
 
 def hourly_counts(preds: DataFrame) -> DataFrame:
@@ -103,13 +107,10 @@ def classification_handler(
     model: NaiveBayesModel, predictions_path: str, counts_path: str | None
 ) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        preds = classify_batch(model, batch)
-        if counts_path is None:
-            write_batch_once(preds, predictions_path, batch_id)
-            return
-        preds = preds.checkpoint()
-        write_batch_once(preds, predictions_path, batch_id)
-        write_batch_once(hourly_counts(preds), counts_path, batch_id)
+        write_classified(model, batch, predictions_path, batch_id)
+        if counts_path is not None:
+            written = batch.sparkSession.read.parquet(f"{predictions_path}/batch_id={batch_id}")
+            write_batch_once(hourly_counts(written), counts_path, batch_id)
 
     return handle
 
