@@ -30,9 +30,9 @@ from textbayes.session import ensure_checkpoint_dir
 
 # Tokens with at least this share of all tokens are joined by broadcast; there can be 1 / HOT_SHARE of them.
 HOT_SHARE = 1 / 1000
-# Log weights are summed as decimals: unlike sums of doubles these do not depend on the order of
-# rows, so classes with equal counts get equal scores.
-WEIGHT = "decimal(17,15)"
+# Log weights are summed as whole numbers of 2^-20 and, for what is left, 2^-50: unlike sums of doubles
+# these do not depend on the order of rows, so classes with equal counts get equal scores.
+COARSE, FINE = float(2**20), float(2**30)
 # Scores closer than this many decimals count as equal when classes are ranked.
 RANK_DECIMALS = 9
 
@@ -57,9 +57,10 @@ def scored_tokens(docs: DataFrame, keys: Sequence[str] = (), keep: Sequence[str]
     that long ids do not travel with every token.
     """
     sized = docs.select(*keys, F.struct("doc_id", *keep).alias("doc"), F.size("tokens").alias("n_doc_tokens"), "tokens")
-    sized = sized.where(F.col("n_doc_tokens") > 0).withColumn("row", F.monotonically_increasing_id())
     numbered = F.posexplode(F.array_prepend("tokens", F.lit(None).cast("string"))).alias("pos", "token")
-    rows = sized.select(*keys, "row", "n_doc_tokens", "doc", numbered).where((F.col("pos") == 0) | F.col("token").isNotNull())
+    rows = sized.withColumn("row", F.monotonically_increasing_id()).select(*keys, "row", "n_doc_tokens", "doc", numbered)
+    # One filter that needs the token: others would be applied to texts before they are spread over tasks.
+    rows = rows.where(F.col("token").isNotNull() | ((F.col("pos") == 0) & (F.col("n_doc_tokens") > 0)))
     return rows.withColumn("doc", F.when(F.col("pos") == 0, F.col("doc")))
 
 
@@ -79,27 +80,26 @@ def join_on_token(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return rows.where(is_hot).join(few, list(keys), how).unionByName(rows.where(~is_hot).join(table, list(keys), how))
 
 
-def _token_weights(model: NaiveBayesModel, rows: DataFrame) -> tuple[DataFrame, list[Column], list[str]]:
-    """(model keys..., row, n_doc_tokens, label, w0...) for every token and class that has seen it; the
-    sums of the weights, and the keys.  A model of several smoothing constants has a weight for each."""
+def shared_token_sums(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
+    """(model keys..., row, n_doc_tokens, label, sparse) for the classes that share a token with the
+    document: the sum of ln(1 + n) over its tokens.
+
+    A model of several smoothing constants has a weight for each of them in every row of one join.
+    """
     shared = _shared_keys(model, rows)
     keys = [key for key in model.by if not (model.alphas and key == "alpha")]
     added = [F.lit(alpha) for alpha in model.alphas] or [smoothing(model.by)]
-    weights = [F.log1p(F.col("n") / alpha).cast(WEIGHT).alias(f"w{i}") for i, alpha in enumerate(added)]
-    table = model.tokens.select(*keys, "label", "token", *weights)
+    parts: list[Column] = []
+    for i, alpha in enumerate(added):
+        weight = F.log1p(F.col("n") / alpha) * COARSE
+        parts += [F.floor(weight).alias(f"coarse{i}"), F.floor((weight - F.floor(weight)) * FINE).alias(f"fine{i}")]
+    table = model.tokens.select(*keys, "label", "token", *parts)
     tokens = rows.where(F.col("pos") > 0).select(*shared, "row", "n_doc_tokens", "token")
-    sums = [F.sum(f"w{i}").cast("double").alias(f"w{i}") for i in range(len(added))]
-    return join_on_token(tokens, table, [*shared, "token"]).drop("token"), sums, keys
-
-
-def shared_token_sums(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
-    """(model keys..., row, n_doc_tokens, label, sparse) for the classes that share a token with the
-    document: the sum of ln(1 + n) over its tokens."""
-    tokens, sums, keys = _token_weights(model, rows)
-    found = tokens.groupBy(*keys, "row", "n_doc_tokens", "label").agg(*sums)
+    sums = [(F.sum(f"coarse{i}") / COARSE + F.sum(f"fine{i}") / (COARSE * FINE)).alias(f"sparse{i}") for i in range(len(added))]
+    found = join_on_token(tokens, table, [*shared, "token"]).groupBy(*keys, "row", "n_doc_tokens", "label").agg(*sums)
     if not model.alphas:
-        return found.withColumnRenamed("w0", "sparse")
-    each = F.array(*(F.struct(F.lit(alpha).alias("alpha"), F.col(f"w{i}").alias("sparse")) for i, alpha in enumerate(model.alphas)))
+        return found.withColumnRenamed("sparse0", "sparse")
+    each = F.array(*(F.struct(F.lit(alpha).alias("alpha"), F.col(f"sparse{i}").alias("sparse")) for i, alpha in enumerate(model.alphas)))
     return found.select(*keys, "row", "n_doc_tokens", "label", F.inline(each))
 
 

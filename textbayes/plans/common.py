@@ -13,8 +13,13 @@ DEFAULT_POSITIVE = "VALM"
 
 
 def news_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listed-file table."""
-    return read_table(spark, tables_dir, "news_docs")
+    """The listed-file table.
+
+    One of fewer parts than the cluster has cores is dealt over all of them before its texts are
+    split into tokens; a large one is read where it lies.
+    """
+    news, cores = read_table(spark, tables_dir, "news_docs"), spark.sparkContext.defaultParallelism
+    return news.repartition(cores, "doc_path") if news.rdd.getNumPartitions() < cores else news
 
 
 def documents(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
