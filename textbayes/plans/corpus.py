@@ -36,7 +36,8 @@ def ingest(news: DataFrame, catalog: DataFrame, corpus_path: str, quarantine_pat
 
     Files already in the corpus (by doc_id) are skipped, so rerunning after a
     stop — whose append committed nothing — or after success writes each file
-    once.  The report of unknown classes and empty documents is written beside it.
+    once.  The report of unknown classes and empty documents is written beside it,
+    and each later ingest adds what it does not hold yet.
     """
     spark = news.sparkSession
     rows = news_table.corpus_rows(news)
@@ -47,8 +48,11 @@ def ingest(news: DataFrame, catalog: DataFrame, corpus_path: str, quarantine_pat
         quarantined = quarantined.join(spark.read.schema("doc_path string").parquet(quarantine_path), "doc_path", "left_anti")
     rows.write.mode("append").parquet(corpus_path)
     quarantined.write.mode("append").parquet(quarantine_path)
-    if not path_exists(spark, f"{report_path}/_SUCCESS"):
-        news_table.corpus_issues(news, catalog).write.mode("overwrite").parquet(report_path)
+    issues = news_table.corpus_issues(news, catalog)
+    if path_exists(spark, report_path):
+        reported = spark.read.schema("doc_path string, issue string").parquet(report_path)
+        issues = issues.join(reported, ["doc_path", "issue"], "left_anti")
+    issues.write.mode("append").parquet(report_path)
     return spark.read.parquet(corpus_path)
 
 

@@ -92,23 +92,26 @@ def merged_counts(spark: SparkSession, store: str, keys: list[str], value: str)
     return spark.read.parquet(store).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
-def update_model(result_lines: DataFrame, training: DataFrame, store: str) -> DataFrame:
-    """Merge the saved counts (summed over runs) and the training documents' counts into ``store``."""
+def update_model(result_lines: DataFrame, training: DataFrame, store: str, batch_id: str) -> DataFrame:
+    """Merge the saved counts (summed over runs) and the training documents' counts into ``store``.
+
+    ``batch_id`` names these documents: a later batch of others needs another name, and one that was
+    merged under its name already is not counted again.  The saved counts enter the store once.
+    """
     spark = training.sparkSession
     tokens, classes, _ = saved.imported_counts(result_lines)
     saved_tokens = tokens.groupBy("label", "token").agg(F.sum("n").alias("n"))
     saved_classes = classes.groupBy("label").agg(F.sum("n_docs").alias("n_docs"))
     merge_counts(f"{store}/tokens", "saved_runs", saved_tokens)
     merge_counts(f"{store}/classes", "saved_runs", saved_classes)
-    merge_counts(f"{store}/tokens", "training_split", stats.token_class_counts(training))
-    merge_counts(f"{store}/classes", "training_split", stats.class_doc_counts(training))
+    merge_counts(f"{store}/tokens", f"documents-{batch_id}", stats.token_class_counts(training))
+    merge_counts(f"{store}/classes", f"documents-{batch_id}", stats.class_doc_counts(training))
     return merged_counts(spark, f"{store}/tokens", ["label", "token"], "n")
 
 
 def update_model_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return update_model(
-        _lines(spark, tables_dir), train_docs(spark, tables_dir), new_job_folder(spark, "update_model_counts")
-    )
+    store = new_job_folder(spark, "update_model_counts")
+    return update_model(_lines(spark, tables_dir), train_docs(spark, tables_dir), store, "training_split")
 
 
 def evaluate_saved(result_lines: DataFrame, positive: str = DEFAULT_POSITIVE) -> DataFrame:
@@ -143,22 +146,20 @@ def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_new(news: DataFrame, result_lines: DataFrame, table: str) -> DataFrame:
     """Append predictions for test documents that no saved prediction and no earlier append covers.
 
-    A rerun after a stop skips what a committed append already holds, so each
-    document is predicted once.
+    A rerun after a stop skips the documents that a committed append already holds, so each
+    is predicted once.  Saved predictions are matched by 'LABEL/name', as their paths may lack the
+    host; earlier appends by the whole path, so that a new file of the same name counts as new.
     """
-    from textbayes.plans.holdout import labelled_predictions
     from textbayes.sources.news_table import scan_documents, split_documents
 
     spark = news.sparkSession
     docs = scan_documents(news)
     model = nb.fit(split_documents(docs, "train"), materialize=True)
     covered = saved.saved_predictions(result_lines).select("doc_key").distinct()
+    todo = split_documents(docs, "test").withColumn("doc_key", doc_key(F.col("doc_id"))).join(covered, "doc_key", "left_anti")
     if path_exists(spark, table):
-        covered = covered.unionByName(spark.read.schema("doc_key string").parquet(table)).distinct()
-    test = split_documents(docs, "test").withColumn("doc_key", doc_key(F.col("doc_id")))
-    todo = test.join(covered, "doc_key", "left_anti")
-    preds = labelled_predictions(model, todo).join(test.select("doc_id", "doc_key"), "doc_id")
-    preds.select("doc_id", "doc_key", "prediction").write.mode("append").parquet(table)
+        todo = todo.join(spark.read.schema("doc_id string").parquet(table), "doc_id", "left_anti")
+    scoring.predict(model, todo).write.mode("append").parquet(table)
     return spark.read.parquet(table).select("doc_id", "prediction")
 
 
