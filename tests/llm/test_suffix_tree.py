@@ -85,9 +85,9 @@ class CountedByHand:
         return sum(math.log10(self.share(tuple(tokens[max(i - 3, 0) : i]), tokens[i])) for i in range(1, len(tokens)))
 
 
-@pytest.mark.parametrize("known_share", [1 / 500_000, 1 / 50])
-def test_scores_equal_those_by_hand(spark, monkeypatch, known_share):
-    monkeypatch.setattr(suffix_tree, "KNOWN_SHARE", known_share)  # the larger one leaves most entries to the table
+@pytest.mark.parametrize("known_entries", [1 << 22, 20])
+def test_scores_equal_those_by_hand(spark, monkeypatch, known_entries):
+    monkeypatch.setattr(suffix_tree, "KNOWN_ENTRIES", known_entries)  # the smaller one leaves most entries to the table
     phrases = ["up to the top", "down to the floor", "in the house", "by the house"]  # the last word depends on up to three
     texts = [f"{text} {phrases[i % 4]} {phrases[i % 3]}" for i, text in enumerate(made_up_texts(400, 3))] + [None, "unseen words"]
     by_hand = CountedByHand(texts[:300])

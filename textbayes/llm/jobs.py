@@ -165,8 +165,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a suffix tree trained on four fifths of them."""
-    ensure_checkpoint_dir(spark)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    folder = new_job_folder(spark, "document_words")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", suffix_tree.word_hashes(F.col("text")).alias("words"))
+    docs = suffix_tree.stored(docs, folder, "words")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
-    scores = suffix_tree.score(docs, docs.filter(~held_out).select("text"))
+    scores = suffix_tree.score_words(docs, docs.filter(~held_out).select("words"))
     return scores.withColumn("held_out", held_out)

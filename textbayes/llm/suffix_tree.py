@@ -11,16 +11,16 @@ A state takes one off the count of each next word.  What that frees is shared ou
 left without a count, as the shorter context predicts them.  So words seen once need no entry, and
 contexts whose next words never repeat add nothing.
 
-Contexts and their next words grow with the corpus and stay in tables, keyed by hashes of 64
-bits.  Workers receive the entries that make up ``KNOWN_SHARE`` of all tokens each, and filters of
-fixed size that tell which other sequences are worth a look into the tables.
+Texts are taken apart once and stored as hashes of their words.  Contexts and their next words grow
+with the corpus and stay in tables, keyed by hashes of 64 bits.  Workers receive the most frequent
+entries, ``KNOWN_ENTRIES`` at most, and filters of fixed size that tell which other sequences are
+worth counting or a look into the tables.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import gc
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 
 from textbayes.llm.pieces import Memo
 from textbayes.llm.running import with_values_of_many_groups
+from textbayes.session import new_job_folder
 
 DEPTH = 3
 LEAST = 10
-KNOWN_SHARE = 1 / 500_000
-HELD_WORDS = 1 << 20
+KNOWN_ENTRIES = 1 << 22
 FILTER_CELLS = 21  # bits of a cell's number; a cell holds 64 bits
-SLICE = 256
+# Next words are counted for one part of all pairs after another, so that only these are shuffled at a time.
+ROUNDS = 4
+SLICE = 1024
 START, END = "\r", "\n"  # no word holds white space
 
 Batches = Iterable[pa.RecordBatch]
@@ -46,23 +48,6 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END.encode()]  # bytes: only A-Z are lower-cased, only ASCII splits
 
 
-def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def flush() -> pa.RecordBatch:
-        words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
-        batch = pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
-        counts.clear()
-        return batch
-
-    for batch in batches:
-        for text in batch.column(0):
-            counts.update(tokens_of(text.as_py()))
-            if len(counts) > HELD_WORDS:
-                yield flush()
-    yield flush()
-
-
 def hash_of_word(word: bytes) -> int:
     """As Spark's ``xxhash64`` of the string."""
     return xxhash.xxh64_intdigest(word, 42)
@@ -98,49 +83,85 @@ def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return cells[keys >> np.uint64(64 - FILTER_CELLS)] >> (keys & np.uint64(63)) & np.uint64(1) != 0
 
 
-def hashed_texts(column: pa.Array, hashes: Memo) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For some texts at a time: the first one's row, the hashes of their start marks and tokens
-    one after another, and the place of each in its text."""
+def word_hashes(text: Column) -> Column:
+    """The hashes of a text's start mark and its tokens; a null text counts as empty."""
+    hashes = Memo(hash_of_word)
+
+    @F.arrow_udf("array<long>")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        found, ends = [], [0]
+        for text in texts:
+            words = [START.encode(), *tokens_of(text.as_py())]
+            found.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)).view(np.int64))
+            ends.append(ends[-1] + len(words))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)) if found else pa.array([], pa.int64()))
+
+    return of_texts.asNondeterministic()(text)  # else Spark would read texts again for every use of the column
+
+
+def stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table and go on from there.  What was shuffled for it is then of no use, and Spark deletes
+    that as soon as the garbage collector of the submitting program has found so."""
+    spark = rows.sparkSession
+    rows.write.mode("append").option("compression", "zstd").parquet(f"{folder}/{name}")
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+def slices(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For some texts at a time: the first one's row, the hashes of their words one after another, and
+    the place of each in its text."""
     for at in range(0, len(column), SLICE):
-        texts = [[START.encode(), *tokens_of(text)] for text in column[at : at + SLICE].to_pylist()]
-        sizes = np.array([len(text) for text in texts])
-        found = np.fromiter((hashes[token] for text in texts for token in text), np.uint64, sizes.sum())
+        part = column.slice(at, SLICE)
+        sizes = part.value_lengths().to_numpy()
+        found = part.flatten().to_numpy().view(np.uint64)
         yield at, found, np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def next_words(texts: DataFrame, length: int, contexts: np.ndarray) -> DataFrame:
-    """``context, suffix, n``: how often each context of a length that the filter lets through is
-    followed by a word, if more than once.  The suffix is the context's without its first word,
-    and the next word."""
+def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, found, place in slices(batch.column(0)):
+            words, counts = np.unique(found[place > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+
+def next_words(texts: DataFrame, length: int, contexts: np.ndarray, suffixes: np.ndarray, turn: int) -> DataFrame:
+    """``context, suffix, n``: how often each context of a length is followed by a word, if more than once.
+
+    The suffix is the context's without its first word, and the next word.  Filters tell which
+    contexts are frequent and which suffixes occur twice.  Only pairs of one of the ``ROUNDS`` are counted.
+    """
 
     def pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(hash_of_word)
         for batch in batches:
-            for _, found, place in hashed_texts(batch.column(0), hashes):
+            for _, found, place in slices(batch.column(0)):
                 for _ in range(length - 1):
                     found = np.concatenate([found[:1], hash_of_pair(found[:-1], found[1:])])
                 at = np.flatnonzero(place >= length)
-                at = at[may_hold(contexts, found[at - 1])]
+                at = at[(found[at - 1] ^ found[at]) % np.uint64(ROUNDS) == turn]
+                at = at[may_hold(contexts, found[at - 1]) & may_hold(suffixes, found[at])]
                 yield pa.RecordBatch.from_arrays([pa.array(found[at - 1].view(np.int64)), pa.array(found[at].view(np.int64))], ["context", "suffix"])
 
     return texts.mapInArrow(pairs, "context long, suffix long").groupBy("context", "suffix").agg(F.count("*").alias("n")).filter("n > 1")
 
 
-def grow(texts: DataFrame, words: DataFrame) -> DataFrame:
+def grow(texts: DataFrame, words: DataFrame, folder: str) -> DataFrame:
     """The tree's entries, ``key, n, gain``, over the root's ``words (key, n, share)``.
 
     The log10 probability of a text is the root's and the gains of all sequences of up to
     ``DEPTH`` + 1 tokens in it, its start mark included: a state's gain is that of a next word
     without a count, and the entry of a next word with one makes up the difference.
     """
-    entries = []
     start = words.filter(F.col("key") == F.xxhash64(F.lit(END))).withColumn("key", F.xxhash64(F.lit(START)))
     shorter = words.unionByName(start)
     for length in range(1, DEPTH + 1):
         contexts = shorter.filter(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
-        found = next_words(texts, length, filter_of(contexts, "context")).checkpoint()
+        filters = filter_of(contexts, "context"), filter_of(shorter.filter("n > 1"), "key")
+        for turn in range(ROUNDS):
+            found = stored(next_words(texts, length, *filters, turn), folder, f"pairs{length}")
         shares = shorter.select(F.col("key").alias("suffix"), "share")
-        found = with_values_of_many_groups(found, shares, "suffix", "context").checkpoint()
+        found = stored(with_values_of_many_groups(found, shares, "suffix", "context"), folder, f"shares{length}")
         states = found.groupBy("context").agg(
             F.count("*").alias("kinds"),
             F.sum(F.col("n") - 1).alias("counted"),
@@ -151,49 +172,58 @@ def grow(texts: DataFrame, words: DataFrame) -> DataFrame:
         states = states.withColumn("rest", F.col("left") / F.greatest(1 - F.col("shares"), F.lit(1e-12)))
         # Twice this is what a test of independence compares with the number of kinds.
         divergence = F.col("logs") - F.col("counted") * F.log("total") + F.col("total") * F.col("left") * F.log("rest")
-        states = states.select("context", "total", F.when(divergence > F.col("kinds"), F.log10("rest")).alias("rest")).checkpoint()
+        states = states.select("context", "total", F.when(divergence > F.col("kinds"), F.log10("rest")).alias("rest"))
+        states = stored(states, folder, f"states{length}")
         own = (F.col("n") - 1) / F.col("total")
         is_state = F.isnotnull("rest")
-        shorter = (
-            with_values_of_many_groups(found, states, "context", "suffix")
-            .select(
-                F.xxhash64("context", "suffix").alias("key"),
-                "n",
-                F.when(is_state, own).otherwise(F.col("share")).alias("share"),
-                F.when(is_state, F.log10(own / F.col("share")) - F.col("rest")).alias("gain"),
-            )
-            .checkpoint()
+        shorter = with_values_of_many_groups(found, states, "context", "suffix").select(
+            F.xxhash64("context", "suffix").alias("key"),
+            "n",
+            F.when(is_state, own).otherwise(F.col("share")).alias("share"),
+            F.when(is_state, F.log10(own / F.col("share")) - F.col("rest")).alias("gain"),
         )
-        entries.append(states.filter(is_state).select(F.col("context").alias("key"), F.col("total").alias("n"), F.col("rest").alias("gain")))
-        entries.append(shorter.filter("gain is not null").select("key", "n", "gain"))
-    return reduce(DataFrame.unionByName, entries)
+        shorter = stored(shorter, folder, f"sequences{length}")
+        stored(states.filter(is_state).select(F.col("context").alias("key"), F.col("total").alias("n"), F.col("rest").alias("gain")), folder, "entries")
+        entries = stored(shorter.filter("gain is not null").select("key", "n", "gain"), folder, "entries")
+    return entries
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of ``docs (doc_id, text)`` by a model of the texts in ``training (text)``.
+    """Scores of ``docs (doc_id, text)`` by a model of the texts in ``training (text)``; see below."""
+    return score_words(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), training.select(word_hashes(F.col("text")).alias("words")))
+
 
+def score_words(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """Scores of ``docs (doc_id, words)`` by a model of the texts in ``training (words)``.
+
+    Texts are given as :func:`word_hashes`, and best stored, as they are read several times.
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: tokens, those that
     occur in training, all training tokens, and log10 probabilities by the root alone and by
     the tree.  A null text is empty and consists of its end.  Texts that share an id, or have
     none, are scored together in one row.
     """
-    words = training.mapInArrow(count_words, "word string, n long").groupBy(F.xxhash64("word").alias("key")).agg(F.sum("n").alias("n")).checkpoint()
+    folder = new_job_folder(docs.sparkSession, "suffix_tree")
+    words = stored(training.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), folder, "words")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_tokens + 0.5 * (n_words + 1)
 
     def share(count: Column) -> Column:
         return (count + 0.5) / scale
 
-    tree = grow(training, words.withColumn("share", share(F.col("n"))))
+    tree = grow(training, words.withColumn("share", share(F.col("n"))), folder)
     entries = words.select("key", "n", F.col("n").alias("count"), F.lit(0.0).alias("gain"))
     entries = entries.unionByName(tree.withColumn("count", F.lit(0).cast("long")))
-    entries = entries.groupBy("key").agg(F.max("n").alias("n"), F.sum("count").alias("count"), F.sum("gain").alias("gain")).checkpoint()
-    is_known = F.col("n") >= n_tokens * KNOWN_SHARE
-    known = entries.filter(is_known).select("key", "count", F.log10(share(F.col("count"))).alias("base"), "gain").toArrow()
+    entries = entries.groupBy("key").agg(F.max("n").alias("n"), F.sum("count").alias("count"), F.sum("gain").alias("gain"))
+    entries = stored(entries, folder, "all_entries")
+    n_entries, least = entries.count(), 0
+    if n_entries > KNOWN_ENTRIES:
+        least = entries.agg(F.percentile_approx("n", 1 - KNOWN_ENTRIES / n_entries, 10_000)).first()[0]
+    is_known = F.col("n") > least
+    known = entries.filter(is_known).select("key", "count", "gain").toArrow()
     rarer = filter_of(entries.filter(~is_known & (F.col("gain") != 0)), "key")
 
     schema = "doc_id long, key long, kind int, n_tokens long, n_known long, base_score double, gain double"
-    rows = docs.select("doc_id", "text").mapInArrow(partial_scores(known, rarer), schema)
+    rows = docs.select("doc_id", "words").mapInArrow(partial_scores(known, rarer, scale), schema)
     found = entries.filter(~is_known).select("key", "count", F.col("gain").alias("more"))
     count = F.coalesce("count", F.lit(0))
     is_word = F.col("kind") == WORD
@@ -213,19 +243,21 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 TEXT, WORD, SEQUENCE = range(3)
 
 
-def partial_scores(known: pa.Table, rarer: np.ndarray) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+def partial_scores(known: pa.Table, rarer: np.ndarray, scale: float) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     """One row per document with all that the ``known`` entries tell, and one for each occurrence
     of another word, or of a longer sequence that may have an entry in the table."""
     keys = known["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys = np.append(keys[order], np.uint64(2**64 - 1))
-    counts, bases, gains = (np.append(known[name].to_numpy()[order], 0) for name in ("count", "base", "gain"))
+    counts, gains = (np.append(known[name].to_numpy()[order], 0) for name in ("count", "gain"))
+    # Most sequences have no entry; this tells so sooner than a search.
+    cells = np.zeros(1 << FILTER_CELLS, np.uint64)
+    np.bitwise_or.at(cells, keys[:-1] >> np.uint64(64 - FILTER_CELLS), np.uint64(1) << (keys[:-1] & np.uint64(63)))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(hash_of_word)
         for batch in batches:
             ids = batch.column(0)
-            for first, found, place in hashed_texts(batch.column(1), hashes):
+            for first, found, place in slices(batch.column(1)):
                 text = np.cumsum(place == 0) - 1
                 size = int(text[-1]) + 1
                 n_known, base, gain = np.zeros(size), np.zeros(size), np.zeros(size)
@@ -234,14 +266,16 @@ def partial_scores(known: pa.Table, rarer: np.ndarray) -> Callable[[Batches], It
                     if length > 1:
                         found = np.concatenate([found[:1], hash_of_pair(found[:-1], found[1:])])
                     here = np.flatnonzero(place >= length - 1)
+                    may = may_hold(cells, found[here])
+                    other, here = here[~may], here[may]
                     at = np.searchsorted(keys[:-1], found[here])
                     hit = keys[at] == found[here]
-                    gain += np.bincount(text[here[hit]], gains[at[hit]], size)
-                    other = here[~hit]
+                    other, here, at = np.concatenate([other, here[~hit]]), here[hit], at[hit]
+                    gain += np.bincount(text[here], gains[at], size)
                     if length == 1:
-                        word = hit & (place[here] > 0)
+                        word = place[here] > 0
                         n_known += np.bincount(text[here[word]], counts[at[word]] > 0, size)
-                        base += np.bincount(text[here[word]], bases[at[word]], size)
+                        base += np.bincount(text[here[word]], np.log10((counts[at[word]] + 0.5) / scale), size)
                         rows.append((text[other[place[other] > 0]], found[other[place[other] > 0]], WORD))
                         other = other[place[other] == 0]
                     other = other[may_hold(rarer, found[other])]
