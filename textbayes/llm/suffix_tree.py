@@ -25,7 +25,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.llm.pieces import Memo
@@ -34,10 +35,11 @@ from textbayes.session import new_job_folder
 
 DEPTH = 3
 LEAST = 10
-KNOWN_ENTRIES = 1 << 22
-FILTER_CELLS = 21  # bits of a cell's number; a cell holds 64 bits
+KNOWN_ENTRIES = 1 << 21
+# A filter has so many cells of 64 bits at most, and fewer for fewer keys.
+FILTER_CELLS = 1 << 21
 # Next words are counted for one part of all pairs after another, so that only these are shuffled at a time.
-ROUNDS = 4
+ROUNDS = 2
 SLICE = 1024
 START, END = "\r", "\n"  # no word holds white space
 
@@ -69,18 +71,24 @@ def hash_of_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return found
 
 
+def cell_bits(n_keys: int) -> int:
+    """Bits of a cell's number in a filter: eight bits of the filter for every key, while it is not full."""
+    return min(max(n_keys // 8, 64), FILTER_CELLS - 1).bit_length()
+
+
 def filter_of(keys: DataFrame, key: str) -> np.ndarray:
     """Bits that are set for every key, and for few other hashes while keys are few."""
-    cell = F.shiftrightunsigned(key, 64 - FILTER_CELLS).alias("cell")
+    bits = cell_bits(keys.count())
+    cell = F.shiftrightunsigned(key, 64 - bits).alias("cell")
     bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))").alias("bit")
     found = keys.select(cell, bit).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
-    cells = np.zeros(1 << FILTER_CELLS, np.uint64)
+    cells = np.zeros(1 << bits, np.uint64)
     cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return cells
 
 
 def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return cells[keys >> np.uint64(64 - FILTER_CELLS)] >> (keys & np.uint64(63)) & np.uint64(1) != 0
+    return cells[keys >> np.uint64(65 - len(cells).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1) != 0
 
 
 def word_hashes(text: Column) -> Column:
@@ -100,13 +108,16 @@ def word_hashes(text: Column) -> Column:
 
 
 def stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table and go on from there.  What was shuffled for it is then of no use, and Spark deletes
-    that as soon as the garbage collector of the submitting program has found so."""
-    spark = rows.sparkSession
+    """Write a table, or add to it, and go on from there."""
     rows.write.mode("append").option("compression", "zstd").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Spark deletes what was shuffled for a table as soon as the garbage collector of the submitting
+    program has found it unused, which can take longer than disks last."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()
-    return spark.read.parquet(f"{folder}/{name}")
 
 
 def slices(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -126,7 +137,7 @@ def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
-def next_words(texts: DataFrame, length: int, contexts: np.ndarray, suffixes: np.ndarray, turn: int) -> DataFrame:
+def next_words(texts: DataFrame, length: int, filters: Broadcast, turn: int) -> DataFrame:
     """``context, suffix, n``: how often each context of a length is followed by a word, if more than once.
 
     The suffix is the context's without its first word, and the next word.  Filters tell which
@@ -134,6 +145,7 @@ def next_words(texts: DataFrame, length: int, contexts: np.ndarray, suffixes: np
     """
 
     def pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
+        contexts, suffixes = filters.value
         for batch in batches:
             for _, found, place in slices(batch.column(0)):
                 for _ in range(length - 1):
@@ -157,9 +169,11 @@ def grow(texts: DataFrame, words: DataFrame, folder: str) -> DataFrame:
     shorter = words.unionByName(start)
     for length in range(1, DEPTH + 1):
         contexts = shorter.filter(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
-        filters = filter_of(contexts, "context"), filter_of(shorter.filter("n > 1"), "key")
+        filters = texts.sparkSession.sparkContext.broadcast((filter_of(contexts, "context"), filter_of(shorter.filter("n > 1"), "key")))
         for turn in range(ROUNDS):
-            found = stored(next_words(texts, length, *filters, turn), folder, f"pairs{length}")
+            found = stored(next_words(texts, length, filters, turn), folder, f"pairs{length}")
+            release_shuffles(texts.sparkSession)
+        filters.unpersist()
         shares = shorter.select(F.col("key").alias("suffix"), "share")
         found = stored(with_values_of_many_groups(found, shares, "suffix", "context"), folder, f"shares{length}")
         states = found.groupBy("context").agg(
@@ -219,10 +233,11 @@ def score_words(docs: DataFrame, training: DataFrame) -> DataFrame:
     if n_entries > KNOWN_ENTRIES:
         least = entries.agg(F.percentile_approx("n", 1 - KNOWN_ENTRIES / n_entries, 10_000)).first()[0]
     is_known = F.col("n") > least
-    known = entries.filter(is_known).select("key", "count", "gain").toArrow()
+    known = entries.filter(is_known).select("key", F.col("count").cast("double").alias("count"), "gain").toArrow()
     rarer = filter_of(entries.filter(~is_known & (F.col("gain") != 0)), "key")
 
     schema = "doc_id long, key long, kind int, n_tokens long, n_known long, base_score double, gain double"
+    release_shuffles(docs.sparkSession)
     rows = docs.select("doc_id", "words").mapInArrow(partial_scores(known, rarer, scale), schema)
     found = entries.filter(~is_known).select("key", "count", F.col("gain").alias("more"))
     count = F.coalesce("count", F.lit(0))
@@ -251,8 +266,9 @@ def partial_scores(known: pa.Table, rarer: np.ndarray, scale: float) -> Callable
     keys = np.append(keys[order], np.uint64(2**64 - 1))
     counts, gains = (np.append(known[name].to_numpy()[order], 0) for name in ("count", "gain"))
     # Most sequences have no entry; this tells so sooner than a search.
-    cells = np.zeros(1 << FILTER_CELLS, np.uint64)
-    np.bitwise_or.at(cells, keys[:-1] >> np.uint64(64 - FILTER_CELLS), np.uint64(1) << (keys[:-1] & np.uint64(63)))
+    bits = cell_bits(len(keys))
+    cells = np.zeros(1 << bits, np.uint64)
+    np.bitwise_or.at(cells, keys[:-1] >> np.uint64(64 - bits), np.uint64(1) << (keys[:-1] & np.uint64(63)))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
