@@ -48,6 +48,12 @@ def test_words_taken_come_near_the_target(spark):
     assert mix(sizes.filter("size < 0"), "doc_id", [1]).collect() == []
 
 
+def test_a_source_at_its_limit_is_taken_three_times_whole(spark):
+    rows = [(i, "small", i % 7) for i in range(1000)] + [(1000 + i, "large", 50) for i in range(2000)]
+    found = mix(spark.createDataFrame(rows, SIZES), "doc_id", [5, 1]).collect()
+    assert {row.copies for row in found if row.source == "small"} == {3}  # empty documents too
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(20000).withColumnRenamed("id", "doc_id")
     placed = place(place(rows, "doc_id", even_tree(24), "shard"), "doc_id", even_tree(25), "grown")

@@ -46,24 +46,29 @@ def source_targets(sizes: DataFrame, weights: list[int], most: int = MOST_COPIES
 
 
 def draw_copies(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add ``copies``: the certain ones and those drawn, for rows with ``expected`` copies each."""
+    """Add ``copies``: the certain ones and those drawn, for rows with ``expected`` copies each.
+
+    Where a whole number is expected there is nothing to draw: such rows take no part in the sort.
+    """
     certain = F.floor("expected")
     chance = F.col("expected") - certain
     random = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), key, "size"), 11) + 0.5) / 2.0**53
-    rank = F.try_divide(random * (1 - chance), (1 - random) * chance)  # null: no chance
+    rank = random * (1 - chance) / ((1 - random) * chance)
+    settled = rows.filter(chance == 0).withColumn("copies", certain.cast("int"))
     rows = (
-        rows.withColumn("_rank", F.coalesce(rank, F.lit(float("inf"))))
-        .withColumn("_bucket", F.when(F.isnull(rank), buckets - 1).otherwise(F.floor(rank / (1 + rank) * buckets)))
+        rows.filter(chance > 0)
+        .withColumn("_rank", rank)
+        .withColumn("_bucket", F.floor(F.col("_rank") / (1 + F.col("_rank")) * buckets))
         .withColumn("_share", chance * F.col("size"))
     )
-    wanted = F.coalesce(F.col("_wanted"), F.lit(0.0))
     totals = rows.groupBy("number").agg(F.sum("_share").alias("_wanted"))
     rows = with_total_before(rows, "number", "_bucket", ["_rank", key], "size", "_before")
-    return (
+    drawn = (
         with_group_values(rows, totals, ["number"], key)
-        .withColumn("copies", (certain + F.when(F.col("_before") + F.col("size") / 2 <= wanted, 1).otherwise(0)).cast("int"))
+        .withColumn("copies", (certain + F.when(F.col("_before") + F.col("size") / 2 <= F.col("_wanted"), 1).otherwise(0)).cast("int"))
         .drop("_rank", "_bucket", "_share", "_before", "_wanted")
     )
+    return settled.unionByName(drawn)
 
 
 def mix(sizes: DataFrame, key: str, weights: list[int], most: int = MOST_COPIES) -> DataFrame:
