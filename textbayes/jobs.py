@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textbayes.plans import batch, corpus, evaluation, exports, holdout, model_review, pruning, saved_results, streams, training, tuning
+from textbayes.plans import batch, cleaning, corpus, evaluation, exports, holdout, model_review, pruning, releases
+from textbayes.plans import saved_results, streams, training, tuning, unlabelled
 from textbayes.plans import reference_sql as statements
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -61,6 +62,9 @@ JOBS: dict[str, Job] = {
     "choose_current_model": model_review.choose_current_model,
     "prune_vocabulary": pruning.prune_vocabulary,
     "tune_smoothing": tuning.tune_smoothing,
+    "clean_training_corpus": cleaning.clean_training_corpus,
+    "release_monthly_models": releases.release_monthly_models,
+    "learn_from_unlabelled": unlabelled.learn_from_unlabelled,
     "confusion_counts": evaluation.confusion_counts,
     "confusion_counts_strict": evaluation.confusion_counts_strict,
     "precision_recall_f1": evaluation.precision_recall_f1,

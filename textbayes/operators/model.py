@@ -47,7 +47,7 @@ def _checked_vocab_size(vocab_size: F.Column) -> F.Column:
     return F.when(v == 0, F.raise_error(F.lit("the training vocabulary is empty (V = 0)"))).otherwise(v)
 
 
-def build_classes(class_stats: DataFrame, vocab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def build_classes(class_stats: DataFrame, vocab: DataFrame, by: Sequence[str] = (), count_type: str = "long") -> DataFrame:
     """The class table from per-class D and T and the vocabulary size of the same model."""
     keys = list(by)
     totals = class_stats.groupBy(*keys).agg(F.sum("n_docs").cast("long").alias("total_docs"))
@@ -56,8 +56,8 @@ def build_classes(class_stats: DataFrame, vocab: DataFrame, by: Sequence[str] =
     return joined.select(
         *keys,
         "label",
-        F.col("n_docs").cast("long").alias("n_docs"),
-        F.col("n_tokens").cast("long").alias("n_tokens"),
+        F.col("n_docs").cast(count_type).alias("n_docs"),
+        F.col("n_tokens").cast(count_type).alias("n_tokens"),
         F.log(F.col("n_docs") / F.col("total_docs")).alias("log_prior"),
         (F.log(smoothing(keys)) - F.log(F.col("n_tokens") + smoothing(keys) * v)).alias("log_unseen"),
         v.alias("vocab_size"),
@@ -65,7 +65,7 @@ def build_classes(class_stats: DataFrame, vocab: DataFrame, by: Sequence[str] =
     )
 
 
-def build_tokens(token_counts: DataFrame, classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def build_tokens(token_counts: DataFrame, classes: DataFrame, by: Sequence[str] = (), count_type: str = "long") -> DataFrame:
     """The token table: each observed pair's count and smoothed log likelihood.
 
     The class table, one row per class and model, is broadcast: a shuffle on label
@@ -79,7 +79,7 @@ def build_tokens(token_counts: DataFrame, classes: DataFrame, by: Sequence[str]
         *keys,
         "label",
         "token",
-        F.col("n").cast("long").alias("n"),
+        F.col("n").cast(count_type).alias("n"),
         F.log((F.col("n") + smoothing(keys)) / F.col("_denominator")).alias("log_lik"),
     )
 
@@ -152,27 +152,30 @@ def fit(docs: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> N
 
 
 def model_from_counts(
-    counts: DataFrame, doc_counts: DataFrame, by: Sequence[str] = (), materialize: bool = False
+    counts: DataFrame, doc_counts: DataFrame, by: Sequence[str] = (), materialize: bool = False, count_type: str = "long"
 ) -> NaiveBayesModel:
     """The model of exact token counts ``(by..., label, token, n)`` and document counts
     ``(by..., label, n_docs)`` of the same corpus; a class without tokens has T(c) = 0.
 
     With ``materialize`` the counts are stored first, by token, and then the class table made from them.
+    Documents that count in part need the ``count_type`` double.
     """
-    return _model(stored_by_token(counts, by) if materialize else counts, doc_counts, by, materialize)
+    return _model(stored_by_token(counts, by) if materialize else counts, doc_counts, by, materialize, count_type)
 
 
-def _model(counts: DataFrame, doc_counts: DataFrame, by: Sequence[str], materialize: bool) -> NaiveBayesModel:
+def _model(
+    counts: DataFrame, doc_counts: DataFrame, by: Sequence[str], materialize: bool, count_type: str = "long"
+) -> NaiveBayesModel:
     """As above; the token table adds likelihoods to the counts, which stay where they are."""
     keys = list(by)
     totals = counts.groupBy(*keys, "label").agg(F.sum("n").alias("n_tokens"))
     class_stats = doc_counts.join(totals, [*keys, "label"], "left").select(
         *keys, "label", "n_docs", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")
     )
-    classes = build_classes(class_stats, stats.vocabulary_size_of_counts(counts, keys), keys)
+    classes = build_classes(class_stats, stats.vocabulary_size_of_counts(counts, keys), keys, count_type)
     if materialize:
         classes = classes.checkpoint()
-    return NaiveBayesModel(classes, build_tokens(counts, classes, keys), tuple(keys))
+    return NaiveBayesModel(classes, build_tokens(counts, classes, keys, count_type), tuple(keys))
 
 
 def from_counts(

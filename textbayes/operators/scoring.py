@@ -195,6 +195,28 @@ def class_posteriors(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     )
 
 
+def beliefs(model: NaiveBayesModel, rows: DataFrame, least: float = 1e-12) -> DataFrame:
+    """(row, doc, prediction, beliefs) of documents given as :func:`scored_tokens`: a list of (label, belief)
+    with the posteriors of at least ``least``.  The model has no keys.
+    """
+    own = rows.where(F.col("pos") == 0).select("row", "doc", "n_doc_tokens")
+    sums = shared_token_sums(model, rows).groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("label", "sparse"))).alias("_sums"))
+    classes = model.classes.agg(F.collect_list(F.struct("label", "log_prior", "log_unseen")).alias("_classes"))
+
+    def score(c: Column) -> Column:
+        sparse = F.coalesce(F.try_element_at("_sums", c["label"]), F.lit(0.0))
+        return c["log_prior"] + F.col("n_doc_tokens") * c["log_unseen"] + sparse
+
+    scored = own.join(sums, "row", "left").crossJoin(F.broadcast(classes))
+    scored = scored.withColumn("_scores", F.transform("_classes", lambda c: F.struct(c["label"].alias("label"), score(c).alias("score"))))
+    best = F.array_min(F.transform("_scores", lambda x: F.struct(_order(x["score"]).alias("order"), x["label"].alias("label"))))
+    scored = scored.select("row", "doc", "_scores", best["label"].alias("prediction"), F.array_max("_scores.score").alias("_top"))
+    total = F.aggregate("_scores", F.lit(0.0), lambda sum, x: sum + F.exp(x["score"] - F.col("_top")))
+    scored = scored.withColumn("_total", total)
+    shares = F.transform("_scores", lambda x: F.struct(x["label"].alias("label"), (F.exp(x["score"] - F.col("_top")) / F.col("_total")).alias("belief")))
+    return scored.select("row", "doc", "prediction", F.filter(shares, lambda x: x["belief"] >= least).alias("beliefs"))
+
+
 def predict_with_posterior(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """(model keys..., doc_id, prediction, posterior) with the predicted class's share of exp(score)."""
     entry = F.struct(_order(F.col("score")).alias("order"), "label", "score")
