@@ -1,7 +1,7 @@
 """WARC archives of page payloads, written and read as a table of chunks.
 
-A payload is handled as chunks of bounded size, numbered within their record; the digest is
-carried from one to the next, so no step needs a whole record besides the row it came from.
+Spark cuts every payload into rows of a record's id, a chunk's number and the chunk, of bounded size.
+Python sees only these rows, and carries the digest from one to the next.
 Each chunk is a WARC record: a long payload becomes a first segment and ``continuation``
 records, as the format provides.  Spark's text writer and reader move the records, so archives
 can lie in any store that Spark reaches, and a lost task is simply run again.
@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 VERSION = b"WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
 # The reader splits archives where a line with the version begins.  A payload that holds such a
-# line is cut inside it, so that no chunk does.
+# line is cut inside it, so that no segment does; one at its end is completed by the record's end.
 SPLIT = b"\n" + VERSION
+VERSION_LINE = re.compile(rb"(?<![^\n])WARC/1\.0(?:\r\n|\Z)")
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
@@ -52,47 +54,61 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
 
 
-def payload_chunks(payload: bytes, chunk_bytes: int) -> Iterator[bytes]:
-    """The payload in pieces of at most ``chunk_bytes``; an empty payload has one empty piece."""
-    at = 0
-    while at < len(payload) or at == 0:
-        chunk = payload[at : at + chunk_bytes]
-        found = (b"\n" + chunk).find(SPLIT)
-        chunk = chunk if found < 0 else chunk[: found + 4]
-        yield chunk
-        at += max(len(chunk), 1)
+def chunk_table(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``page_id, url, refers_to, n_bytes, number, chunk``: the payloads of ``(page_id, url, html, refers_to)``
+    in rows of at most ``chunk_bytes``, numbered from 0.
+
+    The rows of a page follow one another in one partition.  An empty or null payload has one empty chunk.
+    """
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    rows = pages.select("page_id", "url", "refers_to", payload).withColumn("n_bytes", F.octet_length("payload"))
+    last = F.floor(F.greatest(F.col("n_bytes") - 1, F.lit(0)) / chunk_bytes).cast("int")
+    rows = rows.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    chunk = F.substring("payload", F.col("number") * chunk_bytes + 1, F.lit(chunk_bytes)).alias("chunk")
+    return rows.select("page_id", "url", "refers_to", "n_bytes", "number", chunk)
+
+
+def segments(chunk: bytes) -> Iterator[bytes]:
+    """The chunk, cut inside every line that the reader would take for the start of a record."""
+    cuts = [0, *(found.start() + 4 for found in VERSION_LINE.finditer(chunk)), len(chunk)]
+    return (chunk[start:end] for start, end in pairwise(cuts))
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, chunk_bytes: int) -> Iterator[bytes]:
-    """The WARC records of a page, without the blank lines behind each."""
+def page_records(rows: Iterable[tuple], date: str) -> Iterator[bytes]:
+    """The WARC records of the rows of a :func:`chunk_table`, without the blank lines behind each."""
 
-    def record(kind: str, name: str, block: bytes, **more: object) -> bytes:
+    def record(kind: str, name: str, url: str | None, block: bytes, **more: object) -> bytes:
         headers = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{name}>", "WARC-Date": date}
         headers |= {"WARC-Target-URI": quote(url or "", safe=":/?#[]@!$&'()*+,;=%")}
         headers |= {key.replace("_", "-"): value for key, value in more.items()} | {"Content-Length": len(block)}
         return VERSION + "".join(f"{key}: {value}\r\n" for key, value in headers.items()).encode() + b"\r\n" + block
 
-    name = "" if page_id is None else str(page_id)
-    digest = hashlib.sha1()
-    if refers_to is not None:
-        digest.update(payload)
-        yield record(
-            "revisit", name, b"", WARC_Refers_To=f"<urn:page:{refers_to}>", WARC_Payload_Digest=text_of(digest), X_Payload_Length=len(payload),
-            WARC_Profile="http://netpreserve.org/warc/1.0/revisit/identical-payload-digest",
-        )
-        return
-    read = 0
-    for number, chunk in enumerate(payload_chunks(payload, chunk_bytes), 1):
-        digest.update(chunk)
-        read += len(chunk)
-        # The digest so far; in the last segment it is that of the payload.
-        more: dict[str, object] = {"WARC_Segment_Number": number, "WARC_Payload_Digest": text_of(digest)}
-        if read == len(payload):
-            more["WARC_Segment_Total_Length"] = len(payload) + len(HTTP)
-        if number == 1:
-            yield record("response", name, HTTP + chunk, Content_Type="application/http;msgtype=response", **more)
-        else:
-            yield record("continuation", f"{name}:{number}", chunk, WARC_Segment_Origin_ID=f"<urn:page:{name}>", **more)
+    digest, read, segment = hashlib.sha1(), 0, 0
+    for page_id, url, refers_to, n_bytes, number, chunk in rows:
+        if number == 0:
+            digest, read, segment = hashlib.sha1(), 0, 0
+        name = "" if page_id is None else str(page_id)
+        if refers_to is not None:
+            digest.update(chunk)
+            read += len(chunk)
+            if read == n_bytes:
+                yield record(
+                    "revisit", name, url, b"", WARC_Refers_To=f"<urn:page:{refers_to}>", WARC_Payload_Digest=text_of(digest), X_Payload_Length=n_bytes,
+                    WARC_Profile="http://netpreserve.org/warc/1.0/revisit/identical-payload-digest",
+                )
+            continue
+        for part in segments(chunk):
+            digest.update(part)
+            read += len(part)
+            segment += 1
+            # The digest so far; in the last segment it is that of the payload.
+            more: dict[str, object] = {"WARC_Segment_Number": segment, "WARC_Payload_Digest": text_of(digest)}
+            if read == n_bytes:
+                more["WARC_Segment_Total_Length"] = n_bytes + len(HTTP)
+            if segment == 1:
+                yield record("response", name, url, HTTP + part, Content_Type="application/http;msgtype=response", **more)
+            else:
+                yield record("continuation", f"{name}:{segment}", url, part, WARC_Segment_Origin_ID=f"<urn:page:{name}>", **more)
 
 
 def text_of(digest: hashlib._Hash) -> str:
@@ -104,18 +120,16 @@ def write_archives(pages: DataFrame, folder: str, date: str, chunk_bytes: int =
 
     def to_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            for page_id, url, html, refers_to in zip(*batch.columns):
-                payload = (html.as_py() or "").encode()
-                for record in page_records(page_id.as_py(), url.as_py(), payload, refers_to.as_py(), date, chunk_bytes):
-                    held.append(record)
-                    size += len(record)
-                    if size > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pydict({"record": pa.array(held, pa.binary())})
-                        held, size = [], 0
+        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+        for record in page_records(rows, date):
+            held.append(record)
+            size += len(record)
+            if size > BATCH_BYTES:
+                yield pa.RecordBatch.from_pydict({"record": pa.array(held, pa.binary())})
+                held, size = [], 0
         yield pa.RecordBatch.from_pydict({"record": pa.array(held, pa.binary())})
 
-    records = pages.select("page_id", "url", "html", "refers_to").mapInArrow(to_records, "record binary")
+    records = chunk_table(pages, chunk_bytes).mapInArrow(to_records, "record binary")
     lines = records.select(F.col("record").cast("string"))
     lines.write.text(folder, compression="gzip", lineSep=RECORD_END)
 
