@@ -81,10 +81,10 @@ def _runs(run_requests: DataFrame, news: DataFrame):
     model = nb.fit_from_groups(docs, "dir", train_members, KEY, materialize=True)
 
     test_members = done.select(KEY, F.explode(F.array_distinct("test_dirs")).alias("dir"))
-    # Texts are split once, and then their tokens meet the runs: one row per request and directory.
+    # Texts are split and stored once, and then meet the runs: one row per request and directory.
     tested = docs.join(F.broadcast(test_members.select("dir").distinct()), "dir", "left_semi")
-    tokens = scoring.scored_tokens(tested, ["dir"], ["label"]).checkpoint()
-    preds = scoring.predict_tokens(model, tokens.join(F.broadcast(test_members), "dir").drop("dir"))
+    rows = scoring.stored_documents(tested, ["dir"], ["label"])
+    preds = scoring.predict_numbered(model, rows.join(F.broadcast(test_members), "dir").drop("dir"))
 
     per_dir = docs.groupBy("dir").agg(F.count(F.lit(1)).alias("_n"))
     n_train = train_members.join(per_dir, "dir").groupBy(KEY).agg(F.sum(F.col("_n") * F.col("weight")).alias("n_train"))

@@ -88,12 +88,12 @@ def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
 def write_classified(model: NaiveBayesModel, arrivals: DataFrame, table: str, batch_id: int) -> None:
     """Write (doc_id, modified_at, prediction) of the arriving test documents with at least one token, once.
 
-    Their tokens are held only until they are written, so that a long stream leaves nothing behind.
+    They are held only until they are written, so that a long stream leaves nothing behind.
     """
     docs = news_table.split_documents(news_table.scan_documents(arrivals, "modified_at"), "test")
-    tokens = scoring.scored_tokens(docs, keep=["modified_at"]).persist()
-    write_batch_once(scoring.predict_tokens(model, tokens), table, batch_id)
-    tokens.unpersist()
+    rows = scoring.numbered_documents(docs, keep=["modified_at"]).persist()
+    write_batch_once(scoring.predict_numbered(model, rows), table, batch_id)
+    rows.unpersist()
 
 
 def hourly_counts(preds: DataFrame) -> DataFrame:
