@@ -28,3 +28,11 @@ def test_scored_documents_take_less_room_than_their_texts(spark, corpus):
     before = stored_bytes(spark)
     scoring.disagreements(model, rows).collect()
     assert stored_bytes(spark) - before < text_bytes
+
+
+def test_models_of_folds_share_one_table_of_counts(spark):
+    rows = docs(spark, [(f"{i}", "c", [f"word{j}" for j in range(i, i + 3000)]) for i in range(10)]).selectExpr("*", "int(doc_id) as fold")
+    before = stored_bytes(spark)
+    model = nb.fit_complements(rows, "fold", 10, materialize=True)
+    assert model.tokens.count() > 29_000
+    assert stored_bytes(spark) - before < 29_000 * 10
