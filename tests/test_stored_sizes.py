@@ -8,6 +8,7 @@ import pytest
 from helpers import docs
 from textbayes.operators import model as nb
 from textbayes.operators import scoring
+from textbayes.plans.unlabelled import learn
 from textbayes.session import checkpoint_dir
 
 
@@ -36,3 +37,9 @@ def test_models_of_folds_share_one_table_of_counts(spark):
     model = nb.fit_complements(rows, "fold", 10, materialize=True)
     assert model.tokens.count() > 29_000
     assert stored_bytes(spark) - before < 29_000 * 10
+
+
+def test_learning_stores_no_row_per_token(spark, corpus, scratch):
+    before = stored_bytes(spark)
+    learn(docs(spark, corpus[:40]), docs(spark, corpus[40:]), f"{scratch}/out", rounds=1).collect()
+    assert stored_bytes(spark) - before < 360 * 500 * 8
