@@ -39,6 +39,15 @@ def test_models_of_folds_share_one_table_of_counts(spark):
     assert stored_bytes(spark) - before < 29_000 * 10
 
 
+def test_runs_share_one_table_of_counts(spark):
+    rows = docs(spark, [(f"{i}", "c", [f"word{j}" for j in range(i, i + 3000)]) for i in range(10)]).selectExpr("*", "doc_id as dir")
+    members = spark.range(10).selectExpr("id as run", "explode(sequence(0, 9)) as dir", "1 as weight").selectExpr("run", "string(dir) as dir", "weight")
+    before = stored_bytes(spark)
+    model = nb.fit_from_groups(rows, "dir", members, "run", materialize=True)
+    assert model.tokens.count() == 10 * 3009
+    assert stored_bytes(spark) - before < 29_000 * 10
+
+
 def test_learning_stores_no_row_per_token(spark, corpus, scratch):
     before = stored_bytes(spark)
     learn(docs(spark, corpus[:40]), docs(spark, corpus[40:]), f"{scratch}/out", rounds=1).collect()
