@@ -70,3 +70,26 @@ def test_a_token_of_every_document_and_one_without_a_class_are_joined_by_broadca
     assert {(row.doc_id, row.prediction) for row in scoring.predict(model, test).collect()} == {(str(i), "A") for i in range(3000)}
     wrong = scoring.disagreements(model, test)
     assert {(row.label, row.prediction, row.gap) for row in wrong.collect()} == {("C", "A", None)} and wrong.count() == 1500
+
+
+def test_a_document_does_not_carry_the_sums_of_all_models_to_each(spark):
+    dice = random.Random(6)
+    words, labels = [f"w{i}" for i in range(30)], ["A", "B", "C"]
+    tokens = {(f"r{run}", label, word): dice.randrange(1, 4) for run in range(7) for label in labels for word in dice.sample(words, 12)}
+    saved = nb.from_counts(
+        spark.createDataFrame([(*key, n) for key, n in tokens.items()], "run string, label string, token string, n long"),
+        spark.createDataFrame([(f"r{run}", label, 2) for run in range(7) for label in labels], "run string, label string, n_docs long"),
+        by=["run"],
+    )
+    test = docs(spark, [(i, None, dice.choices([*words, "new"], k=dice.randrange(9))) for i in range(50)])
+    found = scoring.predict(saved, test)
+    first = scoring.top_k_classes(saved, test, 1).select("run", "doc_id", "label")
+    assert rows_of(found.collect()) == rows_of(first.collect())
+    assert "sums" not in plan_of(found)
+
+
+def test_texts_are_not_split_again_to_leave_out_empty_documents(spark):
+    texts = spark.createDataFrame([("1", "a\nb"), ("2", "")], "doc_id string, text string")
+    rows = scoring.numbered_documents(texts.selectExpr("doc_id", "filter(split(text, '\n'), x -> x != '') as tokens"))
+    assert [row.doc.doc_id for row in rows.collect()] == ["1"]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
