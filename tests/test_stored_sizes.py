@@ -8,6 +8,7 @@ import pytest
 from helpers import docs
 from textbayes.operators import model as nb
 from textbayes.operators import scoring
+from textbayes.plans.model_review import choose_model
 from textbayes.plans.unlabelled import learn
 from textbayes.session import checkpoint_dir
 
@@ -52,3 +53,13 @@ def test_learning_stores_no_row_per_token(spark, corpus, scratch):
     before = stored_bytes(spark)
     learn(docs(spark, corpus[:40]), docs(spark, corpus[40:]), f"{scratch}/out", rounds=1).collect()
     assert stored_bytes(spark) - before < 360 * 500 * 8
+
+
+def test_models_to_choose_from_share_the_stored_documents(spark, corpus, scratch):
+    rows = docs(spark, corpus)
+    new = nb.fit(rows, materialize=True)
+    saved = nb.from_counts(new.tokens.selectExpr("'r' as run", "label", "token", "n"), new.classes.selectExpr("'r' as run", "label", "n_docs"), by=["run"])
+    folders = Path(checkpoint_dir(spark).removeprefix("file:")) / "textbayes"
+    before = len(list(folders.glob("scored_documents-*")))
+    choose_model(saved, new, rows, f"{scratch}/out")
+    assert len(list(folders.glob("scored_documents-*"))) - before == 1
