@@ -8,7 +8,7 @@ import pytest
 from helpers import docs
 from textbayes.operators import model as nb
 from textbayes.operators import scoring
-from textbayes.plans.model_review import choose_model
+from textbayes.plans.model_review import choose_model, deciding_tokens
 from textbayes.plans.unlabelled import learn
 from textbayes.session import checkpoint_dir
 
@@ -63,3 +63,11 @@ def test_models_to_choose_from_share_the_stored_documents(spark, corpus, scratch
     before = len(list(folders.glob("scored_documents-*")))
     choose_model(saved, new, rows, f"{scratch}/out")
     assert len(list(folders.glob("scored_documents-*"))) - before == 1
+
+
+def test_explaining_stores_no_path_per_token(spark):
+    rows = docs(spark, [("x" * 500 + str(i), f"c{i % 3}", [f"word{j}" for j in range(i, i + 300)]) for i in range(60)])
+    model = nb.fit(rows, materialize=True)
+    before = stored_bytes(spark)
+    assert deciding_tokens(model, rows).count() > 0
+    assert stored_bytes(spark) - before < 60 * 300 * 100
