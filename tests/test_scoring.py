@@ -93,3 +93,12 @@ def test_texts_are_not_split_again_to_leave_out_empty_documents(spark):
     rows = scoring.numbered_documents(texts.selectExpr("doc_id", "filter(split(text, '\n'), x -> x != '') as tokens"))
     assert [row.doc.doc_id for row in rows.collect()] == ["1"]
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_stored_models_do_not_list_the_classes_of_tokens_again(spark):
+    model = nb.fit(docs(spark, [(1, "B", ["x", "x", "y"]), (2, "A", ["y", "z"]), (3, "C", [])]), materialize=True)
+    assert {row.token: dict(zip(row.classes, row.n)) for row in model.by_token.collect()} == {"x": {1: 2}, "y": {0: 1, 1: 1}, "z": {0: 1}}
+    test = docs(spark, [(4, None, ["x", "y", "new"])])
+    assert "collect_list(n" not in plan_of(scoring.predict(model, test))
+    unstored = nb.fit(docs(spark, [(1, "B", ["x", "x", "y"]), (2, "A", ["y", "z"]), (3, "C", [])]))
+    assert rows_of(scoring.document_scores(model, test).collect()) == rows_of(scoring.document_scores(unstored, test).collect())
